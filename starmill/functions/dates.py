@@ -54,3 +54,19 @@ def date_key(d: Column | str) -> Column:
     """yyyyMMdd as an integer; NULL for a NULL date."""
     c = _as_col(d)
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
+
+
+def utc_instant(value: dt.datetime | dt.date) -> Column:
+    """Timestamp literal for a UTC wall-clock value, independent of any time zone setting."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    micros = (value - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
+
+
+def iso_week_start(d: Column | str) -> Column:
+    """Monday that starts the ISO week holding date ``d``."""
+    c = _as_col(d)
+    return F.date_sub(c, F.pmod(F.dayofweek(c) + 5, F.lit(7)))
