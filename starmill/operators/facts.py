@@ -127,9 +127,11 @@ def key_batch_loads(
     loads: DataFrame,
     chains: dict[str, DataFrame],
     spec: FactSpec,
-    as_of: Column | None = F.col("_loaded_on"),
+    as_of: Column | str | None = "_loaded_on",
 ) -> DataFrame:
     """Key every load against each dimension as it stood on the load date."""
+    if isinstance(as_of, str):
+        as_of = F.col(as_of)
     keyed = loads
     for lookup in spec.dimensions:
         keyed = lookup_key(
