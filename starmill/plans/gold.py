@@ -154,3 +154,20 @@ def gold_fact_checks(spark: SparkSession, folder: str) -> DataFrame:
     return quality.table_checks(r.fact_loaded, SALES_FACT.rules, refs).select(
         "check_name", "column_name", "severity", "rows_checked", "rows_failed", "check_status"
     )
+
+
+# Reference SQL (DuckDB) for the queries above, over the landed tables as views.
+
+DATE_DIMENSION_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS calendar_date,
+       CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+       strftime(d, '%B') AS month_name, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+       CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name,
+       dayofweek(d) IN (0, 6) AS is_weekend
+FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2030-12-31', INTERVAL 1 DAY) AS t(d)
+"""
+
+CUSTOMER_KEYS_SQL = """
+SELECT customer_id, CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_key
+FROM (SELECT DISTINCT trim(customer_id, ' ') AS customer_id FROM customer_master_raw WHERE customer_id IS NOT NULL)
+"""

@@ -119,7 +119,7 @@ def product_status_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Customer ids are the letter C followed by nine ASCII digits.
-CUSTOMER_ID_PATTERN = r"^C[0-9]{9}$"
+CUSTOMER_ID_PATTERN = r"^C[0-9]{9}\z"
 
 
 def customer_id_format(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,3 +183,167 @@ def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
 def silver_customers_masked(spark: SparkSession, folder: str, roles=("sales_manager",)) -> DataFrame:
     """Silver customers through the dataset's declared read masks."""
     return apply_masks(silver_customers(spark, folder), CUSTOMER_DATASET.masks, roles)
+
+
+# Reference SQL (DuckDB) for the queries above, over the landed tables as views.
+
+SALES_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS total_rows "
+    "FROM sales_txn_raw"
+    for c in (
+        "sales_id", "order_date", "customer_id", "product_id", "quantity", "net_amount",
+        "currency", "source_system", "source_file", "landed_at",
+    )
+)
+
+CHANNEL_COUNTS_SQL = """
+SELECT trim(channel, ' ') AS channel, count(*) AS "rows"
+FROM customer_master_raw GROUP BY 1 ORDER BY "rows" DESC
+"""
+
+CREDIT_NOTES_SQL = """
+SELECT trim(sales_id, ' ') AS sales_id, order_date, trim(customer_id, ' ') AS customer_id,
+       trim(product_id, ' ') AS product_id, quantity, net_amount, upper(trim(currency, ' ')) AS currency,
+       source_file AS batch_id
+FROM sales_txn_raw WHERE net_amount < 0 ORDER BY net_amount
+"""
+
+CUSTOMER_ID_FORMAT_SQL = """
+WITH s AS (SELECT source_file AS batch_id, trim(customer_id, ' ') AS customer_id FROM sales_txn_raw)
+SELECT batch_id, count(customer_id) AS checked,
+       count(*) FILTER (WHERE customer_id IS NOT NULL AND NOT regexp_full_match(customer_id, 'C[0-9]{9}'))
+         AS violations,
+       CASE WHEN count(*) FILTER (WHERE customer_id IS NOT NULL AND NOT regexp_full_match(customer_id, 'C[0-9]{9}')) > 0
+            THEN 'WARNING' ELSE 'PASSED' END AS check_status
+FROM s GROUP BY batch_id
+"""
+
+TRANSACTION_HASHES_SQL = """
+WITH s AS (
+  SELECT trim(sales_id, ' ') AS sales_id, upper(trim(source_system, ' ')) AS source_system, order_date,
+         source_file AS batch_id
+  FROM sales_txn_raw)
+SELECT sales_id, source_system, order_date, batch_id,
+       sha256(coalesce(source_system, '') || '|' || coalesce(sales_id, '') || '|'
+              || coalesce(strftime(order_date, '%Y-%m-%d'), '')) AS transaction_hash
+FROM s
+"""
+
+STAGED_CUSTOMER_VERSIONS_SQL = """
+SELECT trim(customer_id, ' ') AS customer_id, source_file AS batch_id,
+       coalesce(CAST(last_modified AT TIME ZONE 'UTC' AS DATE),
+                CAST(strptime(regexp_extract(source_file, '(\\d{8})', 1), '%Y%m%d') AS DATE)) AS effective_from,
+       sha256(coalesce(trim(customer_name, ' '), '') || '||' || coalesce(trim(region, ' '), '') || '||'
+              || coalesce(trim(channel, ' '), '')) AS attribute_hash
+FROM customer_master_raw
+"""
+
+PRODUCT_STATUS_VIOLATIONS_SQL = """
+SELECT source_file AS batch_id, upper(trim(status, ' ')) AS status, count(*) AS "rows"
+FROM product_master_raw
+WHERE status IS NOT NULL AND upper(trim(status, ' ')) NOT IN ('ACTIVE', 'INACTIVE', 'DELISTED')
+GROUP BY ALL
+"""
+
+ORPHAN_SALES_CUSTOMERS_SQL = """
+WITH s AS (SELECT trim(customer_id, ' ') AS customer_id, order_date FROM sales_txn_raw WHERE customer_id IS NOT NULL),
+c AS (SELECT DISTINCT trim(customer_id, ' ') AS customer_id FROM customer_master_raw WHERE customer_id IS NOT NULL)
+SELECT customer_id, count(*) AS sales_rows, min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM s WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.customer_id = s.customer_id)
+GROUP BY customer_id
+"""
+
+_SILVER_SALES_CTE = """
+s AS (
+  SELECT source_file AS batch_id, trim(sales_id, ' ') AS sales_id, order_date, trim(customer_id, ' ') AS customer_id,
+         trim(product_id, ' ') AS product_id, quantity, net_amount, upper(trim(currency, ' ')) AS currency,
+         upper(trim(source_system, ' ')) AS source_system
+  FROM sales_txn_raw),
+h AS (
+  SELECT *, sha256(coalesce(source_system, '') || '|' || coalesce(sales_id, '') || '|'
+                   || coalesce(strftime(order_date, '%Y-%m-%d'), '')) AS transaction_hash
+  FROM s),
+d AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY batch_id, transaction_hash
+      ORDER BY net_amount DESC NULLS LAST, quantity DESC NULLS LAST, customer_id DESC NULLS LAST,
+               product_id DESC NULLS LAST, currency DESC NULLS LAST) AS rn
+    FROM h) WHERE rn = 1)
+"""
+
+DEDUPLICATED_SALES_SQL = f"""
+WITH {_SILVER_SALES_CTE}
+SELECT batch_id, transaction_hash, sales_id, order_date, customer_id, product_id, quantity, net_amount,
+       currency, source_system
+FROM d
+"""
+
+LATEST_SALES_STATE_SQL = f"""
+WITH {_SILVER_SALES_CTE},
+l AS (SELECT *, row_number() OVER (PARTITION BY transaction_hash ORDER BY batch_id DESC) AS latest FROM d)
+SELECT transaction_hash, batch_id, sales_id, order_date, customer_id, product_id, quantity, net_amount,
+       currency, source_system
+FROM l WHERE latest = 1
+"""
+
+MASKED_CUSTOMERS_SQL = """
+WITH c AS (
+  SELECT trim(customer_id, ' ') AS customer_id, trim(customer_name, ' ') AS customer_name,
+         trim(region, ' ') AS region, trim(channel, ' ') AS channel, trim(email, ' ') AS email,
+         last_modified, source_file AS batch_id
+  FROM customer_master_raw)
+SELECT CASE WHEN customer_id IS NULL THEN NULL WHEN customer_id = '' THEN ''
+            ELSE left(customer_id, 2) || '***' END AS customer_id,
+       CASE WHEN customer_name IS NULL THEN NULL WHEN customer_name = '' THEN ''
+            ELSE left(customer_name, 1) || repeat('*', greatest(length(customer_name) - 2, 0))
+                 || right(customer_name, 1) END AS customer_name,
+       region, channel,
+       CASE WHEN email IS NULL THEN NULL WHEN email = '' THEN ''
+            ELSE '***@' || coalesce(split_part(email, '@', 2), '') END AS email,
+       last_modified, batch_id
+FROM c
+"""
+
+HASHED_CUSTOMER_PII_SQL = """
+SELECT trim(customer_id, ' ') AS customer_id, sha256(trim(customer_name, ' ')) AS customer_name,
+       trim(region, ' ') AS region, trim(channel, ' ') AS channel, sha256(trim(email, ' ')) AS email,
+       last_modified, source_file AS batch_id
+FROM customer_master_raw
+"""
+
+SALES_DQ_RESULTS_SQL = """
+WITH s AS (
+  SELECT source_file AS batch_id, trim(sales_id, ' ') AS sales_id, trim(customer_id, ' ') AS customer_id,
+         trim(product_id, ' ') AS product_id, net_amount
+  FROM sales_txn_raw),
+c AS (
+  SELECT batch_id, count(*) AS n,
+         count(*) FILTER (WHERE sales_id IS NULL) AS n_sales,
+         count(*) FILTER (WHERE customer_id IS NULL) AS n_customer,
+         count(*) FILTER (WHERE product_id IS NULL) AS n_product,
+         count(*) FILTER (WHERE net_amount < 0) AS n_negative
+  FROM s GROUP BY batch_id),
+r AS (
+  SELECT batch_id, 'row_count_bronze_vs_source' AS check_name, CAST(NULL AS VARCHAR) AS column_name,
+         'PASSED' AS check_status, CAST(n AS VARCHAR) AS expected_value, CAST(n AS VARCHAR) AS actual_value,
+         CAST(0 AS BIGINT) AS row_count FROM c
+  UNION ALL
+  SELECT batch_id, 'row_count_silver_vs_source', NULL, 'PASSED', CAST(n AS VARCHAR), CAST(n AS VARCHAR), 0 FROM c
+  UNION ALL
+  SELECT batch_id, 'not_null.sales_id', 'sales_id', CASE WHEN n_sales > 0 THEN 'FAILED' ELSE 'PASSED' END,
+         '0', CAST(n_sales AS VARCHAR), n_sales FROM c
+  UNION ALL
+  SELECT batch_id, 'not_null.customer_id', 'customer_id', CASE WHEN n_customer > 0 THEN 'FAILED' ELSE 'PASSED' END,
+         '0', CAST(n_customer AS VARCHAR), n_customer FROM c
+  UNION ALL
+  SELECT batch_id, 'not_null.product_id', 'product_id', CASE WHEN n_product > 0 THEN 'FAILED' ELSE 'PASSED' END,
+         '0', CAST(n_product AS VARCHAR), n_product FROM c
+  UNION ALL
+  SELECT batch_id, 'not_negative.net_amount', 'net_amount',
+         CASE WHEN n_negative > 0 THEN 'WARNING' ELSE 'PASSED' END,
+         '0', CAST(n_negative AS VARCHAR), n_negative FROM c)
+SELECT *, CASE WHEN max(CASE WHEN check_status = 'FAILED' THEN 1 ELSE 0 END) OVER (PARTITION BY batch_id) = 1
+               THEN 'DQ_FAILED' ELSE 'OK' END AS batch_status
+FROM r
+"""
