@@ -45,9 +45,7 @@ def zone_wall_clock(ts: Column | str, offset_hours: int) -> Column:
 def file_date(file_name: Column | str) -> Column:
     """Date carried by a landing file name (the first run of 8 digits)."""
     digits = F.regexp_extract(_as_col(file_name), r"(\d{8})", 1)
-    return F.when(digits == "", F.lit(None).cast("date")).otherwise(
-        F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
-    )
+    return F.try_to_date(digits, "yyyyMMdd")
 
 
 def date_key(d: Column | str) -> Column:

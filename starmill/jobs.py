@@ -104,7 +104,7 @@ def standardize_batches(
         if not batches:
             return JobResult(run_id, wh.spark.createDataFrame([], "batch_id string, status string"), wh.spark.createDataFrame([], "batch_id string"))
         silver = standardize(landed, spec, F.col(batch_column), now)
-        wh.replace_partitions(silver, "silver", spec.silver_table)
+        wh.replace_partitions(silver, "silver", spec.silver_table, evolve=True)
 
         latest = batches[-1]
         bronze = stamp_batch(
@@ -113,8 +113,9 @@ def standardize_batches(
         wh.overwrite(bronze, "bronze", spec.bronze_table)
 
         written = wh.read("silver", spec.silver_table).where(F.col("batch_id").isin(batches))
-        errors = quality.quarantine(written, spec.rules, now)
-        wh.replace_partitions(errors, "silver", spec.bad_record_table)
+        rules = spec.rules or quality.default_rules(spec)
+        errors = quality.quarantine(written, rules, now)
+        wh.replace_partitions(errors, "silver", spec.bad_record_table, evolve=True)
         with_errors = {r[0] for r in errors.select("batch_id").distinct().collect()}
         stale = set(wh.partitions("silver", spec.bad_record_table)) & (set(batches) - with_errors)
         for batch in sorted(stale):
@@ -128,7 +129,7 @@ def standardize_batches(
             "bronze_rows", F.col("source_rows")
         )
         report = quality.batch_report(
-            written, spec.rules, source_counts, counts.select("batch_id", "bronze_rows", "silver_rows")
+            written, rules, source_counts, counts.select("batch_id", "bronze_rows", "silver_rows")
         ).cache()
         checked_at = F.lit(now).cast("timestamp")
         dq_rows = report.join(source_counts, "batch_id").select(
@@ -198,3 +199,11 @@ def rollback_batch(wh: Warehouse, spec: DatasetSpec, batch_id: str) -> None:
         log_failure(wh, run_id, pipeline, "silver", spec.silver_table, spec.silver_table, started, exc, batch_id)
         raise
 
+
+
+def raise_alerts(wh: Warehouse, alerts: DataFrame, now: dt.datetime, environment: str = "prod") -> None:
+    """Append alerts of any type to the alert log."""
+    from starmill.operators.audit import alert_rows
+
+    rows = alert_rows(alerts, now, environment).withColumn("alert_date", F.lit(now.date()))
+    wh.append(rows, "audit", "alert_log")

@@ -52,6 +52,23 @@ def row_rule_status(rule: RowRule, violations: Column, status_by_severity: bool
     return F.when(violations > 0, F.lit(bad)).otherwise(F.lit(PASSED))
 
 
+def default_rules(spec) -> tuple[RowRule, ...]:
+    """Rules of a dataset that declares none: row counts, and the first column not NULL."""
+    first = spec.columns[0].output_name
+    return (RowRule("row_count", severity=SEVERITY_ERROR), RowRule("not_null", first, SEVERITY_ERROR))
+
+
+def orphan_rows(
+    df: DataFrame, column: str, reference: DataFrame, ref_column: str, unknown_key: int | None = -1
+) -> DataFrame:
+    """Rows whose key is neither NULL nor the unknown key and matches no reference key."""
+    keys = reference.select(F.col(ref_column).alias("_ref"))
+    rows = df.where(F.col(column).isNotNull())
+    if unknown_key is not None:
+        rows = rows.where(F.col(column) != F.lit(unknown_key))
+    return rows.join(keys, rows[column] == keys["_ref"], "left_anti")
+
+
 def quarantine_reason(rule: RowRule) -> str:
     if rule.check == "not_null":
         return f"NULL in column '{rule.column}'"

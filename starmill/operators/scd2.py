@@ -34,7 +34,6 @@ from pyspark.sql import types as T
 from starmill.functions.dates import FAR_FUTURE, FAR_PAST, utc_date
 from starmill.functions.hashing import attribute_hash
 from starmill.operators.keys import dense_keys, pick_greatest
-from starmill.session import materialize
 from starmill.specs import Scd2Spec
 
 UNKNOWN_TEXT = "UNKNOWN"
@@ -183,7 +182,7 @@ def apply_batches(
 
     cand_struct = F.struct("_bo", "effective_from", "attribute_hash", *payload)
     grouped = cands.groupBy(k).agg(F.array_sort(F.collect_list(cand_struct)).alias("_cands"))
-    walked = materialize(
+    walked = (
         grouped.join(state, k, "left")
         .withColumn("_d", F.expr(_walk_expression()))
         .select(

@@ -6,8 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill import jobs, session
 from starmill.operators import audit
+from starmill.plans.replay import run_clock
 from starmill.sources.files import read_table
+from starmill.warehouse import Warehouse
 
 RUN_DAY = dt.date(2025, 10, 20)
 FAILURE_AS_OF = dt.date(2026, 6, 30)
@@ -31,24 +34,32 @@ def recent_dq_failures(spark: SparkSession, folder: str, as_of: dt.date = FAILUR
     )
 
 
+def _raised(spark: SparkSession, alerts: DataFrame) -> DataFrame:
+    """Append ``alerts`` to the alert log of a new warehouse and return them."""
+    wh = Warehouse(spark, session.scratch_root(spark))
+    wh.bootstrap()
+    jobs.raise_alerts(wh, alerts, run_clock())
+    return alerts
+
+
 def alert_row_count_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     """Runs whose rows written deviate by more than half from the previous seven."""
-    return audit.row_count_anomalies(read_table(spark, folder, "run_log_raw"))
+    return _raised(spark, audit.row_count_anomalies(read_table(spark, folder, "run_log_raw")))
 
 
 def alert_sla_breach(spark: SparkSession, folder: str) -> DataFrame:
     """Business days whose Gold refresh finished after 06:00 Tokyo time."""
-    return audit.sla_breaches(read_table(spark, folder, "run_log_raw"))
+    return _raised(spark, audit.sla_breaches(read_table(spark, folder, "run_log_raw")))
 
 
 def alert_dq_failure(spark: SparkSession, folder: str) -> DataFrame:
     """Runs with at least one failed error-severity check."""
-    return audit.dq_failure_alerts(read_table(spark, folder, "dq_log_raw"))
+    return _raised(spark, audit.dq_failure_alerts(read_table(spark, folder, "dq_log_raw")))
 
 
 def alert_job_failure(spark: SparkSession, folder: str) -> DataFrame:
     """Failed runs with their error messages."""
-    return audit.job_failure_alerts(read_table(spark, folder, "run_log_raw"))
+    return _raised(spark, audit.job_failure_alerts(read_table(spark, folder, "run_log_raw")))
 
 
 def dq_failure_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,12 +111,12 @@ class WarehouseReplay:
     @cached_property
     def load_chains(self) -> dict[str, DataFrame]:
         """Dimension versions with the dates they became visible."""
-        return {k: session.materialize(v) for k, v in self._chains(True).items()}
+        return self._chains(True)
 
     @cached_property
     def final_chains(self) -> dict[str, DataFrame]:
         """Dimensions as stored after the last master batch."""
-        return {k: session.materialize(v) for k, v in self._chains(False).items()}
+        return self._chains(False)
 
     @cached_property
     def keyed_loads(self) -> DataFrame:
@@ -131,11 +131,17 @@ class WarehouseReplay:
 
     @cached_property
     def bridge_loaded(self) -> DataFrame:
+        """The bridge after every sales batch loaded, before late-key repair."""
         return fx.bridge_history(self.keyed_loads, SALES_FACT, self.now)
 
+    @cached_property
+    def stored_bridge(self) -> DataFrame:
+        """The loaded bridge evaluated once: repair reads it several times."""
+        return session.materialize(self.bridge_loaded)
+
     @cached_property
     def resolution(self) -> fx.Resolution:
-        return fx.resolve(self.fact_loaded, self.bridge_loaded, self.final_chains, SALES_FACT, self.now)
+        return fx.resolve(self.fact_loaded, self.stored_bridge, self.final_chains, SALES_FACT, self.now)
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -74,5 +74,14 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Evaluate ``df`` once and cut its lineage with a reliable checkpoint."""
-    return df.checkpoint(eager=True)
+    """Evaluate ``df`` once and cut its lineage.
+
+    The rows are written as Parquet under the checkpoint folder and read
+    back, which is a reliable checkpoint that later stages can prune by
+    column; a lost executor never forces the plan above to run again.
+    """
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -224,13 +224,36 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
 
+    def evolve(self, df: DataFrame, layer: str, name: str) -> None:
+        """Add columns that ``df`` has and the table lacks; old rows read them as NULL."""
+        t = self.tables[(layer, name)]
+        known = set(t.schema.fieldNames())
+        extra = [f for f in df.schema.fields if f.name not in known]
+        if not extra:
+            return
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} ADD COLUMNS ({_ddl(T.StructType(extra))})")
+        data = [f for f in t.schema.fields if f.name not in t.partition_by]
+        parts = [f for f in t.schema.fields if f.name in t.partition_by]
+        self.tables[(layer, name)] = TableDef(layer, name, T.StructType([*data, *extra, *parts]), t.partition_by)
+
     def _ordered(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         t = self.tables[(layer, name)]
         data = [f.name for f in t.schema.fields if f.name not in t.partition_by]
-        return df.select(*[F.col(c).cast(t.schema[c].dataType) for c in (*data, *t.partition_by)])
+        present = set(df.columns)
+        return df.select(
+            *[
+                (F.col(c) if c in present else F.lit(None)).cast(t.schema[c].dataType).alias(c)
+                for c in (*data, *t.partition_by)
+            ]
+        )
+
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, evolve: bool = False) -> None:
+        """Write ``df``, replacing only the partitions it holds rows for.
 
-    def replace_partitions(self, df: DataFrame, layer: str, name: str) -> None:
-        """Write ``df``, replacing only the partitions it holds rows for."""
+        With ``evolve`` new columns of ``df`` are added to the table first.
+        """
+        if evolve:
+            self.evolve(df, layer, name)
         t = self.tables[(layer, name)]
         out = self._ordered(df, layer, name)
         if t.partition_by:
