@@ -75,7 +75,7 @@ def fetch_product_pages(spark: SparkSession, folder: str) -> DataFrame:
 def land_product_fetches(spark: SparkSession, folder: str, destination: str) -> DataFrame:
     """Land each fetch's records as one batch (one folder per fetch_id)."""
     records = fetch_product_pages(spark, folder)
-    records.repartition("fetch_id").write.mode("overwrite").option(
+    records.hint("rebalance", "fetch_id").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("fetch_id").parquet(destination)
     return records.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("records"))
@@ -150,16 +150,13 @@ def compact(wh: Warehouse, layer: str, name: str, max_records_per_file: int = 5_
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     target = f"{wh.path(layer, name)}__compacted_{version}"
     (
-        current.repartition(*table.partition_by)
+        current.hint("rebalance", *table.partition_by)
         .sortWithinPartitions(*table.partition_by)
         .write.option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(*table.partition_by)
         .parquet(target)
     )
-    qualified = wh.qualified(layer, name)
-    wh.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{target}'")
-    wh.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    wh.spark.catalog.refreshTable(qualified)
+    wh.relocate(layer, name, target)
     after = len(wh.read(layer, name).inputFiles())
     return {"files_before": before, "files_after": after, "location": target}
 

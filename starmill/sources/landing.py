@@ -35,7 +35,7 @@ def land_files(
         rows = rows.where(F.col(file_column).like(like))
     text = rows.select(*[F.col(c).cast("string").alias(c) for c in columns], F.col(file_column))
     (
-        text.repartition(file_column)
+        text.hint("rebalance", file_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**LANDING_CSV)

@@ -184,6 +184,7 @@ class Warehouse:
         tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self.prefix = f"wh_{tag}"
         self.tables = {(t.layer, t.name): t for t in TABLES}
+        self.locations: dict[tuple[str, str], str] = {}
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
@@ -192,7 +193,17 @@ class Warehouse:
         return f"{self.database(layer)}.{name}"
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        """Current folder of a table: its default place unless it was relocated."""
+        return self.locations.get((layer, name), f"{self.root}/{layer}/{name}")
+
+    def relocate(self, layer: str, name: str, location: str) -> None:
+        """Point the table at a new folder in one catalog change."""
+        qualified = self.qualified(layer, name)
+        self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        self.locations[(layer, name)] = location
+        if self.tables[(layer, name)].partition_by:
+            self._recover(self.tables[(layer, name)])
+        self.spark.catalog.refreshTable(qualified)
 
     def bootstrap(self) -> DataFrame:
         """Create every database and table if absent; returns the layout."""
@@ -222,53 +233,71 @@ class Warehouse:
                 raise
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(layer, name))
+        """The table's rows, read from its folder with the declared schema.
 
-    def evolve(self, df: DataFrame, layer: str, name: str) -> None:
-        """Add columns that ``df`` has and the table lacks; old rows read them as NULL."""
+        Reading by path with an explicit schema keeps partition values typed
+        as declared and needs no catalog partition metadata; a table nothing
+        was written to yet reads as empty.
+        """
         t = self.tables[(layer, name)]
-        known = set(t.schema.fieldNames())
-        extra = [f for f in df.schema.fields if f.name not in known]
-        if not extra:
-            return
-        self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} ADD COLUMNS ({_ddl(T.StructType(extra))})")
-        data = [f for f in t.schema.fields if f.name not in t.partition_by]
-        parts = [f for f in t.schema.fields if f.name in t.partition_by]
-        self.tables[(layer, name)] = TableDef(layer, name, T.StructType([*data, *extra, *parts]), t.partition_by)
+        try:
+            return self.spark.read.schema(t.schema).parquet(self.path(layer, name))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], t.schema)
 
     def _ordered(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         t = self.tables[(layer, name)]
-        data = [f.name for f in t.schema.fields if f.name not in t.partition_by]
         present = set(df.columns)
         return df.select(
-            *[
-                (F.col(c) if c in present else F.lit(None)).cast(t.schema[c].dataType).alias(c)
-                for c in (*data, *t.partition_by)
-            ]
+            *[(F.col(c) if c in present else F.lit(None)).cast(t.schema[c].dataType).alias(c) for c in t.schema.fieldNames()]
         )
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, evolve: bool = False) -> None:
         """Write ``df``, replacing only the partitions it holds rows for.
 
         With ``evolve`` new columns of ``df`` are added to the table first.
+        Rows are clustered by partition before the write (a rebalance, which
+        adaptive execution splits where one partition is hot and merges where
+        partitions are small) so each partition gets few, even files.
         """
         if evolve:
             self.evolve(df, layer, name)
         t = self.tables[(layer, name)]
         out = self._ordered(df, layer, name)
+        writer = out.hint("rebalance", *t.partition_by).write if t.partition_by else out.write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         if t.partition_by:
-            out = out.repartition(*t.partition_by)
-        out.write.insertInto(self.qualified(layer, name), overwrite=True)
+            writer = writer.partitionBy(*t.partition_by)
+        writer.parquet(self.path(layer, name))
 
     def overwrite(self, df: DataFrame, layer: str, name: str) -> None:
         """Replace the whole table.  ``df`` must not read the table itself."""
         t = self.tables[(layer, name)]
+        writer = self._ordered(df, layer, name).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if t.partition_by:
-            self.spark.sql(f"TRUNCATE TABLE {self.qualified(layer, name)}")
-        self._ordered(df, layer, name).write.insertInto(self.qualified(layer, name), overwrite=True)
+            writer = writer.partitionBy(*t.partition_by)
+        writer.parquet(self.path(layer, name))
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
-        self._ordered(df, layer, name).write.insertInto(self.qualified(layer, name), overwrite=False)
+        t = self.tables[(layer, name)]
+        writer = self._ordered(df, layer, name).write.mode("append")
+        if t.partition_by:
+            writer = writer.partitionBy(*t.partition_by)
+        writer.parquet(self.path(layer, name))
+
+    def evolve(self, df: DataFrame, layer: str, name: str) -> None:
+        """Add columns that ``df`` has and the table lacks; old rows read them as NULL."""
+        t = self.tables[(layer, name)]
+        known = set(t.schema.fieldNames())
+        extra = [f for f in df.schema.fields if f.name not in known]
+        if not extra:
+            return
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} ADD COLUMNS ({_ddl(T.StructType(extra))})")
+        data = [f for f in t.schema.fields if f.name not in t.partition_by]
+        parts = [f for f in t.schema.fields if f.name in t.partition_by]
+        self.tables[(layer, name)] = TableDef(layer, name, T.StructType([*data, *extra, *parts]), t.partition_by)
 
     def clear_partition(self, layer: str, name: str, value: str) -> None:
         """Empty one partition (a batch or a day), leaving all others untouched."""
@@ -277,6 +306,7 @@ class Warehouse:
         data = [f for f in t.schema.fields if f.name not in t.partition_by]
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data)
         literal = value.replace("'", "\\'")
+        self._recover(t)
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.qualified(layer, name)} PARTITION ({col} = '{literal}') "
             f"SELECT {nothing} WHERE false"
