@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmill.session import materialize
@@ -42,15 +41,14 @@ def dense_keys(
         .sortWithinPartitions(*order_cols)
         .withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     )
-    # One row per partition: its size and the number of rows before it.
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_before")
+    # One row per partition: its size.  The list is as long as the number of
+    # partitions, so the running offsets are added up on the driver.
+    sizes = sorted(tuple(r) for r in tagged.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    before, running = [], 0
+    for part, size in sizes:
+        before.append((part, running))
+        running += size
+    offsets = spark.createDataFrame(before or [(0, 0)], "_part int, _before long")
     base = F.lit(offset) if isinstance(offset, int) else offset
     position = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), _PARTITION_SHIFT)
     return (

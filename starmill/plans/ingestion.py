@@ -26,9 +26,9 @@ from starmill.warehouse import Warehouse
 SALES_TEXT_COLUMNS = [f.name for f in SALES_DATASET.source_schema.fields]
 
 
-def land_sales_files(spark: SparkSession, folder: str) -> DataFrame:
+def land_sales_files(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """Copy every daily sales file to a fully quoted landing CSV; rows per file."""
-    destination = f"{session.scratch_root(spark)}/landing/sales"
+    destination = destination or f"{session.scratch_root(spark)}/landing/sales"
     raw = read_landed(spark, folder, "sales_txn_raw")
     counts = land_files(raw, SALES_TEXT_COLUMNS, "source_file", destination, "sales_transactions_*.csv")
     return counts.select("source_file", F.col("rows_copied").cast("bigint"))

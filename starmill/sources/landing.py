@@ -7,8 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# CSV layout of landed files: header, comma, every field quoted, quotes doubled.
-LANDING_CSV = {"header": "true", "sep": ",", "quoteAll": "true", "escape": '"', "dateFormat": "yyyy-MM-dd"}
+# CSV layout of landed files: header, comma, every field quoted, quotes doubled,
+# and white space kept exactly (Spark's writer trims it unless told not to).
+LANDING_CSV = {
+    "header": "true",
+    "sep": ",",
+    "quoteAll": "true",
+    "escape": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
