@@ -146,6 +146,33 @@ def key_batch_loads(
     )
 
 
+def repair_keys(
+    rows: DataFrame,
+    chains: dict[str, DataFrame],
+    spec: FactSpec,
+    as_of: Column | None = None,
+) -> DataFrame:
+    """Look unknown keys up again and recompute ``needs_resolution``.
+
+    For rows of the latest load this equals patching through the bridge: the
+    row's pending entries carry exactly its natural keys and date, and only
+    unknown keys are touched.  Only rows with an unknown key are joined.
+    """
+    repaired = rows
+    for lookup in spec.dimensions:
+        missing = repaired.where(F.col(lookup.surrogate_key) == lookup.unknown_key)
+        present = repaired.where(F.col(lookup.surrogate_key) != lookup.unknown_key)
+        fixed = lookup_key(
+            missing.drop(lookup.surrogate_key), chains[lookup.name], lookup, spec.transaction_date_column, as_of,
+            salt_by=F.xxhash64("transaction_hash"),
+        ).select(*present.columns)
+        repaired = present.unionByName(fixed)
+    flag = F.lit(False)
+    for lookup in spec.dimensions:
+        flag = flag | (F.col(lookup.surrogate_key) == lookup.unknown_key)
+    return repaired.withColumn("needs_resolution", flag)
+
+
 def latest_loads(keyed: DataFrame) -> DataFrame:
     """Per hash, the load of the latest batch: the stored row after all loads."""
     return pick_greatest(keyed, ["transaction_hash"], ["_bo"])

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension side, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 # A key is hot when it holds more than this share of the fact side.
 HOT_KEY_SHARE = 0.01
+# Share of the fact side sampled to find hot keys; detection only, no row is dropped.
+HOT_KEY_SAMPLE = 0.01
 SALTS = 32
 
 
@@ -27,13 +29,20 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding more than ``share`` of the rows (at most 1/share keys)."""
-    total = df.count()
-    if total == 0:
-        return []
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    return [r[0] for r in counts.where(F.col("count") > total * share).select(key).collect()]
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, sample: float = HOT_KEY_SAMPLE) -> list:
+    """Keys holding more than ``share`` of the rows, estimated from a sample.
+
+    At most 1/share keys come back to the driver.  The sample only decides
+    which keys are spread over several tasks; every row still joins.
+    """
+    picked = df.select(key).sample(withReplacement=False, fraction=sample, seed=17)
+    counts = picked.groupBy(key).count().cache()
+    try:
+        n = counts.agg(F.sum("count")).first()[0] or 0
+        rows = counts.where(F.col("count") > n * share).select(key).collect() if n else []
+    finally:
+        counts.unpersist()
+    return [r[0] for r in rows if r[0] is not None]
 
 
 def lookup_join(

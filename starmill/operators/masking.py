@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.masks import MASKS
+from starmill.operators.joins import lookup_join
 from starmill.specs import ColumnMask
 
 
@@ -45,12 +46,13 @@ def filter_rows_by_role(
 ) -> DataFrame:
     """Facts whose member's ``attribute`` is granted to ``role``.
 
-    ``grants`` has (role_name, <attribute value as region>); repeated grants
-    do not repeat rows because the granted values are made distinct first
-    and the join is a semi join.
+    ``grants`` has (role_name, region); repeated grants do not repeat rows
+    because the granted values are made distinct first and the join is a
+    semi join.  The granted values are broadcast: there are at most as many
+    as there are distinct regions.
     """
     allowed = grants.where(F.col("role_name") == F.lit(role)).select(F.col("region").alias("_value")).distinct()
     visible_members = members.select(F.col(member_key).alias("_mk"), F.col(attribute).alias("_value")).join(
         F.broadcast(allowed), "_value", "left_semi"
     )
-    return facts.join(visible_members, facts[fact_key] == visible_members["_mk"], "left_semi")
+    return lookup_join(facts, visible_members, fact_key, "_mk", None, "left_semi")

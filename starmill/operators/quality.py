@@ -203,17 +203,14 @@ def table_checks(
             elif r.check == "referential_integrity":
                 if r.ref_table not in references:
                     raise KeyError(f"reference table {r.ref_table!r} was not given")
-                ref = references[r.ref_table].select(F.col(r.ref_column).alias("_ref")).distinct()
+                # Only keys that can be orphans join: NULL and the unknown key,
+                # which many rows may share, never reach the shuffle.
                 keys = df.select(F.col(r.column).alias("_k"))
-                linked = keys.join(ref, keys["_k"] == ref["_ref"], "left")
-                orphan = F.col("_k").isNotNull() & (F.col("_k") != F.lit(r.unknown_key)) & F.col("_ref").isNull()
-                frames.append(
-                    linked.agg(
-                        F.lit(i).alias("_i"),
-                        F.count(F.lit(1)).cast("bigint").alias("_n"),
-                        F.count_if(orphan).cast("bigint").alias("_f"),
-                    )
-                )
+                candidates = keys.where(F.col("_k").isNotNull() & (F.col("_k") != F.lit(r.unknown_key)))
+                ref = references[r.ref_table].select(F.col(r.ref_column).alias("_k"))
+                orphans = candidates.join(ref, "_k", "left_anti").agg(F.count(F.lit(1)).alias("_f"))
+                total = keys.agg(F.count(F.lit(1)).alias("_n"))
+                frames.append(_ref_frame(i, total, orphans))
             else:
                 static.append(_result_struct(i, r, None, 0, SKIPPED, f"unknown check {r.check}"))
         except Exception as exc:
@@ -257,6 +254,14 @@ def table_checks(
     )
 
 
+def _ref_frame(i: int, total: DataFrame, orphans: DataFrame) -> DataFrame:
+    """One row (rule index, rows checked, orphan rows) from two one-row aggregates."""
+    both = total.select(F.col("_n").cast("bigint").alias("_n"), F.lit(None).cast("bigint").alias("_f")).unionByName(
+        orphans.select(F.lit(None).cast("bigint").alias("_n"), F.col("_f").cast("bigint").alias("_f"))
+    )
+    return both.agg(F.lit(i).alias("_i"), F.max("_n").alias("_n"), F.max("_f").alias("_f"))
+
+
 def _result_struct(i: int, rule: TableRule, checked, failed, status: str, message: str) -> Column:
     del rule, message
     return F.struct(

@@ -130,21 +130,9 @@ def nightly_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     r = WarehouseReplay(spark, folder)
     latest = fx.latest_loads(r.keyed_loads)
-    repaired = latest
-    for lookup in SALES_FACT.dimensions:
-        chain = r.load_chains[lookup.name]
-        missing = repaired.where(F.col(lookup.surrogate_key) == lookup.unknown_key)
-        present = repaired.where(F.col(lookup.surrogate_key) != lookup.unknown_key)
-        as_of = F.greatest(F.col("_loaded_on"), F.col("_v_first_loaded_on"))
-        fixed = fx.lookup_key(
-            missing.drop(lookup.surrogate_key), chain, lookup, SALES_FACT.transaction_date_column, as_of,
-            salt_by=F.xxhash64("transaction_hash"),
-        ).select(*present.columns)
-        repaired = present.unionByName(fixed)
-    flag = F.lit(False)
-    for lookup in SALES_FACT.dimensions:
-        flag = flag | (F.col(lookup.surrogate_key) == lookup.unknown_key)
-    return fx.project_fact(repaired.withColumn("needs_resolution", flag), SALES_FACT, r.now)
+    as_of = F.greatest(F.col("_loaded_on"), F.col("_v_first_loaded_on"))
+    repaired = fx.repair_keys(latest, r.load_chains, SALES_FACT, as_of)
+    return fx.project_fact(repaired, SALES_FACT, r.now)
 
 
 def gold_fact_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,8 +145,14 @@ class WarehouseReplay:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The fact after loading and late-key repair against the final dimensions."""
-        return self.resolution.fact
+        """The fact after loading and late-key repair against the final dimensions.
+
+        Equal to patching the loaded fact through the bridge (see
+        :meth:`resolution`), but computed straight from the latest loads, so
+        reports on the fact do not need the bridge.
+        """
+        latest = fx.latest_loads(self.keyed_loads)
+        return fx.project_fact(fx.repair_keys(latest, self.final_chains, SALES_FACT), SALES_FACT, self.now)
 
     @cached_property
     def bridge(self) -> DataFrame:

@@ -46,3 +46,23 @@ def test_update_matched_with_guard_and_update_where(spark):
     assert sorted(got.collect()) == [(1, 10), (2, 7), (3, -1)]
     cleared = update_where(target, F.col("key") == -1, {"key": F.lit(0)})
     assert sorted(cleared.collect()) == [(1, 0), (2, 7), (3, 0)]
+
+
+def test_salted_lookup_equals_broadcast_lookup(spark):
+    from starmill.operators.joins import lookup_join
+
+    facts = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("K%d", F.col("id") % 50)).alias("k"),
+        F.col("id").alias("row"),
+        (F.col("id") % 40).alias("day"),
+    )
+    dim = spark.createDataFrame(
+        [("HOT", 1, 0, 19), ("HOT", 2, 20, 99)] + [(f"K{i}", 10 + i, 0, 99) for i in range(0, 50, 2)],
+        "nk string, key int, lo int, hi int",
+    )
+    residual = (F.col("lo") <= F.col("day")) & (F.col("day") <= F.col("hi"))
+    for how in ("left", "inner", "left_semi"):
+        wide = lookup_join(facts, dim, "k", "nk", residual, how).collect()
+        salted = lookup_join(facts, dim, "k", "nk", residual, how, broadcast_max_rows=0).collect()
+        assert sorted(map(tuple, wide)) == sorted(map(tuple, salted))
+        assert len(salted) == {"left": 3000, "inner": 2000, "left_semi": 2000}[how]
