@@ -87,15 +87,22 @@ def standardize_batches(
     now: dt.datetime,
     batch_column: str = "source_file",
     pipeline: str | None = None,
+    mode: str = "copy",
 ) -> JobResult:
     """Load every batch in ``landed`` (one per ``batch_column`` value) to Silver.
 
     Steps: Bronze snapshot of the latest batch replaces the Bronze table;
     Silver partitions of the batches are replaced; rows breaking an
-    error-severity rule are copied to the error table (its partitions of
-    these batches are replaced, and cleared where a batch is now clean); DQ
+    error-severity rule go to the error table (its partitions of these
+    batches are replaced, and cleared where a batch is now clean); DQ
     results and one run row per batch go to the audit logs.
+
+    ``mode="copy"`` keeps rejected rows in Silver too; ``mode="divert"``
+    keeps only clean rows there, and the Silver row count is then checked as
+    kept plus rejected rows.
     """
+    if mode not in ("copy", "divert"):
+        raise ValueError(f"unknown quarantine mode {mode!r}")
     pipeline = pipeline or f"standardize_{spec.name}"
     run_id = str(uuid.uuid4())
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -103,7 +110,13 @@ def standardize_batches(
         batches = sorted(r[0] for r in landed.select(batch_column).distinct().collect())
         if not batches:
             return JobResult(run_id, wh.spark.createDataFrame([], "batch_id string, status string"), wh.spark.createDataFrame([], "batch_id string"))
+        rules = spec.rules or quality.default_rules(spec)
         silver = standardize(landed, spec, F.col(batch_column), now)
+        rejected = None
+        if mode == "divert":
+            bad = quality.any_error(rules)
+            rejected = silver.where(bad)
+            silver = silver.where(~bad)
         wh.replace_partitions(silver, "silver", spec.silver_table, evolve=True)
 
         latest = batches[-1]
@@ -113,8 +126,8 @@ def standardize_batches(
         wh.overwrite(bronze, "bronze", spec.bronze_table)
 
         written = wh.read("silver", spec.silver_table).where(F.col("batch_id").isin(batches))
-        rules = spec.rules or quality.default_rules(spec)
-        errors = quality.quarantine(written, rules, now)
+        checked = written if rejected is None else written.unionByName(rejected, allowMissingColumns=True)
+        errors = quality.quarantine(checked, rules, now)
         wh.replace_partitions(errors, "silver", spec.bad_record_table, evolve=True)
         with_errors = {r[0] for r in errors.select("batch_id").distinct().collect()}
         stale = set(wh.partitions("silver", spec.bad_record_table)) & (set(batches) - with_errors)
@@ -124,12 +137,12 @@ def standardize_batches(
         source_counts = landed.groupBy(F.col(batch_column).alias("batch_id")).agg(
             F.count(F.lit(1)).alias("source_rows")
         )
-        silver_counts = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("silver_rows"))
+        silver_counts = checked.groupBy("batch_id").agg(F.count(F.lit(1)).alias("silver_rows"))
         counts = source_counts.join(silver_counts, "batch_id", "left").withColumn(
             "bronze_rows", F.col("source_rows")
         )
         report = quality.batch_report(
-            written, rules, source_counts, counts.select("batch_id", "bronze_rows", "silver_rows")
+            checked, rules, source_counts, counts.select("batch_id", "bronze_rows", "silver_rows")
         ).cache()
         checked_at = F.lit(now).cast("timestamp")
         dq_rows = report.join(source_counts, "batch_id").select(

@@ -21,7 +21,9 @@ PASSED, WARNING, FAILED, SKIPPED, ERROR = "PASSED", "WARNING", "FAILED", "SKIPPE
 
 def violation(rule: RowRule | TableRule) -> Column | None:
     """Predicate that is true on a violating row, or None for non-row rules."""
-    c = F.col(rule.column) if rule.column else None
+    if rule.check not in ("not_null", "not_negative", "zero_check", "allowed_values", "regex") or not rule.column:
+        return None
+    c = F.col(rule.column)
     if rule.check == "not_null":
         return c.isNull()
     if rule.check == "not_negative":
@@ -133,6 +135,19 @@ def batch_report(
                 v.alias("row_count"),
             )
         )
+    for rule in rules:
+        if rule.check != "row_count" and violation(rule) is None:
+            results.append(
+                F.struct(
+                    F.lit(rule.name).alias("check_name"),
+                    F.lit(rule.column).cast("string").alias("column_name"),
+                    F.lit(rule.severity).alias("severity"),
+                    F.lit(SKIPPED).alias("check_status"),
+                    F.lit(None).cast("string").alias("expected_value"),
+                    F.lit(None).cast("string").alias("actual_value"),
+                    F.lit(0).cast("bigint").alias("row_count"),
+                )
+            )
     report = counts.select(batch_col, F.inline(F.array(*results)))
     failed = F.max(F.when(F.col("check_status") == FAILED, 1).otherwise(0)).over(
         _batch_window(batch_col)
@@ -148,6 +163,15 @@ def _batch_window(batch_col: str):
     return Window.partitionBy(batch_col)
 
 
+def any_error(rules: Sequence[RowRule]) -> Column:
+    """True on a row that breaks at least one error-severity row rule."""
+    bad = F.lit(False)
+    for r in rules:
+        if r.severity == SEVERITY_ERROR and violation(r) is not None:
+            bad = bad | violation(r)
+    return bad
+
+
 def quarantine(silver: DataFrame, rules: Sequence[RowRule], now: dt.datetime) -> DataFrame:
     """One error row per (row, broken error-severity rule), with its reason."""
     error_rules = [r for r in rules if r.severity == SEVERITY_ERROR and violation(r) is not None]

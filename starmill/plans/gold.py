@@ -144,7 +144,7 @@ def gold_fact_checks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the queries above, over the landed tables as views.
+# Expected-result SQL (DuckDB) for the queries above, over the landed tables as views.
 
 DATE_DIMENSION_SQL = """
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS calendar_date,

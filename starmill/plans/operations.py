@@ -67,7 +67,7 @@ def dq_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
     return audit.dq_weekly_trend(read_table(spark, folder, "dq_log_raw"))
 
 
-# Reference SQL (DuckDB) for the queries above, over the landed tables as views.
+# Expected-result SQL (DuckDB) for the queries above, over the landed tables as views.
 
 RUNS_ON_DAY_SQL = """
 SELECT run_id, pipeline_name, batch_id, status, rows_read, rows_written, rows_rejected, started_at, duration_seconds

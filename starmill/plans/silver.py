@@ -185,7 +185,7 @@ def silver_customers_masked(spark: SparkSession, folder: str, roles=("sales_mana
     return apply_masks(silver_customers(spark, folder), CUSTOMER_DATASET.masks, roles)
 
 
-# Reference SQL (DuckDB) for the queries above, over the landed tables as views.
+# Expected-result SQL (DuckDB) for the queries above, over the landed tables as views.
 
 SALES_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS total_rows "

@@ -9,9 +9,16 @@ stray pages after the end are ignored.
 
 from __future__ import annotations
 
+import json
+import time
+import urllib.error
+import urllib.request
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 MAX_PAGES = 100
 
@@ -100,3 +107,101 @@ def typed_products(records: DataFrame) -> DataFrame:
         "effective_date",
         F.when(valid, F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date")),
     )
+
+
+# A live reader for paged JSON APIs, as a Spark Python data source.  Each
+# partition requests one range of page numbers and stops at its first usable
+# empty page; ranges above a fetch's end page come back empty, and
+# ``used_pages`` applies the cut across ranges exactly as for recorded
+# responses.  Only the HTTP request itself runs in Python.
+
+
+RESPONSE_SCHEMA = "page_id long, fetch_id string, page_no int, fetched_at timestamp, http_status int, body string"
+
+
+class PageRange(InputPartition):
+    def __init__(self, first: int, last: int):
+        super().__init__((first, last))
+        self.first, self.last = first, last
+
+
+def _fetch(url: str, timeout: float) -> tuple[int, str]:
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as response:
+            status = getattr(response, "status", None) or 200
+            return int(status), response.read().decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as exc:
+        return int(exc.code), exc.read().decode("utf-8", errors="replace")
+    except (urllib.error.URLError, TimeoutError, OSError) as exc:
+        return 599, str(exc)
+
+
+def _is_empty_page(status: int, body: str) -> bool:
+    if status != 200:
+        return False
+    try:
+        data = json.loads(body).get("data")
+    except (ValueError, AttributeError):
+        return False
+    return isinstance(data, list) and not data
+
+
+class PagedApiReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.url = options["url"]
+        self.fetch_id = options.get("fetch_id", "fetch")
+        self.page_size = int(options.get("page_size", "500"))
+        self.max_pages = int(options.get("max_pages", str(MAX_PAGES)))
+        self.pages_per_partition = int(options.get("pages_per_partition", "10"))
+        self.retries = int(options.get("retries", "3"))
+        self.pause = float(options.get("pause_seconds", "1"))
+        self.timeout = float(options.get("timeout_seconds", "60"))
+
+    def partitions(self):
+        step = self.pages_per_partition
+        return [PageRange(p, min(p + step - 1, self.max_pages)) for p in range(1, self.max_pages + 1, step)]
+
+    def read(self, partition: PageRange):
+        for page in range(partition.first, partition.last + 1):
+            url = self.url.format(page=page, size=self.page_size)
+            for attempt in range(self.retries + 1):
+                status, body = _fetch(url, self.timeout)
+                yield (
+                    page * 1000 + attempt, self.fetch_id, page, datetime.now(timezone.utc), status, body,
+                )
+                if status == 200:
+                    break
+                time.sleep(self.pause)
+            if _is_empty_page(status, body):
+                return
+            time.sleep(self.pause)
+
+
+class PagedApiDataSource(DataSource):
+    """``spark.read.format("paged_api")``: responses of one paged read.
+
+    Options: ``url`` (a template with ``{page}`` and ``{size}``),
+    ``fetch_id``, ``page_size`` (500), ``max_pages`` (100),
+    ``pages_per_partition`` (10), ``retries`` (3), ``pause_seconds`` (1),
+    ``timeout_seconds`` (60).  Rows have the shape of recorded responses, so
+    :func:`page_records` turns them into records.
+    """
+
+    @classmethod
+    def name(cls):
+        return "paged_api"
+
+    def schema(self):
+        return RESPONSE_SCHEMA
+
+    def reader(self, schema):
+        return PagedApiReader(self.options)
+
+
+def read_paged(spark, url: str, fetch_id: str, **options) -> DataFrame:
+    """Responses of one paged read of ``url`` (see :class:`PagedApiDataSource`)."""
+    spark.dataSource.register(PagedApiDataSource)
+    reader = spark.read.format("paged_api").option("url", url).option("fetch_id", fetch_id)
+    for key, value in options.items():
+        reader = reader.option(key, str(value))
+    return reader.load()

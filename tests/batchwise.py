@@ -1,7 +1,7 @@
 """A literal, batch-by-batch model of the warehouse, in plain Python.
 
 It processes one batch at a time exactly as a nightly job would, with no
-Spark and no set-based shortcuts, and serves as the brute-force reference
+Spark and no set-based shortcuts, and serves as the brute-force model
 the set-based replay is compared with.
 """
 

@@ -1,6 +1,6 @@
 """Queries whose result SQL can state exactly are compared with DuckDB.
 
-Each reference statement lives next to its query and reads the landed
+Each expected-result statement lives next to its query and reads the landed
 tables, registered as DuckDB views under their own names.
 """
 
@@ -53,7 +53,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, query, sql):
+def test_matches_expected_sql(spark, scale, name, query, sql):
     folder = data_dir(scale)
     got = query(spark, folder)
     cur = duck(folder).execute(sql)

@@ -123,3 +123,12 @@ def test_arrival_stream_survives_restarts(spark, landed):
     assert streamed == silver_rows(batch)
     runs = wh.read("audit", "pipeline_run_log").collect()
     assert sorted(r.batch_id for r in runs) == sorted([F1, F2, F3])
+
+
+def test_divert_mode_keeps_only_clean_rows(spark, landed):
+    wh = new_warehouse(spark)
+    result = jobs.standardize_batches(wh, landed, SALES_DATASET, NOW, mode="divert")
+    assert len(silver_rows(wh)) == 4
+    assert wh.read("silver", "sales_transactions_error").count() == 3
+    counts = {r.batch_id: r.check_status for r in result.checks.where("check_name = 'row_count_silver_vs_source'").collect()}
+    assert set(counts.values()) == {"PASSED"}

@@ -1,6 +1,6 @@
 """The set-based replay equals a literal batch-by-batch run.
 
-The reference model in ``batchwise.py`` loads one file at a time in date
+The model in ``batchwise.py`` loads one file at a time in date
 order, exactly as a nightly job would.  Every Gold table the replay builds
 in one pass must match it row for row, on the regular data and on the copy
 with NULLs, repeated rows and repeated keys.

@@ -97,3 +97,17 @@ def test_declared_readers(spark):
     js = read_json(spark, folder, "product_id string, status string", file_glob="*.json")
     assert sorted(r.product_id for r in js.collect()) == ["P1", "P2"]
     assert js.withColumn("f", F.col("_metadata.file_name")).first().f == "product_master_20260101.json"
+
+
+def test_live_paged_reader_stops_at_the_first_empty_page(spark):
+    folder = tempfile.mkdtemp(prefix="api-")
+    pages = {1: [rec("P1"), rec("P2")], 2: [rec("P3")], 3: [], 4: [rec("P9")]}
+    for page, records in pages.items():
+        with open(os.path.join(folder, f"page_{page}.json"), "w") as fh:
+            fh.write(body(page, records))
+    url = "file://" + folder + "/page_{page}.json"
+    responses = paged_api.read_paged(spark, url, "F9", max_pages=6, pages_per_partition=2, pause_seconds=0, retries=1)
+    records = paged_api.typed_products(paged_api.page_records(responses)).collect()
+    assert sorted((r.fetch_id, r.page_no, r.product_id) for r in records) == [("F9", 1, "P1"), ("F9", 1, "P2"), ("F9", 2, "P3")]
+    failed = [(r.page_no) for r in paged_api.failed_pages(responses).collect()]
+    assert failed == []
