@@ -43,9 +43,9 @@ def nulls_low(values):
     return tuple((0,) if v is None else (1, v) for v in values)
 
 
-def file_date(name: str) -> dt.date:
+def file_date(name: str) -> dt.date | None:
     m = re.search(r"(\d{8})", name)
-    return dt.datetime.strptime(m.group(1), "%Y%m%d").date()
+    return dt.datetime.strptime(m.group(1), "%Y%m%d").date() if m else None
 
 
 def utc_date(ts):
