@@ -64,11 +64,14 @@ def with_transaction_hash(silver: DataFrame, spec: FactSpec) -> DataFrame:
 
 
 def batch_loads(silver: DataFrame, spec: FactSpec, batch_order: Column, loaded_on: Column) -> DataFrame:
-    """One row per (batch, transaction hash): what each batch load writes."""
-    hashed = with_transaction_hash(silver, spec).withColumns(
-        {"_bo": batch_order, "_loaded_on": loaded_on}
-    ).drop("processed_date")
-    return pick_greatest(hashed, ["batch_id", "transaction_hash"], list(spec.dedupe_order))
+    """One row per (batch, transaction hash): what each batch load writes.
+
+    ``batch_order`` and ``loaded_on`` are expressions of ``batch_id``; they
+    are added after the reduction, once per group instead of once per row.
+    """
+    hashed = with_transaction_hash(silver, spec).drop("processed_date")
+    picked = pick_greatest(hashed, ["batch_id", "transaction_hash"], list(spec.dedupe_order))
+    return picked.withColumns({"_bo": batch_order, "_loaded_on": loaded_on})
 
 
 def version_chain(dimension_versions: DataFrame, lookup: DimensionLookup) -> DataFrame:
@@ -156,17 +159,21 @@ def repair_keys(
 
     For rows of the latest load this equals patching through the bridge: the
     row's pending entries carry exactly its natural keys and date, and only
-    unknown keys are touched.  Only rows with an unknown key are joined.
+    unknown keys are touched.  Each dimension is one join whose condition
+    only lets rows with an unknown key match, so no branch of the plan is
+    evaluated twice.
     """
     repaired = rows
     for lookup in spec.dimensions:
-        missing = repaired.where(F.col(lookup.surrogate_key) == lookup.unknown_key)
-        present = repaired.where(F.col(lookup.surrogate_key) != lookup.unknown_key)
-        fixed = lookup_key(
-            missing.drop(lookup.surrogate_key), chains[lookup.name], lookup, spec.transaction_date_column, as_of,
+        key = F.col(lookup.surrogate_key)
+        residual = (key == F.lit(lookup.unknown_key)) & _valid_on(F.col(spec.transaction_date_column), as_of)
+        joined = lookup_join(
+            repaired, chains[lookup.name], lookup.natural_key_source, "_v_nk", residual, "left",
             salt_by=F.xxhash64("transaction_hash"),
-        ).select(*present.columns)
-        repaired = present.unionByName(fixed)
+        )
+        repaired = joined.withColumn(
+            lookup.surrogate_key, F.coalesce(F.col("_v_key"), key).cast("bigint")
+        ).select(*rows.columns)
     flag = F.lit(False)
     for lookup in spec.dimensions:
         flag = flag | (F.col(lookup.surrogate_key) == lookup.unknown_key)

@@ -12,6 +12,8 @@ dimension rows are copied to every bucket.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,19 @@ HOT_KEY_SAMPLE = 0.01
 SALTS = 32
 
 
+_SIZE_CHECKS: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows, without counting past it."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows, without counting past it.
+
+    The answer is remembered for the DataFrame object, so a lookup side that
+    serves several joins is counted once.
+    """
+    known = _SIZE_CHECKS.setdefault(df, {})
+    if limit not in known:
+        known[limit] = df.limit(limit + 1).count() <= limit
+    return known[limit]
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, sample: float = HOT_KEY_SAMPLE) -> list:

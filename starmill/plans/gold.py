@@ -129,9 +129,8 @@ def nightly_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     dimension stood on that date.
     """
     r = WarehouseReplay(spark, folder)
-    latest = fx.latest_loads(r.keyed_loads)
     as_of = F.greatest(F.col("_loaded_on"), F.col("_v_first_loaded_on"))
-    repaired = fx.repair_keys(latest, r.load_chains, SALES_FACT, as_of)
+    repaired = fx.repair_keys(r.latest_rows, r.load_chains, SALES_FACT, as_of)
     return fx.project_fact(repaired, SALES_FACT, r.now)
 
 

@@ -124,10 +124,15 @@ class WarehouseReplay:
         loads = fx.batch_loads(self.silver_sales, SALES_FACT, F.col("batch_id"), file_date("batch_id"))
         return session.materialize(fx.key_batch_loads(loads, self.load_chains, SALES_FACT))
 
+    @cached_property
+    def latest_rows(self) -> DataFrame:
+        """Per transaction, the load of the latest batch."""
+        return fx.latest_loads(self.keyed_loads)
+
     @cached_property
     def fact_loaded(self) -> DataFrame:
         """The fact after every sales batch loaded, before late-key repair."""
-        return fx.project_fact(fx.latest_loads(self.keyed_loads), SALES_FACT, self.now)
+        return fx.project_fact(self.latest_rows, SALES_FACT, self.now)
 
     @cached_property
     def bridge_loaded(self) -> DataFrame:
@@ -151,8 +156,8 @@ class WarehouseReplay:
         :meth:`resolution`), but computed straight from the latest loads, so
         reports on the fact do not need the bridge.
         """
-        latest = fx.latest_loads(self.keyed_loads)
-        return fx.project_fact(fx.repair_keys(latest, self.final_chains, SALES_FACT), SALES_FACT, self.now)
+        repaired = fx.repair_keys(self.latest_rows, self.final_chains, SALES_FACT)
+        return fx.project_fact(repaired, SALES_FACT, self.now)
 
     @cached_property
     def bridge(self) -> DataFrame:
