@@ -138,14 +138,16 @@ def standardize_batches(
             F.count(F.lit(1)).alias("source_rows")
         )
         silver_counts = checked.groupBy("batch_id").agg(F.count(F.lit(1)).alias("silver_rows"))
-        counts = source_counts.join(silver_counts, "batch_id", "left").withColumn(
-            "bronze_rows", F.col("source_rows")
+        counts = (
+            source_counts.join(silver_counts, "batch_id", "left")
+            .withColumn("bronze_rows", F.col("source_rows"))
+            .cache()
         )
         report = quality.batch_report(
-            checked, rules, source_counts, counts.select("batch_id", "bronze_rows", "silver_rows")
+            checked, rules, counts.select("batch_id", "source_rows"), counts.select("batch_id", "bronze_rows", "silver_rows")
         ).cache()
         checked_at = F.lit(now).cast("timestamp")
-        dq_rows = report.join(source_counts, "batch_id").select(
+        dq_rows = report.join(counts.select("batch_id", "source_rows"), "batch_id").select(
             F.expr("uuid()").alias("check_id"),
             F.lit(run_id).alias("run_id"),
             "batch_id",
@@ -165,17 +167,22 @@ def standardize_batches(
         )
         wh.append(dq_rows, "audit", "dq_check_log")
 
-        rejected = errors.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_rejected"))
-        status = report.select("batch_id", "batch_status").distinct()
+        # Per-batch run counts come from the report (a few rows per batch):
+        # rejected rows are one per broken error-severity row rule.
+        is_error_rule = (F.col("severity") == "error") & ~F.col("check_name").startswith("row_count")
         per_batch = (
-            counts.join(rejected, "batch_id", "left")
-            .join(status, "batch_id", "left")
+            report.groupBy("batch_id")
+            .agg(
+                F.max("batch_status").alias("status"),
+                F.sum(F.when(is_error_rule, F.col("row_count")).otherwise(0)).cast("bigint").alias("rows_rejected"),
+            )
+            .join(counts, "batch_id", "left")
             .select(
                 "batch_id",
-                F.col("batch_status").alias("status"),
+                "status",
                 F.col("source_rows").alias("rows_read"),
                 F.coalesce(F.col("silver_rows"), F.lit(0)).alias("rows_written"),
-                F.coalesce(F.col("rows_rejected"), F.lit(0)).alias("rows_rejected"),
+                "rows_rejected",
             )
             .cache()
         )
@@ -184,6 +191,8 @@ def standardize_batches(
             _run_rows(wh, per_batch, run_id, pipeline, "silver", "landing", spec.silver_table, started, completed),
             "audit", "pipeline_run_log",
         )
+        for frame in (per_batch, report, counts):
+            frame.unpersist()
         return JobResult(run_id, per_batch, report)
     except Exception as exc:
         log_failure(wh, run_id, pipeline, "silver", "landing", spec.silver_table, started, exc)

@@ -236,9 +236,9 @@ def table_checks(
                 total = keys.agg(F.count(F.lit(1)).alias("_n"))
                 frames.append(_ref_frame(i, total, orphans))
             else:
-                static.append(_result_struct(i, r, None, 0, SKIPPED, f"unknown check {r.check}"))
-        except Exception as exc:
-            static.append(_result_struct(i, r, None, None, ERROR, str(exc)[:500]))
+                static.append(_result_struct(i, None, 0, SKIPPED))
+        except Exception:
+            static.append(_result_struct(i, None, None, ERROR))
     parts = []
     if scan:
         aggs = [F.count(F.lit(1)).alias("_n")] + [
@@ -286,8 +286,7 @@ def _ref_frame(i: int, total: DataFrame, orphans: DataFrame) -> DataFrame:
     return both.agg(F.lit(i).alias("_i"), F.max("_n").alias("_n"), F.max("_f").alias("_f"))
 
 
-def _result_struct(i: int, rule: TableRule, checked, failed, status: str, message: str) -> Column:
-    del rule, message
+def _result_struct(i: int, checked, failed, status: str) -> Column:
     return F.struct(
         F.lit(i).alias("_i"),
         F.lit(checked).cast("bigint").alias("_n"),

@@ -169,7 +169,7 @@ def negative_rows(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) < 0).orderBy(column)
 
 
-def layer_counts(frames: Sequence[tuple[str, DataFrame]], source_rows: Column | None = None) -> DataFrame:
+def layer_counts(frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """One row per (label, frame) with its row count, as a union of one-row aggregates."""
     out = None
     for label, frame in frames:

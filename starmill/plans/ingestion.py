@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill import session
 from starmill.functions.dates import utc_date
-from starmill.model import PRODUCT_DATASET, PRODUCT_DIMENSION, SALES_DATASET, SALES_FACT
+from starmill.model import CUSTOMER_DATASET, PRODUCT_DATASET, PRODUCT_DIMENSION, SALES_DATASET, SALES_FACT
 from starmill.operators import facts as fx
 from starmill.operators.scd2 import apply_batches, dimension_columns, stage_versions
 from starmill.operators.standardize import standardize
@@ -19,7 +19,7 @@ from starmill.plans.loading import SALES_SILVER, fresh_warehouse
 from starmill.plans.replay import WarehouseReplay, run_clock
 from starmill.sources import incremental, paged_api
 from starmill.sources.files import read_landed, read_table
-from starmill.sources.landing import land_files, read_landed_csv
+from starmill.sources.landing import land_files
 from starmill.streaming.arrival import ingest_on_arrival
 from starmill.warehouse import Warehouse
 
@@ -163,8 +163,6 @@ def compact(wh: Warehouse, layer: str, name: str, max_records_per_file: int = 5_
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of every warehouse table after a full load, by layer."""
-    from starmill.model import CUSTOMER_DATASET
-
     r = WarehouseReplay(spark, folder)
 
     def last_batch(df: DataFrame) -> DataFrame:
