@@ -158,3 +158,34 @@ CUSTOMER_KEYS_SQL = """
 SELECT customer_id, CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_key
 FROM (SELECT DISTINCT trim(customer_id, ' ') AS customer_id FROM customer_master_raw WHERE customer_id IS NOT NULL)
 """
+
+
+def customer_dimension_batch_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer extract: rows received, versions added and the load status.
+
+    The first batch into an empty dimension is INITIAL_LOAD, a batch that
+    adds no version is NO_CHANGES, any other is OK.
+    """
+    return WarehouseReplay(spark, folder).customer.batch_status.select("batch_id", "rows", "new_versions", "status")
+
+
+def customer_dimension_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows the dimension load rejects: NULL ids and rows starting before the current version."""
+    rejected = WarehouseReplay(spark, folder).customer.rejected
+    return rejected.select("customer_id", "batch_id", "effective_from", "attribute_hash", "reject_reason")
+
+
+def sales_fact_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sales batch: transactions it loaded and how many of them had an unknown key at load time."""
+    keyed = WarehouseReplay(spark, folder).keyed_loads
+    return keyed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows_loaded"),
+        F.count_if(F.col("needs_resolution")).alias("unresolved_rows"),
+    )
+
+
+def late_key_resolution_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension: pending entries before repair, entries resolved, and the repair status."""
+    return WarehouseReplay(spark, folder).resolution.per_dimension.select(
+        "dimension_name", F.col("pending").cast("bigint"), F.col("resolved").cast("bigint"), "status"
+    )

@@ -191,3 +191,11 @@ def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
         F.split_part("layer", F.lit("|"), F.lit(2)).alias("table_name"),
         "row_count",
     )
+
+
+def failed_product_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product fetch, pages below its end page that never returned a usable response."""
+    responses = read_table(spark, folder, "product_api_pages")
+    return paged_api.failed_pages(responses).select(
+        "fetch_id", "page_no", F.col("responses").cast("bigint"), "statuses"
+    )

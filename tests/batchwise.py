@@ -230,6 +230,7 @@ class Warehouse:
         self.fact: dict[str, dict] = {}
         self.bridge: dict[str, dict] = {}
         self.by_txn: dict[str, set] = defaultdict(set)
+        self.load_summary: dict[str, tuple[int, int]] = {}
 
     def dim(self, name):
         return self.customer if name == "customer" else self.product
@@ -242,10 +243,12 @@ class Warehouse:
             rest = (r["sales_id"], r["order_date"], r["source_system"])
             if h not in best or nulls_low(order + rest) > nulls_low(best[h][1]):
                 best[h] = (r, order + rest)
+        unresolved = 0
         for h, (r, _) in best.items():
             ck = self.customer.lookup(r["customer_id"], r["order_date"])
             pk = self.product.lookup(r["product_id"], r["order_date"])
             d = r["order_date"]
+            unresolved += ck == -1 or pk == -1
             self.fact[h] = dict(
                 transaction_hash=h, sales_id=r["sales_id"],
                 date_key=None if d is None else d.year * 10000 + d.month * 100 + d.day,
@@ -272,14 +275,19 @@ class Warehouse:
                 if rh not in self.bridge:
                     self.bridge[rh] = e
                     self.by_txn[h].add(rh)
+        self.load_summary[batch_id] = (len(best), unresolved)
 
-    def resolve(self) -> None:
+    def resolve(self) -> dict[str, tuple[int, int]]:
+        """Repair pending entries; returns (pending, resolved) per dimension."""
+        counts = {"customer": [0, 0], "product": [0, 0]}
         for e in list(self.bridge.values()):
             if e["resolution_status"] != "PENDING" or e["fact_table_name"] != "fact_sales":
                 continue
+            counts[e["dimension_name"]][0] += 1
             key = self.dim(e["dimension_name"]).lookup(e["natural_key"], e["transaction_date"])
             if key == -1:
                 continue
+            counts[e["dimension_name"]][1] += 1
             e["resolution_status"] = "RESOLVED"
             e["resolved_surrogate_key"] = key
             f = self.fact.get(e["transaction_hash"])
@@ -287,6 +295,7 @@ class Warehouse:
                 f[e["fact_key_column"]] = key
         for f in self.fact.values():
             f["needs_resolution"] = f["customer_key"] == -1 or f["product_key"] == -1
+        return {k: tuple(v) for k, v in counts.items()}
 
 
 def by_batch(rows):
