@@ -65,17 +65,18 @@ def _run_rows(
 
 def log_failure(
     wh: Warehouse, run_id: str, pipeline: str, layer: str, source: str, target: str,
-    started: dt.datetime, exc: BaseException, batch_id: str | None = None,
+    started: dt.datetime, exc: BaseException, batch_id: str | list[str] | None = None,
 ) -> None:
-    """Record a failed run; never raises itself."""
+    """Record a failed run, one row per batch it was loading; never raises itself."""
     try:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(
-            run_id, pipeline, batch_id, layer, source, target, "FAILED", None, None, None, started, now,
+        batch_ids = batch_id if isinstance(batch_id, list) and batch_id else [batch_id]
+        rows = [(
+            run_id, pipeline, b, layer, source, target, "FAILED", None, None, None, started, now,
             (now - started).total_seconds(), str(exc)[:4000], traceback.format_exc()[:20000],
             wh.prefix, "prod", None, started.date(),
-        )]
-        wh.append(wh.spark.createDataFrame(row, wh.tables[("audit", "pipeline_run_log")].schema), "audit", "pipeline_run_log")
+        ) for b in batch_ids]
+        wh.append(wh.spark.createDataFrame(rows, wh.tables[("audit", "pipeline_run_log")].schema), "audit", "pipeline_run_log")
     except Exception:
         pass
 
@@ -106,6 +107,7 @@ def standardize_batches(
     pipeline = pipeline or f"standardize_{spec.name}"
     run_id = str(uuid.uuid4())
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    batches: list[str] = []
     try:
         batches = sorted(r[0] for r in landed.select(batch_column).distinct().collect())
         if not batches:
@@ -195,7 +197,7 @@ def standardize_batches(
             frame.unpersist()
         return JobResult(run_id, per_batch, report)
     except Exception as exc:
-        log_failure(wh, run_id, pipeline, "silver", "landing", spec.silver_table, started, exc)
+        log_failure(wh, run_id, pipeline, "silver", "landing", spec.silver_table, started, exc, batches)
         raise
 
 

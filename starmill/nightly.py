@@ -130,6 +130,7 @@ class NightlyRefresh:
         statuses = {r.status for r in result.batch_status.collect()}
         next_state = session.materialize(result.dimension)
         self.wh.overwrite(next_state, "gold", dim.target_table)
+        self._log_checks(quality.table_checks(next_state, dim.rules), night, now, dim.target_table)
         for status in ("INITIAL_LOAD", "OK", "NO_CHANGES"):
             if status in statuses:
                 return status
@@ -155,7 +156,7 @@ class NightlyRefresh:
         fact = self.wh.read("gold", "fact_sales")
         refs = {"dim_customer": self.wh.read("gold", "dim_customer"), "dim_product": self.wh.read("gold", "dim_product")}
         checks = quality.table_checks(fact, SALES_FACT.rules, refs)
-        self._log_checks(checks, night, now)
+        self._log_checks(checks, night, now, SALES_FACT.target_table)
         return "OK"
 
     def _load_batch(self, batch: str, now: dt.datetime) -> None:
@@ -214,13 +215,13 @@ class NightlyRefresh:
         self.wh.overwrite(session.materialize(outcome.bridge), "gold", "late_arriving_dimension_bridge")
         return summary.status
 
-    def _log_checks(self, checks: DataFrame, night: dt.date, now: dt.datetime) -> None:
+    def _log_checks(self, checks: DataFrame, night: dt.date, now: dt.datetime, table: str) -> None:
         rows = checks.select(
             F.expr("uuid()").alias("check_id"),
             F.lit(None).cast("string").alias("run_id"),
             F.lit(night.isoformat()).alias("batch_id"),
             "check_name",
-            F.lit(SALES_FACT.target_table).alias("target_table"),
+            F.lit(table).alias("target_table"),
             "column_name",
             "check_status",
             F.lit("0").alias("expected_value"),

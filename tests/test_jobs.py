@@ -132,3 +132,14 @@ def test_divert_mode_keeps_only_clean_rows(spark, landed):
     assert wh.read("silver", "sales_transactions_error").count() == 3
     counts = {r.batch_id: r.check_status for r in result.checks.where("check_name = 'row_count_silver_vs_source'").collect()}
     assert set(counts.values()) == {"PASSED"}
+
+
+def test_failed_run_is_logged_per_batch(spark, landed):
+    wh = new_warehouse(spark)
+    broken = SALES_DATASET.__class__(**{**SALES_DATASET.__dict__, "columns": (*SALES_DATASET.columns,
+                                        type(SALES_DATASET.columns[0])("no_such_column"))})
+    with pytest.raises(ValueError):
+        jobs.standardize_batches(wh, landed, broken, NOW)
+    runs = wh.read("audit", "pipeline_run_log").collect()
+    assert sorted(r.batch_id for r in runs) == [F1, F2, F3]
+    assert {r.status for r in runs} == {"FAILED"} and all("no_such_column" in r.error_message for r in runs)
