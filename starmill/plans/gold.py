@@ -189,3 +189,10 @@ def late_key_resolution_summary(spark: SparkSession, folder: str) -> DataFrame:
     return WarehouseReplay(spark, folder).resolution.per_dimension.select(
         "dimension_name", F.col("pending").cast("bigint"), F.col("resolved").cast("bigint"), "status"
     )
+
+
+def customer_dimension_for_reader(spark: SparkSession, folder: str, roles=("sales_manager",)) -> DataFrame:
+    """The customer dimension as a reader holding ``roles`` sees it: names masked unless exempt."""
+    from starmill.operators.masking import apply_masks
+
+    return apply_masks(load_customer_dimension(spark, folder), CUSTOMER_DIMENSION.masks, roles)

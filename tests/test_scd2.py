@@ -128,3 +128,14 @@ def test_result_does_not_depend_on_partitioning(spark, parts):
     base = apply(spark, rows)
     cols = ["customer_key", "customer_id", "channel", "effective_from", "effective_to"]
     assert sorted(result.dimension.select(cols).collect()) == sorted(base.dimension.select(cols).collect())
+
+
+def test_dimension_names_are_masked_for_readers(spark):
+    from starmill.operators.masking import apply_masks
+
+    dim = apply(spark, [("C1", "Aoba Mart", "R", "A", t("2026-01-01"), B1)]).dimension
+    masked = {r.customer_name for r in apply_masks(dim, SPEC.masks, ["sales_manager"]).collect()}
+    clear = {r.customer_name for r in apply_masks(dim, SPEC.masks, ["data_engineer"]).collect()}
+    assert masked == {"A*******t", "U*****N"} and clear == {"Aoba Mart", "UNKNOWN"}
+    with pytest.raises(ValueError):
+        apply_masks(dim, [type(SPEC.masks[0])("customer_name", "no_such_mask")], [])
