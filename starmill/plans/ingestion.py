@@ -137,16 +137,25 @@ def compact_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("gold", "fact_sales").select(*fx.fact_columns(SALES_FACT))
 
 
-def compact(wh: Warehouse, layer: str, name: str, max_records_per_file: int = 5_000_000) -> dict:
+def compact(
+    wh: Warehouse, layer: str, name: str, max_records_per_file: int = 5_000_000, partitions: list[str] | None = None
+) -> dict:
     """Rewrite a partitioned table into few large files per partition.
 
     The compacted copy is written to a new folder and the table is then
     pointed at it in one catalog change, so readers see the old files or the
-    new ones, never a mix.  Returns file counts before and after.
+    new ones, never a mix.  With ``partitions`` only those partitions are
+    rewritten, each replaced whole by a dynamic partition overwrite.
+    Returns file counts before and after.
     """
     table = wh.tables[(layer, name)]
     current = wh.read(layer, name)
     before = len(current.inputFiles())
+    if partitions is not None:
+        (column,) = table.partition_by
+        chosen = session.materialize(current.where(F.col(column).isin(partitions)))
+        wh.replace_partitions(chosen, layer, name)
+        return {"files_before": before, "files_after": len(wh.read(layer, name).inputFiles()), "location": wh.path(layer, name)}
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     target = f"{wh.path(layer, name)}__compacted_{version}"
     (
