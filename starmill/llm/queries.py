@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import bpe, credentials, quality, site_style, token_files, url_filter
+from starmill.llm import bpe, credentials, decontamination, jaccard_join, near_lines, quality, site_style, token_files, url_filter
 from starmill.llm.texts import configure
 from starmill.session import scratch_root
 
@@ -76,3 +76,19 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_documents(read(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good"
     )
+
+
+def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, one row per document and item."""
+    return decontamination.find_contained(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    cleaned = near_lines.drop_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.withColumnsRenamed({"_lines": "n_lines", "_removed": "n_removed"})
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near copies that each document belongs to."""
+    return jaccard_join.link(read(spark, folder, "documents")).drop("tie")

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill import session
 
@@ -66,7 +67,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def map_batches(
-    df: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table], schema: str
+    df: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table], schema: str | StructType | StructType
 ) -> DataFrame:
     """Apply ``convert`` to each Arrow batch of ``df``."""
     configure(df.sparkSession)
@@ -122,6 +123,8 @@ def _byte_values(lower: bool) -> np.ndarray:
 
 _VALUES = {lower: _byte_values(lower) for lower in (False, True)}
 _IS_SPACE = np.isin(np.arange(256), np.frombuffer(SPACES, np.uint8))
+# Unrelated odd factors for the words of a shingle by their place.
+_FACTORS = mix(np.arange(1, 65, dtype=np.uint64) * _MIX) | np.uint64(1)
 _powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
 
 
@@ -162,7 +165,7 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
 def shingles(found: Words, size: int, whole_short: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text number and first word number of every run of ``size`` words in one text.
 
-    A text with fewer words gives its whole sequence as one shingle if
+    ``size`` is at most 64.  A text with fewer words gives its whole sequence as one shingle if
     ``whole_short``, else none.
     """
     count = len(found.hash)
@@ -170,7 +173,7 @@ def shingles(found: Words, size: int, whole_short: bool = True) -> tuple[np.ndar
     same = np.zeros(count, np.int64)
     for k in range(min(size, count)):
         there = found.text[k:] == found.text[: count - k]
-        value[: count - k][there] += found.hash[k:][there] * np.uint64(2 * k * 0x632BE59BD9B4E019 + 1 & (1 << 64) - 1)
+        value[: count - k][there] += found.hash[k:][there] * _FACTORS[k]
         same[: count - k] += there
     starts_text = np.r_[True, found.text[1:] != found.text[:-1]] if count else np.empty(0, bool)
     use = np.flatnonzero((same == size) | (starts_text & whole_short))
