@@ -33,7 +33,7 @@ PERCENT = 85
 FREQUENT, SEEN = 32, 3
 
 
-def sets_of(column: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
+def sets_of(column: pa.Array, size: int) -> list[np.ndarray]:
     """Sorted distinct shingles of each text."""
     data, offsets = buffer_of(column)
     value, text, _ = shingles(words(data, offsets, lower=True), size)
@@ -51,9 +51,9 @@ def common(size: np.ndarray) -> np.ndarray:
     return np.maximum(1, size // 20)
 
 
-def _measure(batch: pa.RecordBatch) -> pa.Table:
+def _measure(batch: pa.RecordBatch, size: int) -> pa.Table:
     """A row for each text, and one for each shingle that several texts of the batch have."""
-    sets = sets_of(batch["text"])
+    sets = sets_of(batch["text"], size)
     texts = pa.table(
         {
             "doc_id": batch["doc_id"],
@@ -69,9 +69,9 @@ def _measure(batch: pa.RecordBatch) -> pa.Table:
     )
 
 
-def _lists(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _lists(rows: dict[str, np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
     """Index lists of two or more sets, with the representative that each set is compared with first."""
-    block = (np.log(rows["size"]) / -np.log(PERCENT / 100)).astype(np.int64)
+    block = (np.log(rows["size"]) / -np.log(percent / 100)).astype(np.int64)
     order = np.lexsort((rows["node"], block, rows["shingle"]))
     shingle, node, size, block = (x[order] for x in (rows["shingle"], rows["node"], rows["size"], block))
     once = np.r_[True, (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])]
@@ -84,17 +84,17 @@ def _lists(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         head = np.repeat(heads, np.diff(np.r_[heads, len(shingle)]))
         # The head of a block is compared with that of the block before.
         head[heads[1:]] = heads[:-1]
-        fits = (shingle[head] == shingle) & (node[head] != node) & (100 * np.minimum(size, size[head]) >= PERCENT * np.maximum(size, size[head]))
+        fits = (shingle[head] == shingle) & (node[head] != node) & (100 * np.minimum(size, size[head]) >= percent * np.maximum(size, size[head]))
         first = pa.array(node[head], mask=~fits)
         yield pa.record_batch({"shingle": shingle, "node": node, "size": size, "first": first, "first_size": pa.array(size[head])})
 
 
-def _across(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _across(rows: dict[str, np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
     """How many lists each pair of sets from different components shares."""
     order = np.lexsort((rows["component"], rows["shingle"]))
     shingle, group, node, size = (rows[name][order] for name in ("shingle", "component", "node", "size"))
     for left, right in pairs_within(shingle, group):
-        fits = 100 * np.minimum(size[left], size[right]) >= PERCENT * np.maximum(size[left], size[right])
+        fits = 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
         left, right = left[fits], right[fits]
         if len(left):
             pairs = np.c_[np.minimum(node[left], node[right]), np.maximum(node[left], node[right])]
@@ -107,7 +107,7 @@ def _across(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def similar(pairs: DataFrame, texts: DataFrame, measured: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, texts: DataFrame, measured: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose sets are similar, compared exactly."""
     pairs = materialize(pairs.select("a", "b"))
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -116,7 +116,7 @@ def similar(pairs: DataFrame, texts: DataFrame, measured: DataFrame) -> DataFram
 
     def contents(batch: pa.RecordBatch) -> pa.RecordBatch:
         batch = batch.filter(pa.array(in_sketch(wanted.value, batch["tie"].to_numpy())))
-        sets = [own for own in sets_of(batch["text"]) if len(own)] if batch.num_rows else []
+        sets = [own for own in sets_of(batch["text"], size) if len(own)] if batch.num_rows else []
         return pa.record_batch({"node": pa.array(map(node_of, sets), pa.int64()), "own": pa.array([own.tobytes() for own in sets], pa.binary())})
 
     sets = map_batches(texts.select("tie", "text"), contents, "node long, own binary").join(nodes, "node", "left_semi")
@@ -127,34 +127,36 @@ def similar(pairs: DataFrame, texts: DataFrame, measured: DataFrame) -> DataFram
         for a, b in zip(batch["own_a"].to_pylist(), batch["own_b"].to_pylist()):
             both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
             shared = int((both[1:] == both[:-1]).sum())
-            close.append(100 * shared >= PERCENT * (len(both) - shared))
+            close.append(100 * shared >= percent * (len(both) - shared))
         return batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     both = pairs.join(sets.toDF("a", "own_a"), "a").join(sets.toDF("b", "own_b"), "b")
     return materialize(map_batches(both, compare, "a long, b long"))
 
 
-def link(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id, tie, n_shingles, component_id`` for every row.
+def link(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = SHINGLE_WORDS, percent: int = PERCENT
+) -> DataFrame:
+    """``doc_id, tie, n_shingles, component_id, component`` for every row.
 
-    ``tie`` is a hash of the text and ``component_id`` the least id that
-    links lead to, the row's own included.  A null text, or one without
+    ``tie`` is a hash of the text, ``component`` names the texts that links
+    connect, and ``component_id`` is their least id, the row's own included.  A null text, or one without
     words, has no shingles and is linked with nothing; one with fewer than
-    four words has its whole sequence as its only shingle.
+    ``size`` words has its whole sequence as its only shingle.
     """
     configure(docs.sparkSession)
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("tie"), F.coalesce(text_column, F.lit("")).alias("text")
     )
-    found = materialize(map_batches(texts, _measure, "doc_id long, tie long, node long, size long, shingle long, texts long"))
+    found = materialize(map_batches(texts, lambda batch: _measure(batch, size), "doc_id long, tie long, node long, size long, shingle long, texts long"))
     measured = found.where("size is not null").select("doc_id", "tie", "node", "size")
     frequent = found.where("shingle is not null").groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= FREQUENT)
     late = texts.sparkSession.sparkContext.broadcast(sketch(frequent, "shingle"))
 
     def postings(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = {node_of(own): own for own in sets_of(batch["text"]) if len(own)}
+        sets = {node_of(own): own for own in sets_of(batch["text"], size) if len(own)}
         sizes = np.array([len(own) for own in sets.values()], np.int64)
-        counts = sizes - -(-PERCENT * sizes // 100) + common(sizes)
+        counts = sizes - -(-percent * sizes // 100) + common(sizes)
         parts = []
         for own, count in zip(sets.values(), counts):
             often = in_sketch(late.value, own)
@@ -166,21 +168,34 @@ def link(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
         return pa.record_batch({"shingle": shingle.view(np.int64), "node": np.repeat(nodes, counts), "size": np.repeat(sizes, counts)})
 
     index = map_batches(texts.select("text"), postings, "shingle long, node long, size long")
-    lists = materialize(over_runs(index, "shingle", _lists, "shingle long, node long, size long, first long, first_size long"))
+    lists = materialize(over_runs(index, "shingle", lambda rows: _lists(rows, percent), "shingle long, node long, size long, first long, first_size long"))
     least = F.greatest(F.floor(F.least("size", "first_size") / 40), F.lit(1))
     starts = lists.where("first is not null").groupBy(F.col("node").alias("a"), F.col("first").alias("b")).agg(F.count("*").alias("lists"), F.max(least).alias("least"))
-    links = similar(starts.where("lists >= least"), texts, measured)
+    links = similar(starts.where("lists >= least"), texts, measured, size, percent)
 
     joined = components(links)
     rows = lists.select("shingle", "node", "size").join(joined, "node", "left")
     rows = rows.select("shingle", "node", "size", F.coalesce("component", "node").alias("component"))
-    across = over_runs(rows, "shingle", _across, "a long, b long, lists long, least long")
+    across = over_runs(rows, "shingle", lambda rows: _across(rows, percent), "a long, b long, lists long, least long")
     across = across.groupBy("a", "b").agg(F.sum("lists").alias("lists"), F.max("least").alias("least")).where("lists >= least")
-    links = links.union(similar(across, texts, measured))
+    links = links.union(similar(across, texts, measured, size, percent))
 
     named = measured.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named.drop("node"))
     least_id = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("texts"))
     return named.join(least_id.where("texts > 1"), "component", "left").select(
-        "doc_id", "tie", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "tie", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "component"
     )
+
+
+def keep_first(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of linked texts, the one with the least id, with all its columns.
+
+    Rows that repeat an id and text count once.  Texts without words stay.
+    """
+    linked = link(docs, id_column, text_column, size, percent)
+    first = linked.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "tie")).alias("first"))
+    others = linked.join(first, "component").where(F.struct("doc_id", "tie") != F.col("first")).select(F.col("doc_id").alias("_other"), F.col("tie").alias("_other_tie"))
+    rows = docs.withColumns({"_doc": F.col(id_column).cast("long"), "_tie": F.xxhash64(text_column)})
+    same = F.col("_doc").eqNullSafe(F.col("_other")) & (F.col("_tie") == F.col("_other_tie"))
+    return rows.join(others.distinct(), same, "left_anti").dropDuplicates(["_doc", "_tie"]).drop("_doc", "_tie")

@@ -167,7 +167,7 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tu
 def judge(measured: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``p_good`` and ``kept`` to rows that have the measured properties.
 
-    ``measured`` is read twice, so it should be stored.  ``kept`` is false
+    ``measured`` is read twice.  ``kept`` is false
     for rows that fail the base rules; of the others it keeps those that are
     at least as probably good as bad.
     """
@@ -196,3 +196,10 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     empty text fails the base rules.  Other columns are ignored.
     """
     return judge(materialize(features(docs, id_column, text_column)))
+
+
+def keep_good(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    measured = map_batches(rows, measure, f"row {docs.schema.simpleString()}, {FEATURES}")
+    return judge(measured).where("kept").select("row.*")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import bpe, credentials, decontamination, jaccard_join, near_lines, quality, site_style, token_files, url_filter
+from starmill.llm import bpe, credentials, decontamination, jaccard_join, near_lines, quality, repeats, site_style, token_files, url_filter
 from starmill.llm.texts import configure
 from starmill.session import scratch_root
 
@@ -91,4 +91,16 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies that each document belongs to."""
-    return jaccard_join.link(read(spark, folder, "documents")).drop("tie")
+    return jaccard_join.link(read(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without byte strings that the documents repeat."""
+    kept = repeats.drop_repeated_bytes(read(spark, folder, "documents"))
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda total, size: total + size).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
