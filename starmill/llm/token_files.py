@@ -10,10 +10,12 @@ decompresses only the documents it wants.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -38,35 +40,39 @@ FRAME_BYTES = 1 << 30  # sizes in the table have 32 bits; a longer document goes
 # and their texts are encoded whole.
 CHUNK = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
 OTHER_SPACE = re.compile(r"[^\S \n\t\r]")
-KNOWN_CHUNKS = 600_000
+# No token crosses from a letter to punctuation either.
+ENDED_WORD = re.compile(r"([^.,!?;:|]*[^\W\d_])([.,!?;:|]+)")
+KNOWN_CHUNKS = 900_000
 
 
 class ChunkEncoder:
     """Encodes texts with a tokenizer file and remembers the ids of short chunks."""
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor's other cores have tasks of their own
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """Packed ids of one text, as the tokenizer gives them for the whole text."""
-        if OTHER_SPACE.search(text):
-            return self._encode([text])[0]
-        chunks, known = CHUNK.findall(text), self.known
-        if missing := [chunk for chunk in dict.fromkeys(chunks) if chunk not in known]:
-            if len(known) + len(missing) > KNOWN_CHUNKS:
-                known.clear()
-                missing = list(dict.fromkeys(chunks))
-            known.update(zip(missing, self._encode(missing)))
-        ids = b"".join([known[chunk] for chunk in chunks])
-        for chunk in missing:
-            if len(chunk) > 100:
-                del known[chunk]
-        return ids
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Packed ids of each text, as the tokenizer gives them for the whole text."""
+        known = self.known
+        if len(known) > KNOWN_CHUNKS:
+            known.clear()
+        chunks = [None if OTHER_SPACE.search(text) else CHUNK.findall(text) for text in texts]
+        missing = set().union(*filter(None, chunks)).difference(known)
+        ended = [found.groups() for found in map(ENDED_WORD.fullmatch, missing) if found]
+        whole = {part for pair in ended for part in pair}.difference(known).union(missing.difference(a + b for a, b in ended))
+        known.update(zip(whole, self._encode(list(whole))))
+        known.update([(word + end, known[word] + known[end]) for word, end in ended])
+        for text, parts in zip(texts, chunks):
+            yield self._encode([text])[0] if parts is None else b"".join([known[part] for part in parts])
+        for part in missing | whole:
+            if len(part) > 100:
+                del known[part]
 
 
 def _uri(folder: str) -> str:
@@ -157,9 +163,9 @@ def write_token_files(
         name = f"{path}/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.ids.zst"
         encode = encoder(tokenizer_file).encode
         documents = (
-            (doc_id, encode(text) + end)
+            (doc_id, ids + end)
             for batch in batches
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()))
         )
         with store.open_output_stream(name, compression=None) as out:
             count, tokens = write_file(out, documents)
