@@ -46,6 +46,11 @@ def node_of(own: np.ndarray) -> int:
     return int(mix(mix(own ^ np.uint64(len(own))).sum(keepdims=True)).view(np.int64)[0])
 
 
+def parities(own: np.ndarray) -> bytes:
+    """512 bits, each the parity of the shingles that fall on it; two sets differ in at least as many shingles as bits."""
+    return np.packbits(np.bincount((own >> np.uint64(20) & np.uint64(511)).astype(np.int64), minlength=512) & 1).tobytes()
+
+
 def common(size: np.ndarray) -> np.ndarray:
     """Least number of indexed shingles that two similar sets have in common, by the smaller."""
     return np.maximum(1, size // 20)
@@ -60,6 +65,7 @@ def _measure(batch: pa.RecordBatch, size: int) -> pa.Table:
             "tie": batch["tie"],
             "node": pa.array([node_of(own) if len(own) else None for own in sets], pa.int64()),
             "size": pa.array(map(len, sets), pa.int64()),
+            "parity": pa.array(map(parities, sets), pa.binary()),
         }
     )
     value, count = np.unique(np.concatenate(sets), return_counts=True)
@@ -69,33 +75,48 @@ def _measure(batch: pa.RecordBatch, size: int) -> pa.Table:
     )
 
 
-def _lists(rows: dict[str, np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
-    """Index lists of two or more sets, with the representative that each set is compared with first."""
-    block = (np.log(rows["size"]) / -np.log(percent / 100)).astype(np.int64)
-    order = np.lexsort((rows["node"], block, rows["shingle"]))
-    shingle, node, size, block = (x[order] for x in (rows["shingle"], rows["node"], rows["size"], block))
+def _lists(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Index lists of two or more sets."""
+    order = np.lexsort((rows["node"], rows["shingle"]))
+    shingle, node, size = (rows[name][order] for name in ("shingle", "node", "size"))
     once = np.r_[True, (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])]
-    shingle, node, size, block = shingle[once], node[once], size[once], block[once]
+    shingle, node, size = shingle[once], node[once], size[once]
     again = shingle[1:] == shingle[:-1]
     keep = np.r_[False, again] | np.r_[again, False]
-    shingle, node, size, block = shingle[keep], node[keep], size[keep], block[keep]
-    if len(shingle):
-        heads = np.flatnonzero(np.r_[True, (shingle[1:] != shingle[:-1]) | (block[1:] != block[:-1])])
-        head = np.repeat(heads, np.diff(np.r_[heads, len(shingle)]))
-        # The head of a block is compared with that of the block before.
-        head[heads[1:]] = heads[:-1]
-        fits = (shingle[head] == shingle) & (node[head] != node) & (100 * np.minimum(size, size[head]) >= percent * np.maximum(size, size[head]))
-        first = pa.array(node[head], mask=~fits)
-        yield pa.record_batch({"shingle": shingle, "node": node, "size": size, "first": first, "first_size": pa.array(size[head])})
+    if keep.any():
+        yield pa.record_batch({"shingle": shingle[keep], "node": node[keep], "size": size[keep]})
+
+
+def _representatives(rows: dict[str, np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
+    """The set with which each set of a list is compared first.
+
+    It is the one of similar size with the fewest shingles of its own: of a
+    text and its many altered copies, that is the text.
+    """
+    block = (np.log(rows["size"]) / -np.log(percent / 100)).astype(np.int64)
+    order = np.lexsort((rows["node"], rows["own"], block, rows["shingle"]))
+    shingle, node, size, block = (x[order] for x in (rows["shingle"], rows["node"], rows["size"], block))
+    heads = np.flatnonzero(np.r_[True, (shingle[1:] != shingle[:-1]) | (block[1:] != block[:-1])])
+    head = np.repeat(heads, np.diff(np.r_[heads, len(shingle)]))
+    # The head of a block is compared with that of the block before.
+    head[heads[1:]] = heads[:-1]
+    fits = (shingle[head] == shingle) & (node[head] != node) & (100 * np.minimum(size, size[head]) >= percent * np.maximum(size, size[head]))
+    if fits.any():
+        yield pa.record_batch({"a": node[fits], "b": node[head][fits], "least": common(np.minimum(size, size[head])[fits])})
 
 
 def _across(rows: dict[str, np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
     """How many lists each pair of sets from different components shares."""
     order = np.lexsort((rows["component"], rows["shingle"]))
     shingle, group, node, size = (rows[name][order] for name in ("shingle", "component", "node", "size"))
-    for left, right in pairs_within(shingle, group):
+    parity = np.frombuffer(b"".join(rows["parity"][order]), np.uint64).reshape(-1, 8)
+    for left, right in pairs_within(shingle, group, block=1 << 19):
         fits = 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
         left, right = left[fits], right[fits]
+        # Similar sets share percent / (100 + percent) of their joint size.
+        differ = np.bitwise_count(parity[left] ^ parity[right]).sum(1, dtype=np.int64)
+        fits = differ * (100 + percent) <= (100 - percent) * (size[left] + size[right])
+        left, right = left[fits], right[fits]
         if len(left):
             pairs = np.c_[np.minimum(node[left], node[right]), np.maximum(node[left], node[right])]
             least = common(np.minimum(size[left], size[right]))
@@ -148,7 +169,7 @@ def link(
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("tie"), F.coalesce(text_column, F.lit("")).alias("text")
     )
-    found = materialize(map_batches(texts, lambda batch: _measure(batch, size), "doc_id long, tie long, node long, size long, shingle long, texts long"))
+    found = materialize(map_batches(texts, lambda batch: _measure(batch, size), "doc_id long, tie long, node long, size long, parity binary, shingle long, texts long"))
     measured = found.where("size is not null").select("doc_id", "tie", "node", "size")
     frequent = found.where("shingle is not null").groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= FREQUENT)
     late = texts.sparkSession.sparkContext.broadcast(sketch(frequent, "shingle"))
@@ -168,14 +189,18 @@ def link(
         return pa.record_batch({"shingle": shingle.view(np.int64), "node": np.repeat(nodes, counts), "size": np.repeat(sizes, counts)})
 
     index = map_batches(texts.select("text"), postings, "shingle long, node long, size long")
-    lists = materialize(over_runs(index, "shingle", lambda rows: _lists(rows, percent), "shingle long, node long, size long, first long, first_size long"))
-    least = F.greatest(F.floor(F.least("size", "first_size") / 40), F.lit(1))
-    starts = lists.where("first is not null").groupBy(F.col("node").alias("a"), F.col("first").alias("b")).agg(F.count("*").alias("lists"), F.max(least).alias("least"))
-    links = similar(starts.where("lists >= least"), texts, measured, size, percent)
+    lists = materialize(over_runs(index, "shingle", _lists, "shingle long, node long, size long"))
+    indexed = F.col("size") - F.ceil(F.col("size") * percent / 100) + F.greatest(F.floor(F.col("size") / 20), F.lit(1))
+    own = lists.groupBy("node").agg((F.max(indexed) - F.count("*")).alias("own"))
+    starts = over_runs(lists.join(own, "node"), "shingle", lambda rows: _representatives(rows, percent), "a long, b long, least long")
+    # Half the bound finds most links early; the second use of the lists finds all others.
+    starts = starts.groupBy("a", "b").agg(F.count("*").alias("lists"), F.max("least").alias("least")).where("2 * lists >= least")
+    links = similar(starts, texts, measured, size, percent)
 
     joined = components(links)
     rows = lists.select("shingle", "node", "size").join(joined, "node", "left")
-    rows = rows.select("shingle", "node", "size", F.coalesce("component", "node").alias("component"))
+    parity = found.where("size is not null").groupBy("node").agg(F.first("parity").alias("parity"))
+    rows = rows.join(parity, "node").select("shingle", "node", "size", F.coalesce("component", "node").alias("component"), "parity")
     across = over_runs(rows, "shingle", lambda rows: _across(rows, percent), "a long, b long, lists long, least long")
     across = across.groupBy("a", "b").agg(F.sum("lists").alias("lists"), F.max("least").alias("least")).where("lists >= least")
     links = links.union(similar(across, texts, measured, size, percent))
