@@ -64,6 +64,11 @@ def utc_instant(value: dt.datetime | dt.date) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def as_utc(value: dt.datetime) -> dt.datetime:
+    """The instant of a UTC wall-clock value, for rows made on the driver in any time zone."""
+    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value
+
+
 def iso_week_start(d: Column | str) -> Column:
     """Monday that starts the ISO week holding date ``d``."""
     c = _as_col(d)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import as_utc, utc_instant
 from starmill.operators import quality
 from starmill.operators.standardize import stamp_batch, standardize
 from starmill.specs import DatasetSpec
@@ -51,8 +52,8 @@ def _run_rows(
         F.col("rows_read").cast("bigint"),
         F.col("rows_written").cast("bigint"),
         F.col("rows_rejected").cast("bigint"),
-        F.lit(started).cast("timestamp").alias("started_at"),
-        F.lit(completed).cast("timestamp").alias("completed_at"),
+        utc_instant(started).alias("started_at"),
+        utc_instant(completed).alias("completed_at"),
         F.lit((completed - started).total_seconds()).alias("duration_seconds"),
         F.lit(None).cast("string").alias("error_message"),
         F.lit(None).cast("string").alias("error_stacktrace"),
@@ -72,8 +73,8 @@ def log_failure(
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         batch_ids = batch_id if isinstance(batch_id, list) and batch_id else [batch_id]
         rows = [(
-            run_id, pipeline, b, layer, source, target, "FAILED", None, None, None, started, now,
-            (now - started).total_seconds(), str(exc)[:4000], traceback.format_exc()[:20000],
+            run_id, pipeline, b, layer, source, target, "FAILED", None, None, None, as_utc(started), as_utc(now),
+            (now - started).total_seconds(), str(exc), traceback.format_exc(),
             wh.prefix, "prod", None, started.date(),
         ) for b in batch_ids]
         wh.append(wh.spark.createDataFrame(rows, wh.tables[("audit", "pipeline_run_log")].schema), "audit", "pipeline_run_log")
@@ -148,7 +149,7 @@ def standardize_batches(
         report = quality.batch_report(
             checked, rules, counts.select("batch_id", "source_rows"), counts.select("batch_id", "bronze_rows", "silver_rows")
         ).cache()
-        checked_at = F.lit(now).cast("timestamp")
+        checked_at = utc_instant(now)
         dq_rows = report.join(counts.select("batch_id", "source_rows"), "batch_id").select(
             F.expr("uuid()").alias("check_id"),
             F.lit(run_id).alias("run_id"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill import jobs, session
-from starmill.functions.dates import file_date
+from starmill.functions.dates import as_utc, file_date, utc_instant
 from starmill.model import (
     CALENDAR_END,
     CALENDAR_START,
@@ -73,7 +73,7 @@ class NightlyRefresh:
         completed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = [(
             str(uuid.uuid4()), PIPELINE, night.isoformat(), "gold", step, step, status, None, rows_written, None,
-            started, completed, (completed - started).total_seconds(), None, None, self.wh.prefix, "prod",
+            as_utc(started), as_utc(completed), (completed - started).total_seconds(), None, None, self.wh.prefix, "prod",
             json.dumps({"night": night.isoformat(), "step": step}), night,
         )]
         schema = self.wh.tables[("audit", "pipeline_run_log")].schema
@@ -227,7 +227,7 @@ class NightlyRefresh:
             F.lit("0").alias("expected_value"),
             F.col("rows_failed").cast("string").alias("actual_value"),
             F.col("rows_failed").alias("row_count"),
-            F.lit(now).cast("timestamp").alias("checked_at"),
+            utc_instant(now).alias("checked_at"),
             F.lit(PIPELINE).alias("pipeline_name"),
             "severity",
             "rows_checked",

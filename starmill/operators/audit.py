@@ -133,6 +133,6 @@ def alert_rows(alerts: DataFrame, now: dt.datetime, environment: str = "prod") -
         F.lit("PENDING").alias("notification_status"),
         pick("sla_target").alias("sla_target"),
         pick("actual_time").alias("actual_time"),
-        F.lit(now).cast("timestamp").alias("created_at"),
+        utc_instant(now).alias("created_at"),
         F.lit(environment).alias("environment"),
     )

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import date_key
+from starmill.functions.dates import date_key, utc_instant
 from starmill.functions.hashing import resolution_hash, transaction_hash
 from starmill.operators.joins import lookup_join
 from starmill.operators.keys import pick_greatest
@@ -188,7 +188,7 @@ def latest_loads(keyed: DataFrame) -> DataFrame:
 def project_fact(rows: DataFrame, spec: FactSpec, loaded_at: dt.datetime) -> DataFrame:
     """Fact table columns; the batch that wrote a row is also its partition."""
     out = rows.withColumns(
-        {"fact_batch_id": F.col("batch_id"), "fact_loaded_at": F.lit(loaded_at).cast("timestamp")}
+        {"fact_batch_id": F.col("batch_id"), "fact_loaded_at": utc_instant(loaded_at)}
     )
     return out.select(*fact_columns(spec))
 
@@ -255,7 +255,7 @@ def bridge_history(keyed: DataFrame, spec: FactSpec, now: dt.datetime) -> DataFr
         F.col("_first.batch_id").alias("batch_id"),
         F.lit(PENDING).alias("resolution_status"),
         F.lit(None).cast("bigint").alias("resolved_surrogate_key"),
-        F.lit(now).cast("timestamp").alias("first_seen_timestamp"),
+        utc_instant(now).alias("first_seen_timestamp"),
         F.lit(None).cast("timestamp").alias("resolved_timestamp"),
     )
 
@@ -275,7 +275,7 @@ def bridge_entries(keyed: DataFrame, spec: FactSpec, now: dt.datetime) -> DataFr
         "batch_id",
         F.lit(PENDING).alias("resolution_status"),
         F.lit(None).cast("bigint").alias("resolved_surrogate_key"),
-        F.lit(now).cast("timestamp").alias("first_seen_timestamp"),
+        utc_instant(now).alias("first_seen_timestamp"),
         F.lit(None).cast("timestamp").alias("resolved_timestamp"),
     )
 
@@ -354,7 +354,7 @@ def resolve(
         {
             "resolution_status": F.when(hit, F.lit(RESOLVED)).otherwise(F.col("resolution_status")),
             "resolved_surrogate_key": F.when(hit, F.col("resolved_key")).otherwise(F.col("resolved_surrogate_key")),
-            "resolved_timestamp": F.when(hit, F.lit(now).cast("timestamp")).otherwise(F.col("resolved_timestamp")),
+            "resolved_timestamp": F.when(hit, utc_instant(now)).otherwise(F.col("resolved_timestamp")),
         }
     ).select(*bridge.columns)
 

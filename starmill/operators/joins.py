@@ -1,61 +1,16 @@
-"""Join helpers that keep skewed keys and large lookup sides in check.
+"""Key lookups that keep skewed and missing keys in check.
 
-Key lookups join a large, possibly skewed fact side (one customer may own a
-large share of all sales) to a dimension side that is small per key but may
-be large in total.  ``lookup_join`` broadcasts the dimension side only when
-its row count, which is cheap to get from a checkpointed frame, is under a
-bound; otherwise it shuffles on the key and splits hot keys by salting: the
-heaviest keys of the fact side are found with a map-side combined count, fact
-rows of those keys are spread over ``salts`` buckets and the matching
-dimension rows are copied to every bucket.
+A lookup is an equi-join, for which Spark chooses a broadcast or a shuffle by
+the size of its sides and splits partitions that turn out large.  Rows without
+a key match nothing; they are dealt evenly over the tasks instead of meeting
+in one.
 """
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension side, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-# A key is hot when it holds more than this share of the fact side.
-HOT_KEY_SHARE = 0.01
-# Share of the fact side sampled to find hot keys; detection only, no row is dropped.
-HOT_KEY_SAMPLE = 0.01
-SALTS = 32
-
-
-_SIZE_CHECKS: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows, without counting past it.
-
-    The answer is remembered for the DataFrame object, so a lookup side that
-    serves several joins is counted once.
-    """
-    known = _SIZE_CHECKS.setdefault(df, {})
-    if limit not in known:
-        known[limit] = df.limit(limit + 1).count() <= limit
-    return known[limit]
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, sample: float = HOT_KEY_SAMPLE) -> list:
-    """Keys holding more than ``share`` of the rows, estimated from a sample.
-
-    At most 1/share keys come back to the driver.  The sample only decides
-    which keys are spread over several tasks; every row still joins.
-    """
-    picked = df.select(key).sample(withReplacement=False, fraction=sample, seed=17)
-    counts = picked.groupBy(key).count().cache()
-    try:
-        n = counts.agg(F.sum("count")).first()[0] or 0
-        rows = counts.where(F.col("count") > n * share).select(key).collect() if n else []
-    finally:
-        counts.unpersist()
-    return [r[0] for r in rows if r[0] is not None]
-
 
 def lookup_join(
     left: DataFrame,
@@ -64,32 +19,24 @@ def lookup_join(
     right_key: str,
     residual: Column | None,
     how: str = "left",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    salts: int = 1,
     salt_by: Column | None = None,
 ) -> DataFrame:
-    """Equi-join on one key plus a residual predicate, broadcast or salted.
+    """Equi-join on one key plus a residual predicate.
 
-    The equality keeps the plan a hash or sort-merge join with a filter,
-    never a nested loop.  ``salt_by`` is a deterministic per-row value used
-    to spread hot keys (defaults to a hash of every left column).
+    With ``salts`` above 1 the rows of every key are spread over that many
+    buckets, and ``right`` is copied to each.  ``salt_by`` is a deterministic
+    per-row value that deals out rows (by default a hash of every left column).
     """
-    cond = F.col(left_key) == F.col(right_key)
-    if residual is not None:
-        cond = cond & residual
-    if row_count_at_most(right, broadcast_max_rows):
-        return left.join(F.broadcast(right), cond, how)
-    hot = hot_keys(left, left_key)
-    if not hot:
-        return left.join(right, cond, how)
     spread = salt_by if salt_by is not None else F.xxhash64(*[F.col(c) for c in left.columns])
-    salted_left = left.withColumn(
-        "_salt", F.when(F.col(left_key).isin(hot), F.pmod(spread, F.lit(SALTS))).otherwise(F.lit(0))
-    )
-    salted_right = right.withColumn(
-        "_rsalt",
-        F.explode(
-            F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    )
-    cond = cond & (F.col("_salt") == F.col("_rsalt"))
-    return salted_left.join(salted_right, cond, how).drop("_salt", "_rsalt")
+    # Bucket numbers from ``salts`` on exist on the left only.
+    bucket = F.when(F.col(left_key).isNull(), F.lit(salts) + F.pmod(spread, F.lit(1 << 20)))
+    left = left.withColumn("_salt", bucket.otherwise(F.pmod(spread, F.lit(salts))))
+    # Two values that never meet stand for a missing key, so that it takes part in the hash.
+    missing = F.lit(0 if dict(left.dtypes)[left_key] != "string" else "").cast(dict(left.dtypes)[left_key])
+    left = left.withColumn("_key", F.coalesce(F.col(left_key), missing))
+    right = right.withColumn("_rsalt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
+    condition = (F.col("_key") == F.col(right_key)) & (F.col("_salt") == F.col("_rsalt"))
+    if residual is not None:
+        condition = condition & residual
+    return left.join(right, condition, how).drop("_key", "_salt", "_rsalt")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import utc_instant
 from starmill.specs import SEVERITY_ERROR, RowRule, TableRule
 
 PASSED, WARNING, FAILED, SKIPPED, ERROR = "PASSED", "WARNING", "FAILED", "SKIPPED", "ERROR"
@@ -177,7 +178,7 @@ def quarantine(silver: DataFrame, rules: Sequence[RowRule], now: dt.datetime) ->
     error_rules = [r for r in rules if r.severity == SEVERITY_ERROR and violation(r) is not None]
     if not error_rules:
         return silver.limit(0).withColumns(
-            {"error_reason": F.lit(None).cast("string"), "error_timestamp": F.lit(now).cast("timestamp")}
+            {"error_reason": F.lit(None).cast("string"), "error_timestamp": utc_instant(now)}
         )
     reasons = F.array(*[F.when(violation(r), F.lit(quarantine_reason(r))) for r in error_rules])
     any_bad = F.lit(False)
@@ -186,7 +187,7 @@ def quarantine(silver: DataFrame, rules: Sequence[RowRule], now: dt.datetime) ->
     return (
         silver.where(any_bad)
         .withColumn("error_reason", F.explode(F.array_compact(reasons)))
-        .withColumn("error_timestamp", F.lit(now).cast("timestamp"))
+        .withColumn("error_timestamp", utc_instant(now))
     )
 
 

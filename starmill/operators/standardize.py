@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import utc_instant
 from starmill.functions.text import strip_spaces
 from starmill.specs import ColumnRule, DatasetSpec
 
@@ -57,7 +58,7 @@ def standardize(
     return df.select(
         *standardize_columns(df, spec.columns),
         batch_col.cast("string").alias(BATCH_COLUMN),
-        F.lit(now).cast("timestamp").alias(PROCESSED_COLUMN),
+        utc_instant(now).alias(PROCESSED_COLUMN),
     )
 
 
@@ -65,7 +66,7 @@ def stamp_batch(df: DataFrame, batch: Column | str, now: dt.datetime) -> DataFra
     """Bronze rows: source columns plus batch id and load time."""
     batch_col = F.lit(batch) if isinstance(batch, str) else batch
     return df.withColumns(
-        {BATCH_COLUMN: batch_col.cast("string"), PROCESSED_COLUMN: F.lit(now).cast("timestamp")}
+        {BATCH_COLUMN: batch_col.cast("string"), PROCESSED_COLUMN: utc_instant(now)}
     )
 
 

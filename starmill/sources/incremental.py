@@ -15,14 +15,20 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import utc_instant
+from starmill.functions.dates import as_utc, utc_instant
 
 DEFAULT_WATERMARK = dt.datetime(1900, 1, 1)
 
 
 def upper_bound(source: DataFrame, column: str):
-    """Largest value of ``column`` now (a scalar), or None for an empty source."""
-    return source.agg(F.max(column)).first()[0]
+    """Largest value of ``column`` now (a scalar), or None for an empty source.
+
+    Timestamps come back as UTC wall-clock values, whatever the driver's time zone.
+    """
+    if dict(source.dtypes)[column] != "timestamp":
+        return source.agg(F.max(column)).first()[0]
+    micros = source.agg(F.unix_micros(F.max(column))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
 
 
 def extract_range(source: DataFrame, column: str, low, high) -> DataFrame:
@@ -35,12 +41,13 @@ def extract_range(source: DataFrame, column: str, low, high) -> DataFrame:
 
 def stored_watermark(state: DataFrame, source_table: str, default=DEFAULT_WATERMARK):
     """The stored upper bound of the last successful extract, or ``default``."""
-    value = state.where(F.col("source_table") == source_table).agg(F.max("watermark_value")).first()[0]
+    value = upper_bound(state.where(F.col("source_table") == source_table), "watermark_value")
     return default if value is None else value
 
 
 def advance_watermark(state: DataFrame, source_table: str, value) -> DataFrame:
     """Next watermark state: the new value for one source table, others unchanged."""
     spark = state.sparkSession
+    value = as_utc(value) if isinstance(value, dt.datetime) else value
     new = spark.createDataFrame([(source_table, value)], state.schema)
     return state.unionByName(new).groupBy("source_table").agg(F.max("watermark_value").alias("watermark_value"))

@@ -10,6 +10,7 @@ by day.  Creating the layout is idempotent, so every job may call
 
 from __future__ import annotations
 
+import uuid
 import hashlib
 from dataclasses import dataclass
 
@@ -184,7 +185,6 @@ class Warehouse:
         tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self.prefix = f"wh_{tag}"
         self.tables = {(t.layer, t.name): t for t in TABLES}
-        self.locations: dict[tuple[str, str], str] = {}
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
@@ -193,14 +193,23 @@ class Warehouse:
         return f"{self.database(layer)}.{name}"
 
     def path(self, layer: str, name: str) -> str:
-        """Current folder of a table: its default place unless it was relocated."""
-        return self.locations.get((layer, name), f"{self.root}/{layer}/{name}")
+        """Current folder of a table, as the catalog has it; its default place before it is created."""
+        if not self.spark.catalog.tableExists(self.qualified(layer, name)):
+            return f"{self.root}/{layer}/{name}"
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
+    def _adopt_schema(self, layer: str, name: str) -> None:
+        """Take over columns that another job has added to the table."""
+        t = self.tables[(layer, name)]
+        stored = self.spark.table(self.qualified(layer, name)).schema
+        if set(stored.fieldNames()) - set(t.schema.fieldNames()):
+            self.tables[(layer, name)] = TableDef(layer, name, stored, t.partition_by)
 
     def relocate(self, layer: str, name: str, location: str) -> None:
         """Point the table at a new folder in one catalog change."""
         qualified = self.qualified(layer, name)
         self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-        self.locations[(layer, name)] = location
         if self.tables[(layer, name)].partition_by:
             self._recover(self.tables[(layer, name)])
         self.spark.catalog.refreshTable(qualified)
@@ -219,6 +228,7 @@ class Warehouse:
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(t.layer, t.name)} ({_ddl(ordered)}) "
                 f"USING parquet{parts} LOCATION '{self.path(t.layer, t.name)}'"
             )
+            self._adopt_schema(t.layer, t.name)
             if t.partition_by:
                 self._recover(t)
             rows.append((t.layer, t.name, ",".join(t.partition_by), self.path(t.layer, t.name)))
@@ -273,12 +283,20 @@ class Warehouse:
         writer.parquet(self.path(layer, name))
 
     def overwrite(self, df: DataFrame, layer: str, name: str) -> None:
-        """Replace the whole table.  ``df`` must not read the table itself."""
+        """Replace the whole table.
+
+        The rows go to a new folder, to which the table is pointed once all
+        are written: a write that fails leaves the old rows in place, and
+        ``df`` may read the table itself.  The old folder stays for readers
+        that still use it.
+        """
         t = self.tables[(layer, name)]
-        writer = self._ordered(df, layer, name).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = self._ordered(df, layer, name).write
         if t.partition_by:
             writer = writer.partitionBy(*t.partition_by)
-        writer.parquet(self.path(layer, name))
+        target = f"{self.root}/{layer}/{name}__{uuid.uuid4().hex}"
+        writer.parquet(target)
+        self.relocate(layer, name, target)
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         t = self.tables[(layer, name)]
@@ -289,6 +307,7 @@ class Warehouse:
 
     def evolve(self, df: DataFrame, layer: str, name: str) -> None:
         """Add columns that ``df`` has and the table lacks; old rows read them as NULL."""
+        self._adopt_schema(layer, name)
         t = self.tables[(layer, name)]
         known = set(t.schema.fieldNames())
         extra = [f for f in df.schema.fields if f.name not in known]

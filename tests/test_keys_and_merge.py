@@ -48,7 +48,7 @@ def test_update_matched_with_guard_and_update_where(spark):
     assert sorted(cleared.collect()) == [(1, 0), (2, 7), (3, 0)]
 
 
-def test_salted_lookup_equals_broadcast_lookup(spark):
+def test_salted_lookup_equals_plain_lookup(spark):
     from starmill.operators.joins import lookup_join
 
     facts = spark.range(0, 3000).select(
@@ -63,6 +63,15 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
     residual = (F.col("lo") <= F.col("day")) & (F.col("day") <= F.col("hi"))
     for how in ("left", "inner", "left_semi"):
         wide = lookup_join(facts, dim, "k", "nk", residual, how).collect()
-        salted = lookup_join(facts, dim, "k", "nk", residual, how, broadcast_max_rows=0).collect()
+        salted = lookup_join(facts, dim, "k", "nk", residual, how, salts=8).collect()
         assert sorted(map(tuple, wide)) == sorted(map(tuple, salted))
         assert len(salted) == {"left": 3000, "inner": 2000, "left_semi": 2000}[how]
+
+
+def test_lookup_keeps_rows_without_a_key(spark):
+    from starmill.operators.joins import lookup_join
+
+    facts = spark.createDataFrame([(None, 1), (None, 2), ("", 3), ("A", 4)], "k string, row int")
+    dim = spark.createDataFrame([("A", 10), ("", 11), (None, 12)], "nk string, key int")
+    rows = lookup_join(facts, dim, "k", "nk", None).select("row", "key").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, None), (2, None), (3, 11), (4, 10)]

@@ -5,6 +5,7 @@ The API bodies, extracts and files are made up for the test.
 
 from __future__ import annotations
 
+import time
 import datetime as dt
 import json
 import os
@@ -111,3 +112,18 @@ def test_live_paged_reader_stops_at_the_first_empty_page(spark):
     assert sorted((r.fetch_id, r.page_no, r.product_id) for r in records) == [("F9", 1, "P1"), ("F9", 1, "P2"), ("F9", 2, "P3")]
     failed = [(r.page_no) for r in paged_api.failed_pages(responses).collect()]
     assert failed == []
+
+
+def test_watermark_does_not_depend_on_the_time_zone_of_the_driver(spark, monkeypatch):
+    source = spark.sql("SELECT timestamp_micros(id * 3600000000) AS at, id FROM range(100, 120)")
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        state = spark.createDataFrame([], "source_table string, watermark_value timestamp")
+        high = incremental.upper_bound(source.where("id < 110"), "at")
+        state = incremental.advance_watermark(state, "t", high)
+        rest = incremental.extract_range(source, "at", incremental.stored_watermark(state, "t"), incremental.upper_bound(source, "at"))
+        assert sorted(row.id for row in rest.collect()) == list(range(110, 120))
+    finally:
+        monkeypatch.undo()
+        time.tzset()
