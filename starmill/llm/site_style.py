@@ -133,12 +133,12 @@ def _hash(text: str) -> int:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """``host, branch, n_pages, importance`` for every branch of the merged pages of a host.
+    """``host, branch, n_pages, importance, has_text`` for every branch of the merged pages of a host.
 
     ``pages`` has ``host`` and ``html``.  The importance of a branch is the
     larger of two entropies over its pages, each from 0 (the same on all) to
-    1 (different on each): that of its texts and that of its children.  Counts are added up before they are shuffled, and
-    no task needs all pages of a host.
+    1 (different on each): that of its texts and that of its children.  Counts
+    are added up before they are shuffled, and no task needs all pages of a host.
     """
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -164,7 +164,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
     entropy = F.when(F.col("n_pages") > 1, 1 - F.col("common") / (F.col("n_pages") * F.log("n_pages"))).otherwise(1.0)
     return total.groupBy("host", "branch").agg(
         F.max("n_pages").alias("n_pages"),
-        F.coalesce(F.max(F.when(F.col("kind") == 0, entropy)), F.max(entropy)).alias("importance"),
+        F.max(entropy).alias("importance"),
+        F.max(F.col("kind") == 0).alias("has_text"),
     )
 
 
@@ -173,17 +174,14 @@ def main_text(source: str, removed: set[str]) -> str:
     blocks = parse(source).blocks
     blocks = [block for block in blocks if block.main] or blocks
 
-    def stays(branch: str) -> bool:
-        return not any(branch == low or branch.startswith(f"{low}/") for low in removed)
-
-    return "\n".join(block.text for block in ([b for b in blocks if stays(b.branch)] if removed else blocks))
+    return "\n".join(block.text for block in blocks if block.branch not in removed)
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``page_id, url, text`` for every page; a null or empty page has an empty text.
 
     References are decoded, white space inside a block becomes one space and
-    blocks are joined by a line break.  A branch is removed for its low
+    blocks are joined by a line break.  The text of a branch is removed for its low
     importance on hosts with at least five pages that have it.  Inside an
     article only branches with a class of their own can be: a site whose
     pages are copies of one article keeps its paragraphs.
@@ -198,7 +196,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     outside_main = ~F.col("branch").rlike(r"/(article|main)\b") & ~F.col("branch").isin("", "/html", "/html/body")
     low = (
         style_tree(pages)
-        .where((F.col("n_pages") >= LEAST_PAGES) & (F.col("importance") < LOW_IMPORTANCE) & (named_in_main | outside_main))
+        .where(F.col("has_text") & (F.col("n_pages") >= LEAST_PAGES) & (F.col("importance") < LOW_IMPORTANCE) & (named_in_main | outside_main))
         .groupBy("host")
         .agg(F.collect_set("branch").alias("removed"))
     )
