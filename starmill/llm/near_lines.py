@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.llm.runs import in_sketch, over_runs, pairs_within, sketch
-from starmill.llm.texts import HASH_BYTES, buffer_of, configure, hash_runs, map_batches, mix
+from starmill.llm.texts import HASH_BYTES, buffer_of, configure, hash_between, hash_runs, map_batches, mix, running_hash
 from starmill.session import materialize
 
 EDITS = 2
@@ -68,7 +68,8 @@ def segment_keys(batch: pa.RecordBatch) -> pa.Table:
         low = start[first]
         part = data[low : end[last - 1]]
         begin, stop = start[first:last] - low, end[first:last] - low
-        line, once = np.unique(hash_runs(part, begin, stop), return_index=True)
+        terms = running_hash(part)
+        line, once = np.unique(hash_between(terms, begin, stop), return_index=True)
         begin, size = begin[once], (stop - begin)[once]
         marks = np.zeros(len(line), np.uint64)
         flags = np.left_shift(np.uint64(1), part.astype(np.uint64) & np.uint64(63))
@@ -76,7 +77,7 @@ def segment_keys(batch: pa.RecordBatch) -> pa.Table:
         marks = np.bitwise_xor.reduceat(np.r_[flags, np.uint64(0)], edges)[::2]
         seen = set()
         for less, number, at, length in _spans(size):
-            key = mix(hash_runs(part, begin + at, begin + at + length) + ((size - less) * 8 + number).astype(np.uint64))
+            key = mix(hash_between(terms, begin + at, begin + at + length) + ((size - less) * 8 + number).astype(np.uint64))
             own = less == 0 and number not in seen
             seen.add(number)
             tables.append(

@@ -137,14 +137,24 @@ def powers(base: int, count: int) -> np.ndarray:
     return _powers[base][:count]
 
 
-def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
-    """Hash of each byte run ``data[start:end]``; equal runs have equal hashes."""
+def running_hash(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Sums from which ``hash_between`` takes the hash of any byte run of ``data``."""
     terms = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[lower][data] * powers(_BASE, len(data)), out=terms[1:])
-    value = (terms[end] - terms[start]) * powers(_BASE_INVERSE, len(data) + 1)[start]
+    return terms
+
+
+def hash_between(terms: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each byte run from ``start`` to ``end``; equal runs have equal hashes."""
+    value = (terms[end] - terms[start]) * powers(_BASE_INVERSE, len(terms))[start]
     return mix(value + (end - start).astype(np.uint64) * _MIX)
 
 
+def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hash of each byte run ``data[start:end]``."""
+    return hash_between(running_hash(data, lower), start, end)
+
+
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """All words of a batch; ``lower`` hashes A-Z like a-z."""
     space = _IS_SPACE[data]
