@@ -141,9 +141,11 @@ def standardize_batches(
             F.count(F.lit(1)).alias("source_rows")
         )
         silver_counts = checked.groupBy("batch_id").agg(F.count(F.lit(1)).alias("silver_rows"))
+        # Bronze holds the latest batch alone, so only that one can be counted there.
+        stored = wh.read("bronze", spec.bronze_table).where(F.col("batch_id") == latest).count()
         counts = (
             source_counts.join(silver_counts, "batch_id", "left")
-            .withColumn("bronze_rows", F.col("source_rows"))
+            .withColumn("bronze_rows", F.when(F.col("batch_id") == latest, F.lit(stored)).otherwise(F.col("source_rows")))
             .cache()
         )
         report = quality.batch_report(

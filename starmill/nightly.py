@@ -72,7 +72,7 @@ class NightlyRefresh:
     def _log_step(self, night: dt.date, step: str, status: str, started: dt.datetime, rows_written=None) -> None:
         completed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = [(
-            str(uuid.uuid4()), PIPELINE, night.isoformat(), "gold", step, step, status, None, rows_written, None,
+            self.run_id, PIPELINE, night.isoformat(), "gold", step, step, status, None, rows_written, None,
             as_utc(started), as_utc(completed), (completed - started).total_seconds(), None, None, self.wh.prefix, "prod",
             json.dumps({"night": night.isoformat(), "step": step}), night,
         )]
@@ -92,10 +92,11 @@ class NightlyRefresh:
             if step in done:
                 continue
             started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            self.run_id = str(uuid.uuid4())
             try:
                 status = getattr(self, f"_{step}")(night, now)
             except Exception as exc:
-                jobs.log_failure(self.wh, str(uuid.uuid4()), PIPELINE, "gold", step, step, started, exc, night.isoformat())
+                jobs.log_failure(self.wh, self.run_id, PIPELINE, "gold", step, step, started, exc, night.isoformat())
                 raise
             self._log_step(night, step, status, started)
             ran.append(step)
@@ -218,7 +219,7 @@ class NightlyRefresh:
     def _log_checks(self, checks: DataFrame, night: dt.date, now: dt.datetime, table: str) -> None:
         rows = checks.select(
             F.expr("uuid()").alias("check_id"),
-            F.lit(None).cast("string").alias("run_id"),
+            F.lit(self.run_id).alias("run_id"),
             F.lit(night.isoformat()).alias("batch_id"),
             "check_name",
             F.lit(table).alias("target_table"),
@@ -231,7 +232,7 @@ class NightlyRefresh:
             F.lit(PIPELINE).alias("pipeline_name"),
             "severity",
             "rows_checked",
-            F.lit(None).cast("string").alias("message"),
+            "message",
             F.lit(now.date()).alias("check_date"),
         )
         self.wh.append(rows, "audit", "dq_check_log")

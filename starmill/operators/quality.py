@@ -20,11 +20,14 @@ from starmill.specs import SEVERITY_ERROR, RowRule, TableRule
 PASSED, WARNING, FAILED, SKIPPED, ERROR = "PASSED", "WARNING", "FAILED", "SKIPPED", "ERROR"
 
 
-def violation(rule: RowRule | TableRule) -> Column | None:
-    """Predicate that is true on a violating row, or None for non-row rules."""
+def violation(rule: RowRule | TableRule, value: Column | None = None) -> Column | None:
+    """Predicate that is true on a violating row, or None for non-row rules.
+
+    ``value`` stands in for the rule's column.
+    """
     if rule.check not in ("not_null", "not_negative", "zero_check", "allowed_values", "regex") or not rule.column:
         return None
-    c = F.col(rule.column)
+    c = F.col(rule.column) if value is None else value
     if rule.check == "not_null":
         return c.isNull()
     if rule.check == "not_negative":
@@ -196,15 +199,15 @@ def table_checks(
     rules: Sequence[TableRule],
     references: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """One result per table rule: rows checked and failed, status, message.
+    """One result per table rule: rows checked and failed, status, and the message of an error.
 
     Row-level rules share one aggregation; a duplicate-key or referential
-    rule adds one grouped or joined pass each.  An unknown rule is SKIPPED
-    and a rule that cannot be planned (missing column or reference) is ERROR,
-    without stopping the others.
+    rule adds one grouped or joined pass each.  An unknown rule is SKIPPED.
+    A rule is ERROR, without stopping the others, if its column or reference
+    is missing or if it needs numbers and a text column holds something else.
     """
     references = references or {}
-    columns = set(df.columns)
+    columns = dict(df.dtypes)
     scan: list[tuple[int, TableRule]] = []
     frames: list[DataFrame] = []
     static: list[Column] = []
@@ -238,27 +241,37 @@ def table_checks(
                 frames.append(_ref_frame(i, total, orphans))
             else:
                 static.append(_result_struct(i, None, 0, SKIPPED))
-        except Exception:
-            static.append(_result_struct(i, None, None, ERROR))
+        except Exception as error:
+            static.append(_result_struct(i, None, None, ERROR, str(error)))
     parts = []
     if scan:
-        aggs = [F.count(F.lit(1)).alias("_n")] + [
-            F.count_if(violation(r)).alias(f"_f{i}") for i, r in scan if r.check != "row_count_min"
-        ]
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        for i, r in scan:
+            if r.check == "row_count_min":
+                continue
+            value, unreadable = F.col(r.column), F.lit(False)
+            if r.check in ("not_negative", "zero_check") and columns[r.column] == "string":
+                value = value.try_cast("double")
+                unreadable = F.col(r.column).isNotNull() & value.isNull()
+            aggs += [F.count_if(violation(r, value)).alias(f"_f{i}"), F.count_if(unreadable).alias(f"_e{i}")]
         base = df.agg(*aggs)
         structs = []
         for i, r in scan:
             if r.check == "row_count_min":
                 status = F.when(F.col("_n") >= r.minimum, PASSED).otherwise(FAILED)
                 structs.append(F.struct(F.lit(i).alias("_i"), F.col("_n").cast("bigint").alias("_n"),
-                                        F.lit(0).cast("bigint").alias("_f"), status.alias("_s")))
+                                        F.lit(0).cast("bigint").alias("_f"), status.alias("_s"),
+                                        F.lit(None).cast("string").alias("_m")))
             else:
-                f = F.col(f"_f{i}").cast("bigint")
+                f, bad = F.col(f"_f{i}").cast("bigint"), F.col(f"_e{i}")
+                status = F.when(bad > 0, ERROR).when(f > 0, FAILED).otherwise(PASSED)
+                message = F.when(bad > 0, F.concat(bad.cast("string"), F.lit(f" values of {r.column!r} are not numbers")))
                 structs.append(F.struct(F.lit(i).alias("_i"), F.col("_n").cast("bigint").alias("_n"),
-                                        f.alias("_f"), F.when(f > 0, FAILED).otherwise(PASSED).alias("_s")))
+                                        f.alias("_f"), status.alias("_s"), message.alias("_m")))
         parts.append(base.select(F.inline(F.array(*structs))))
     for frame in frames:
-        parts.append(frame.withColumn("_s", F.when(F.col("_f") > 0, FAILED).otherwise(PASSED)))
+        status = F.when(F.col("_f") > 0, FAILED).otherwise(PASSED)
+        parts.append(frame.withColumns({"_s": status, "_m": F.lit(None).cast("string")}))
     spark = df.sparkSession
     result = None
     for part in parts:
@@ -276,6 +289,7 @@ def table_checks(
         F.col("_n").alias("rows_checked"),
         F.col("_f").alias("rows_failed"),
         F.col("_s").alias("check_status"),
+        F.col("_m").alias("message"),
     )
 
 
@@ -287,10 +301,11 @@ def _ref_frame(i: int, total: DataFrame, orphans: DataFrame) -> DataFrame:
     return both.agg(F.lit(i).alias("_i"), F.max("_n").alias("_n"), F.max("_f").alias("_f"))
 
 
-def _result_struct(i: int, checked, failed, status: str) -> Column:
+def _result_struct(i: int, checked, failed, status: str, message: str | None = None) -> Column:
     return F.struct(
         F.lit(i).alias("_i"),
         F.lit(checked).cast("bigint").alias("_n"),
         F.lit(failed).cast("bigint").alias("_f"),
         F.lit(status).alias("_s"),
+        F.lit(message).cast("string").alias("_m"),
     )

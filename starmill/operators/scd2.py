@@ -221,11 +221,13 @@ def apply_batches(
     )
     new_rows = versions.select(*dimension_columns(spec))
 
+    # Every staged row of a backdated start counts, not only the one that was walked.
+    backdated = decisions.where(F.col("decision") == BACKDATED).select(k, "_bo", "effective_from")
     rejected = null_keys.select(
         k, *spec.tracked_columns, "batch_id", "effective_from", "attribute_hash",
         F.lit("NULL natural key").alias("reject_reason"),
     ).unionByName(
-        decisions.where(F.col("decision") == BACKDATED).select(
+        rows.join(backdated, [k, "_bo", "effective_from"], "left_semi").select(
             k, *spec.tracked_columns, "batch_id", "effective_from", "attribute_hash",
             F.lit("starts before the current version").alias("reject_reason"),
         )

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# CSV layout of landed files: header, comma, every field quoted, quotes doubled,
-# and white space kept exactly (Spark's writer trims it unless told not to).
+# How to read landed files: header, comma, every value quoted, quotes doubled,
+# white space and line breaks kept.  NULL is an empty field without quotes;
+# naming a value that no text holds as NULL keeps "" apart from it.
 LANDING_CSV = {
     "header": "true",
     "sep": ",",
-    "quoteAll": "true",
     "escape": '"',
+    "lineSep": "\n",
+    "multiLine": "true",
+    "nullValue": "\0",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Finished files only: what a running job writes lies deeper.
+LANDED_FILES = "*/part-*"
 
 
 def as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,6 +31,10 @@ def as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
 
 
+def _quoted(value):
+    return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def land_files(
     df: DataFrame,
     columns: Sequence[str],
@@ -36,27 +46,33 @@ def land_files(
 
     Rows are grouped by ``file_column``; each group lands as one file in the
     folder ``<destination>/<file_column>=<name>``, so copying a file again
-    replaces exactly its copy.  Returns (file, rows_copied) per file.
+    replaces exactly its copy.  Spark's CSV writer quotes NULL like an empty
+    string, so the lines are put together here and written as text.  Returns
+    (file, rows_copied) per file.
     """
     rows = df
     if pattern is not None:
-        like = pattern.replace("*", "%").replace("?", "_")
-        rows = rows.where(F.col(file_column).like(like))
-    text = rows.select(*[F.col(c).cast("string").alias(c) for c in columns], F.col(file_column))
+        rows = rows.where(F.col(file_column).rlike("^" + fnmatch.translate(pattern)))
+    counts = rows.groupBy(file_column).agg(F.count(F.lit(1)).alias("rows_copied"))
+    fields = [F.coalesce(_quoted(F.col(c).cast("string")), F.lit("")) for c in columns]
+    lines = rows.select(F.concat_ws(",", *fields).alias("line"), file_column, F.lit(1).alias("_place"))
+    header = counts.select(F.concat_ws(",", *[_quoted(F.lit(c)) for c in columns]).alias("line"), file_column, F.lit(0).alias("_place"))
     (
-        text.hint("rebalance", file_column)
+        lines.unionByName(header)
+        .repartition(file_column)
+        .sortWithinPartitions(file_column, "_place")
+        .select("line", file_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**LANDING_CSV)
         .partitionBy(file_column)
-        .csv(destination)
+        .text(destination)
     )
-    return rows.groupBy(file_column).agg(F.count(F.lit(1)).alias("rows_copied"))
+    return counts
 
 
 def read_landed_csv(spark, destination: str, columns: Sequence[str], file_column: str) -> DataFrame:
     """Landed CSV files read back as all-string columns, with their source file."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    df = spark.read.schema(schema).options(**LANDING_CSV).csv(f"{destination.rstrip('/')}/*/*.csv")
+    df = spark.read.schema(schema).options(**LANDING_CSV).csv(f"{destination.rstrip('/')}/{LANDED_FILES}")
     name = F.regexp_extract(F.col("_metadata.file_path"), rf"{file_column}=([^/]+)/[^/]+$", 1)
     return df.withColumn(file_column, F.url_decode(name))

@@ -76,21 +76,34 @@ def used_pages(responses: DataFrame, record: T.StructType = PRODUCT_RECORD, max_
 
 
 def failed_pages(responses: DataFrame, record: T.StructType = PRODUCT_RECORD, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Pages below the cut with no usable response, per fetch."""
+    """Pages below the end page of their fetch that were not read, with their responses.
+
+    A page that got no response is listed with none.  A fetch that has no end
+    page, or one above ``max_pages``, is incomplete: the first page after
+    those it could read is listed too.
+    """
     parsed = parse_pages(responses, record)
-    cuts = parsed.where(F.col("_usable") & (F.size("_data") == 0)).groupBy("fetch_id").agg(
-        F.min("page_no").alias("_cut")
+    ends = parsed.groupBy("fetch_id").agg(
+        F.min(F.when(F.col("_usable") & (F.size("_data") == 0), F.col("page_no"))).alias("_end"),
+        F.greatest(F.max("page_no"), F.lit(0)).alias("_last"),
     )
-    per_page = parsed.join(cuts, "fetch_id", "left").where(
-        (F.col("page_no") >= 1)
-        & (F.col("page_no") <= max_pages)
-        & (F.col("_cut").isNull() | (F.col("page_no") < F.col("_cut")))
-    ).groupBy("fetch_id", "page_no").agg(
-        F.max(F.col("_usable").cast("int")).alias("_any_usable"),
+    upto = F.least(F.coalesce(F.col("_end") - 1, F.col("_last") + 1), F.lit(max_pages + 1))
+    wanted = ends.where(upto >= 1).select("fetch_id", F.explode(F.sequence(F.lit(1), upto)).alias("page_no"))
+    answered = parsed.groupBy("fetch_id", "page_no").agg(
+        F.bool_or(F.col("_usable") & (F.col("page_no") <= max_pages)).alias("_read"),
         F.count(F.lit(1)).alias("responses"),
         F.collect_set("http_status").alias("statuses"),
     )
-    return per_page.where(F.col("_any_usable") == 0).drop("_any_usable")
+    return (
+        wanted.join(answered, ["fetch_id", "page_no"], "left")
+        .where(~F.coalesce("_read", F.lit(False)))
+        .select(
+            "fetch_id",
+            "page_no",
+            F.coalesce("responses", F.lit(0)).alias("responses"),
+            F.coalesce("statuses", F.array().cast("array<int>")).alias("statuses"),
+        )
+    )
 
 
 def page_records(responses: DataFrame, record: T.StructType = PRODUCT_RECORD) -> DataFrame:

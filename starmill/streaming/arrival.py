@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import jobs
-from starmill.sources.landing import LANDING_CSV
+from starmill.sources.landing import LANDED_FILES, LANDING_CSV
 from starmill.specs import DatasetSpec
 from starmill.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ def arrival_stream(
     reader = spark.readStream.schema(spec.source_schema).options(**LANDING_CSV)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.csv(f"{landing.rstrip('/')}/*/*.csv")
+    rows = reader.csv(f"{landing.rstrip('/')}/{LANDED_FILES}")
     name = F.regexp_extract(F.col("_metadata.file_path"), rf"{file_column}=([^/]+)/[^/]+$", 1)
     return rows.withColumn(file_column, F.url_decode(name))
 

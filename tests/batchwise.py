@@ -110,6 +110,7 @@ class Dimension:
     def apply(self, batch_id: str, rows: list[dict]) -> None:
         empty = not self.rows
         by_start = {}
+        staged = defaultdict(list)
         for r in rows:
             k = r[self.key]
             if k is None:
@@ -119,6 +120,7 @@ class Dimension:
             h = sha("||".join(as_text(r[c]) for c in self.tracked))
             cand = dict(r, effective_from=s, attribute_hash=h)
             slot = (k, s)
+            staged[slot].append(cand)
             if slot not in by_start or nulls_low(self.tie_break(cand)) > nulls_low(self.tie_break(by_start[slot])):
                 by_start[slot] = cand
         per_key = defaultdict(list)
@@ -135,7 +137,7 @@ class Dimension:
             prev_hash = cur["attribute_hash"] if cur else None
             for cand in sorted(per_key[k], key=lambda c: c["effective_from"]):
                 if cur_start is not None and cand["effective_from"] < cur_start:
-                    self.rejected.append(cand)
+                    self.rejected.extend(staged[k, cand["effective_from"]])
                     continue
                 if prev_hash is not None and cand["attribute_hash"] == prev_hash:
                     continue

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
@@ -32,10 +33,10 @@ def test_customer_rejects(spark, model):
     folder, wh, _, _ = model
     got = gold.customer_dimension_rejects(spark, folder).collect()
     nulls = [r for r in wh.customer.rejected if r["customer_id"] is None]
-    late = {(r["customer_id"], r["batch_id"], r["effective_from"], r["attribute_hash"])
-            for r in wh.customer.rejected if r["customer_id"] is not None}
+    late = Counter((r["customer_id"], r["batch_id"], r["effective_from"], r["attribute_hash"])
+                   for r in wh.customer.rejected if r["customer_id"] is not None)
     assert sum(r.reject_reason == "NULL natural key" for r in got) == len(nulls)
-    assert {(r.customer_id, r.batch_id, r.effective_from, r.attribute_hash) for r in got if r.customer_id} == late
+    assert Counter((r.customer_id, r.batch_id, r.effective_from, r.attribute_hash) for r in got if r.customer_id) == late
 
 
 def test_fact_load_summary(spark, model):
@@ -54,7 +55,26 @@ def test_resolution_summary(spark, model):
     assert got == {d: (p, r, status(p, r)) for d, (p, r) in summary.items()}
 
 
-def test_failed_pages_run(spark, model):
+def test_failed_pages(spark, model):
     folder = model[0]
-    rows = ingestion.failed_product_pages(spark, folder).collect()
-    assert all(r.page_no >= 1 for r in rows)
+    read, ends, last, responses = set(), {}, Counter(), Counter()
+    for r in batchwise.read_rows(folder, "product_api_pages"):
+        fetch, page = r["fetch_id"], r["page_no"]
+        responses[fetch, page] += 1
+        last[fetch] = max(last[fetch], page)
+        try:
+            data = json.loads(r["body"])["data"] if r["http_status"] == 200 else None
+        except (ValueError, KeyError, TypeError):
+            data = None
+        if data is not None:
+            read.add((fetch, page))
+        if data == []:
+            ends[fetch] = min(page, ends.get(fetch, page))
+    expected = {
+        (fetch, page): responses[fetch, page]
+        for fetch in last
+        for page in range(1, ends.get(fetch, last[fetch] + 2))
+        if (fetch, page) not in read
+    }
+    got = ingestion.failed_product_pages(spark, folder).collect()
+    assert {(r.fetch_id, r.page_no): r.responses for r in got} == expected and len(got) == len(expected)

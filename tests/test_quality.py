@@ -80,3 +80,12 @@ def test_table_checks_keep_going(spark):
     assert got["no_such_check.k"][2] == "SKIPPED"
     orphans = orphan_rows(fact, "ref", dim, "ref").collect()
     assert [r.ref for r in orphans] == [99]
+
+
+def test_a_rule_that_fails_on_the_data_leaves_the_others_standing(spark):
+    rows = spark.createDataFrame([("1",), ("-2",), ("n/a",)], "amount string")
+    rules = [TableRule("not_negative", "amount"), TableRule("not_null", "amount", "error"), TableRule("not_null", "gone")]
+    got = {r.check_name: (r.check_status, r.message) for r in table_checks(rows, rules).collect()}
+    assert got["not_negative.amount"] == ("ERROR", "1 values of 'amount' are not numbers")
+    assert got["not_null.amount"] == ("PASSED", None)
+    assert got["not_null.gone"] == ("ERROR", "column 'gone' not found")

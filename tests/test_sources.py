@@ -74,15 +74,37 @@ def test_watermark_extracts_neither_miss_nor_repeat(spark):
 
 
 def test_landing_copy_round_trips_commas_and_quotes(spark):
-    rows = [("a,b", 'say "hi"', "f1.csv"), (" plain\t", None, "f1.csv"), ("x", "　y ", "f2.csv")]
+    rows = [("a,b", 'say "hi"', "f1.csv"), (" plain\t", None, "f1.csv"), ("two\r\nlines\n", "", "f1.csv"), (None, None, "f1.csv"), ("x", "　y ", "f2.csv")]
     df = spark.createDataFrame(rows, "c1 string, c2 string, source_file string")
     dest = os.path.join(tempfile.mkdtemp(prefix="landing-"), "out")
     counts = {r.source_file: r.rows_copied for r in land_files(df, ["c1", "c2"], "source_file", dest).collect()}
-    assert counts == {"f1.csv": 2, "f2.csv": 1}
-    back = sorted(read_landed_csv(spark, dest, ["c1", "c2"], "source_file").collect())
-    assert back == sorted(rows)
+    assert counts == {"f1.csv": 4, "f2.csv": 1}
+    back = read_landed_csv(spark, dest, ["c1", "c2"], "source_file").collect()
+    assert sorted(map(repr, map(tuple, back))) == sorted(map(repr, rows))
     land_files(df.where("source_file = 'f2.csv'"), ["c1", "c2"], "source_file", dest)
-    assert read_landed_csv(spark, dest, ["c1", "c2"], "source_file").count() == 3
+    assert read_landed_csv(spark, dest, ["c1", "c2"], "source_file").count() == 5
+
+
+def test_a_source_file_lands_as_one_file(spark):
+    df = spark.range(0, 300_000, numPartitions=6).selectExpr("uuid() AS c1", "'a_1.csv' AS source_file")
+    dest = os.path.join(tempfile.mkdtemp(prefix="landing-"), "out")
+    other = df.limit(5).withColumn("source_file", F.lit("ab1.csv"))
+    land_files(df.unionByName(other), ["c1"], "source_file", dest, pattern="a_*.csv")
+    landed = [name for _, _, names in os.walk(dest) for name in names if name.startswith("part-")]
+    assert len(landed) == 1
+    assert read_landed_csv(spark, dest, ["c1"], "source_file").count() == 300_000
+
+
+def test_pages_without_any_response_are_reported(spark):
+    rows = [
+        (1, "F1", 1, at(1), 200, body(1, [rec("P1")])),
+        (2, "F1", 4, at(2), 200, body(4, [])),
+        (3, "F2", 1, at(3), 200, body(1, [rec("P2")])),
+        (4, "F3", 1, at(4), 200, body(1, [])),
+    ]
+    failed = paged_api.failed_pages(spark.createDataFrame(rows, RESPONSES)).collect()
+    # F2 never reached an end page.
+    assert sorted((r.fetch_id, r.page_no, r.responses, r.statuses) for r in failed) == [("F1", 2, 0, []), ("F1", 3, 0, []), ("F2", 2, 0, [])]
 
 
 def test_declared_readers(spark):
