@@ -49,6 +49,9 @@ ENDS = {"p": None, "li": {"li"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {
 
 LEAST_PAGES = 5
 LOW_IMPORTANCE = 0.3
+# Hosts with more than one in HOT of all pages, of which there are fewer than
+# HOT, are dealt over SALTS tasks each.
+HOT, SALTS = 1000, 256
 
 
 class Block(NamedTuple):
@@ -177,6 +180,16 @@ def main_text(source: str, removed: set[str]) -> str:
     return "\n".join(block.text for block in blocks if block.branch not in removed)
 
 
+def with_host_values(pages: DataFrame, values: DataFrame) -> DataFrame:
+    """``pages`` joined with the row of ``values`` for their ``host``, if any, without one task for all pages of a host."""
+    counts = pages.groupBy("host").count()
+    hot = [row["host"] for row in counts.where(F.col("count") > pages.count() / HOT).collect()]
+    is_hot = F.col("host").isin(hot)
+    pages = pages.withColumn("salt", F.when(is_hot, F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS))).otherwise(0).cast("int"))
+    values = values.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
+    return pages.join(values, ["host", "salt"], "left").drop("salt")
+
+
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``page_id, url, text`` for every page; a null or empty page has an empty text.
 
@@ -205,4 +218,4 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
         texts = [main_text(source, set(low or ())) for source, low in zip(batch["html"].to_pylist(), batch["removed"].to_pylist())]
         return pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return map_batches(pages.join(low, "host", "left"), convert, "page_id long, url string, text string")
+    return map_batches(with_host_values(pages, low), convert, "page_id long, url string, text string")
