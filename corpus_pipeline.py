@@ -24,11 +24,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that nearly repeat an earlier line of the corpus.
 
-    Documents of which this would leave less than half stay whole: the next
-    stage compares documents.
+    A document of which this leaves only white space is dropped: all it says
+    is in earlier documents.
     """
     configure(spark)
-    cleaned = near_lines.drop_repeated_lines(docs, most_removed=0.5)
+    cleaned = near_lines.drop_repeated_lines(docs).where(r"_removed = 0 or text rlike '\\S'")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -203,17 +203,12 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
     return repeated.groupBy("doc_id", "tie").agg(F.collect_set("number").alias("numbers"))
 
 
-def drop_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", most_removed: float = 1.0
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without repeated lines, with ``_lines`` and ``_removed`` counted per row.
 
     The first line of its kind stays, in the order of ``id_column`` and, for
     equal ids, of a hash of the text; rows with equal id and text are one
-    document.  Lines of under 32 bytes stay.  Texts that would lose more than
-    the share ``most_removed`` of their bytes stay whole: as copies of other
-    documents they are a matter for document deduplication.  A null text
-    stays null.
+    document.  Lines of under 32 bytes stay.  A null text stays null.
     """
     configure(docs.sparkSession)
     names = docs.columns
@@ -230,11 +225,7 @@ def drop_repeated_lines(
             lines = (text or "").split("\n")
             if numbers:
                 numbers = set(numbers)
-                kept = "\n".join(line for number, line in enumerate(lines) if number not in numbers)
-                if len(text) - len(kept) > most_removed * len(text):
-                    numbers = None
-                else:
-                    text = kept
+                text = "\n".join(line for number, line in enumerate(lines) if number not in numbers)
             texts.append(text)
             counts.append(len(lines) if lines != [""] else 0)
             removed.append(len(numbers or ()))

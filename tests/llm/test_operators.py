@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmill.llm import bpe, credentials, decontamination, jaccard_join, near_lines, quality, repeats, site_style, token_files, url_filter
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -181,6 +182,15 @@ def test_near_lines_against_all_pairs(spark):
     assert found == expected | {99: None, 98: ""}
 
 
+def test_texts_made_of_earlier_lines_lose_them(spark):
+    rng = random.Random(4)
+    a, b, c, own = (sentence(rng, 8) for _ in range(4))
+    rows = [(1, f"{a}\n{b}", 0), (2, c, 0), (3, f"{a}\n{c}\n{own}\n{b}", 0), (4, f"{c}\n\n{a}", 0), (5, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert found == {1: (rows[0][1], len(rows[0][1])), 2: (c, len(c)), 3: (own, len(own)), 5: ("", 0)}
+
+
 def test_repeated_bytes_against_all_strings(docs, texts):
     raw = [(text or "").encode() for _, text in texts]
     count = {}
