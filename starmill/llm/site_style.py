@@ -2,17 +2,20 @@
 
 Pages of one host share their templates.  The merged tree of a host tells for
 every branch how much its layout and its text vary between pages: a branch
-that shows the same on all pages carries little information and is removed.
-Elements that announce themselves as navigation, adverts, comments and the
-like are removed on every page, and an ``article`` or ``main`` element, where
-there is one, bounds the main text.
+that shows the same on all pages carries little information, and what pages repeat
+there is removed.  Elements that announce themselves as navigation, adverts,
+comments and the like are removed on every page, unless they hold the page
+itself, and an ``article`` or ``main`` element, where there is one, bounds the
+main text.
 """
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -44,6 +47,10 @@ HINTS = set(
     "pagination pager skip complementary contentinfo".split()
 )
 MAIN = {"article", "main"}
+# Words like "has-sidebar" on these describe the layout of the page.
+FRAMES = MAIN | {"html", "body"}
+# So they do on an element with this many times the text outside all such elements.
+LAYOUT_TIMES = 10
 # An open element of the first kind ends where one of the second begins.
 ENDS = {"p": None, "li": {"li"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
@@ -67,25 +74,64 @@ class Page(NamedTuple):
     children: dict[str, list[str]]
 
 
+@dataclass(slots=True)
+class Hinted:
+    """An element with a word of ``HINTS``: the one around it, or -1, its text outside inner ones, whether ``main`` is in it."""
+
+    outer: int
+    size: int = 0
+    has_main: bool = False
+
+
 def _names(attributes: str) -> str:
     return " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)).lower() if "=" in attributes else ""
 
 
+def layout_elements(hinted: list[Hinted], plain: int) -> set[int]:
+    """Numbers of the hinted elements that hold the page itself, if ``plain`` characters are outside all of them."""
+    size, has_main = [element.size for element in hinted], [element.has_main for element in hinted]
+    inner: dict[int, list[int]] = {}
+    for number in range(len(hinted) - 1, -1, -1):
+        outer = hinted[number].outer
+        inner.setdefault(outer, []).append(number)
+        if outer >= 0:
+            size[outer] += size[number]
+            has_main[outer] |= has_main[number]
+    found: set[int] = set()
+    largest = [(not has_main[number], -size[number], number) for number in inner.get(-1, ())]
+    heapq.heapify(largest)
+    while largest and (not largest[0][0] or -largest[0][1] > LAYOUT_TIMES * plain):
+        number = heapq.heappop(largest)[2]
+        found.add(number)
+        plain += hinted[number].size
+        for other in inner.get(number, ()):
+            heapq.heappush(largest, (not has_main[other], -size[other], other))
+    return found
+
+
 def parse(source: str) -> Page:
     """Blocks of text outside dropped elements, and the children of each branch.
 
     A branch is the path of block elements with their classes.  Markup that
     is cut off or never closed ends with the page.
     """
+    page, hinted = _parse(source, set())
+    layout = layout_elements(hinted, sum(len(block.text) for block in page.blocks)) if hinted else None
+    return _parse(source, layout)[0] if layout else page
+
+
+def _parse(source: str, layout: set[int]) -> tuple[Page, list[Hinted]]:
+    """The page and its hinted elements, of which those in ``layout`` are not dropped."""
     blocks: list[Block] = []
     children: dict[str, list[str]] = {"": []}
-    stack = [("", "", False, False)]  # tag, branch, in main element, dropped
+    stack = [("", "", False, False, -1)]  # tag, branch, in main element, dropped, hinted element
+    hinted: list[Hinted] = []
     text: list[str] = []
     place, size = 0, len(source)
 
     def flush() -> None:
         if text:
-            _, branch, main, _ = stack[-1]
+            _, branch, main, *_ = stack[-1]
             if words := " ".join(html.unescape("".join(text)).split()):
                 blocks.append(Block(branch, main, words))
             text.clear()
@@ -93,7 +139,11 @@ def parse(source: str) -> Page:
     while place < size:
         found = TAG.search(source, place)
         if not stack[-1][3]:
-            text.append(source[place : found.start() if found else size])
+            part = source[place : found.start() if found else size]
+            if (number := stack[-1][4]) < 0 or number in layout:
+                text.append(part)
+            else:
+                hinted[number].size += len(part.strip())
         if not found:
             break
         place = found.end()
@@ -121,14 +171,19 @@ def parse(source: str) -> Page:
         if tag in VOID:
             continue
         names = _names(attributes)
-        _, branch, main, dropped = stack[-1]
+        _, branch, main, dropped, number = stack[-1]
         own = f"{tag}.{re.sub(r'[0-9]+', '0', names)}" if names else tag
-        if not dropped:
+        if not dropped and (number < 0 or number in layout):
             children.setdefault(branch, []).append(own)
-        dropped = dropped or tag in DROPPED or bool(names and HINTS & set(re.findall(r"[a-z0-9]+", names)))
-        stack.append((tag, f"{branch}/{own}", main or tag in MAIN, dropped))
+        dropped = dropped or tag in DROPPED
+        if not dropped and names and tag not in FRAMES and HINTS & set(re.findall(r"[a-z0-9]+", names)):
+            hinted.append(Hinted(number))
+            number = len(hinted) - 1
+        elif not dropped and tag == "main" and number >= 0:
+            hinted[number].has_main = True
+        stack.append((tag, f"{branch}/{own}", main or tag in MAIN, dropped, number))
     flush()
-    return Page(blocks, children)
+    return Page(blocks, children), hinted
 
 
 def _hash(text: str) -> int:

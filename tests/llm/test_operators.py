@@ -131,6 +131,20 @@ def test_main_text(spark):
     assert (found[8], found[9], found[10]) == ("", "T\na bc\nlast <", "cut")
 
 
+def test_layout_words_do_not_drop_a_page():
+    # Invented pages.
+    text = "The whole story of the day. " * 9
+    inner = f"<p>{text}</p><div class='comments'><article class='comment'>Nice!</article></div>"
+    for page in (
+        f"<html class='no-overlay'><body class='has-sidebar'>{inner}",
+        f"<main class='content no-sidebar'>{inner}</main>",
+        f"<article class='post comment-open'>{inner}</article>",
+        f"<div class='page has-sidebar'><div class='sidebar'>Links</div><div class='content no-sidebar'>{inner}</div></div>",
+        f"<p>Other text that is long enough {text}</p><div class='with-sidebar'><main>{inner}</main></div>",
+    ):
+        assert site_style.main_text(page, set()) == text.strip()
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
