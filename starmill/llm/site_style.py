@@ -14,7 +14,6 @@ from __future__ import annotations
 import heapq
 import html
 import re
-from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.texts import map_batches
 from starmill.llm.url_filter import host_of
+from starmill.session import materialize
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S
@@ -56,6 +56,10 @@ ENDS = {"p": None, "li": {"li"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {
 
 LEAST_PAGES = 5
 LOW_IMPORTANCE = 0.3
+# A text of the site is on this share of the pages with its branch, which also bounds the number of such texts.
+LEAST_SHARE = 0.01
+IN_MAIN = re.compile(r"/(?:article|main)\b")
+CHILDREN, TEXTS, BLOCK = range(3)
 # Hosts with more than one in HOT of all pages, of which there are fewer than
 # HOT, are dealt over SALTS tasks each.
 HOT, SALTS = 1000, 256
@@ -190,49 +194,78 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
-def style_tree(pages: DataFrame) -> DataFrame:
-    """``host, branch, n_pages, importance, has_text`` for every branch of the merged pages of a host.
+def _mark(branch: str, text: str) -> int:
+    return _hash(f"{branch}\n{text}")
 
-    ``pages`` has ``host`` and ``html``.  The importance of a branch is the
-    larger of two entropies over its pages, each from 0 (the same on all) to
-    1 (different on each): that of its texts and that of its children.  Counts
-    are added up before they are shuffled, and no task needs all pages of a host.
+
+def main_blocks(page: Page) -> list[Block]:
+    """Blocks of the main element, or else of the whole page."""
+    return [block for block in page.blocks if block.main] or page.blocks
+
+
+def can_be_removed(branch: str) -> bool:
+    """Whether text of a branch can be that of the site: inside an article only if the branch has a class of its own."""
+    if IN_MAIN.search(branch):
+        return "." in branch.rpartition("/")[2]
+    return branch not in ("", "/html", "/html/body")
+
+
+def shown_on_pages(pages: DataFrame) -> DataFrame:
+    """``host, branch, kind, shown, pages``: on how many different pages of a host a branch shows the same.
+
+    Kinds are the ``CHILDREN`` of the branch, all its ``TEXTS`` on a page, and
+    one ``BLOCK`` of several.  Pages with equal main blocks count as one, so that
+    copies of a page don't look like the template of the site.
     """
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        seen: Counter = Counter()
+        seen = set()
         for host, source in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             page = parse(source)
+            content = _hash("\n".join(block.text for block in main_blocks(page)))
             texts: dict[str, list[str]] = {}
             for block in page.blocks:
                 texts.setdefault(block.branch, []).append(block.text)
-            for kind, shown in ((0, texts), (1, page.children)):
-                seen.update((host, branch, kind, _hash("\n".join(parts))) for branch, parts in shown.items() if parts)
-        host, branch, kind, shown = zip(*seen) if seen else ((),) * 4
-        return pa.record_batch(
-            [pa.array(host, pa.string()), pa.array(branch, pa.string()), pa.array(kind, pa.int32()), pa.array(shown, pa.int64()), pa.array(seen.values(), pa.int64())],
-            ["host", "branch", "kind", "shown", "pages"],
-        )
-
-    shown = map_batches(pages.select("host", "html"), convert, "host string, branch string, kind int, shown long, pages long")
-    alike = shown.groupBy("host", "branch", "kind", "shown").agg(F.sum("pages").alias("pages"))
-    total = alike.groupBy("host", "branch", "kind").agg(
+            for branch, parts in texts.items():
+                if can_be_removed(branch):
+                    seen.add((host, content, branch, TEXTS, _mark(branch, "\n".join(parts))))
+                    seen.add((host, content, branch, CHILDREN, _hash("\n".join(page.children.get(branch, ())))))
+                    if len(parts) > 1:
+                        seen.update((host, content, branch, BLOCK, _mark(branch, part)) for part in parts)
+        columns = list(zip(*seen)) if seen else ((),) * 5
+        types = (pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64())
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["host", "content", "branch", "kind", "shown"])
+
+    shown = map_batches(pages.select("host", "html"), convert, "host string, content long, branch string, kind int, shown long")
+    return shown.distinct().groupBy("host", "branch", "kind", "shown").agg(F.count("*").alias("pages"))
+
+
+def style_tree(shown: DataFrame) -> DataFrame:
+    """``host, branch, n_pages, importance`` for every branch with text of the merged pages of a host.
+
+    The importance of a branch is the larger of two entropies over its
+    pages, each from 0 (the same on all) to 1 (different on each): that of its
+    texts and that of its children.
+    """
+    total = shown.where(F.col("kind") != BLOCK).groupBy("host", "branch", "kind").agg(
         F.sum("pages").alias("n_pages"), F.sum(F.col("pages") * F.log("pages")).alias("common")
     )
     entropy = F.when(F.col("n_pages") > 1, 1 - F.col("common") / (F.col("n_pages") * F.log("n_pages"))).otherwise(1.0)
-    return total.groupBy("host", "branch").agg(
-        F.max("n_pages").alias("n_pages"),
-        F.max(entropy).alias("importance"),
-        F.max(F.col("kind") == 0).alias("has_text"),
-    )
+    return total.groupBy("host", "branch").agg(F.max("n_pages").alias("n_pages"), F.max(entropy).alias("importance"))
 
 
-def main_text(source: str, removed: set[str]) -> str:
-    """Blocks of the main element, or else of the whole page, without removed branches."""
-    blocks = parse(source).blocks
-    blocks = [block for block in blocks if block.main] or blocks
+def site_texts(pages: DataFrame) -> DataFrame:
+    """``host, removed``: marks of the texts that the different pages of a host repeat on a branch of low importance."""
+    shown = materialize(shown_on_pages(pages))
+    low = style_tree(shown).where((F.col("n_pages") >= LEAST_PAGES) & (F.col("importance") < LOW_IMPORTANCE))
+    repeated = shown.where((F.col("kind") != CHILDREN) & (F.col("pages") > 1)).join(low, ["host", "branch"])
+    return repeated.where(F.col("pages") >= LEAST_SHARE * F.col("n_pages")).groupBy("host").agg(F.collect_set("shown").alias("removed"))
 
-    return "\n".join(block.text for block in blocks if block.branch not in removed)
+
+def main_text(source: str, removed: set[int]) -> str:
+    """Blocks of the main element, or else of the whole page, without texts whose marks are in ``removed``."""
+    blocks = main_blocks(parse(source))
+    return "\n".join(block.text for block in blocks if not removed or _mark(block.branch, block.text) not in removed)
 
 
 def with_host_values(pages: DataFrame, values: DataFrame) -> DataFrame:
@@ -249,10 +282,9 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     """``page_id, url, text`` for every page; a null or empty page has an empty text.
 
     References are decoded, white space inside a block becomes one space and
-    blocks are joined by a line break.  The text of a branch is removed for its low
-    importance on hosts with at least five pages that have it.  Inside an
-    article only branches with a class of their own can be: a site whose
-    pages are copies of one article keeps its paragraphs.
+    blocks are joined by a line break.  On a branch that at least five different
+    pages of a host have and that is of low importance, texts that these pages
+    repeat are removed; a text that only one of them has stays.
     """
     pages = pages.select(
         F.col(id_column).cast("long").alias("page_id"),
@@ -260,14 +292,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
         host_of(F.col(url_column)).alias("host"),
         F.coalesce(F.col(html_column), F.lit("")).alias("html"),
     )
-    named_in_main = F.col("branch").rlike(r"/(article|main)\b.*/[^/.]+\.[^/]*$")
-    outside_main = ~F.col("branch").rlike(r"/(article|main)\b") & ~F.col("branch").isin("", "/html", "/html/body")
-    low = (
-        style_tree(pages)
-        .where(F.col("has_text") & (F.col("n_pages") >= LEAST_PAGES) & (F.col("importance") < LOW_IMPORTANCE) & (named_in_main | outside_main))
-        .groupBy("host")
-        .agg(F.collect_set("branch").alias("removed"))
-    )
+    low = site_texts(pages)
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [main_text(source, set(low or ())) for source, low in zip(batch["html"].to_pylist(), batch["removed"].to_pylist())]

@@ -131,6 +131,16 @@ def test_main_text(spark):
     assert (found[8], found[9], found[10]) == ("", "T\na bc\nlast <", "cut")
 
 
+def test_copies_of_a_page_are_not_its_template(spark):
+    # Invented pages of two sites: one mostly copies, one with a few pages of its own below a notice.
+    page = "<body><div class='top'>Our motto</div><div class='content'><p>{}</p></div>"
+    rows = [(n, "https://s.example/x", page.format("Copied story" if n < 90 else f"Story {n}")) for n in range(100)]
+    rows += [(n, "https://t.example/x", page.format("Moved</p><p>Ask us" if n < 198 else f"Story {n}") + f"<p>{n}") for n in range(100, 200)]
+    found = {r.page_id: r.text for r in site_style.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert (found[3], found[95]) == ("Copied story", "Story 95")
+    assert (found[103], found[199]) == ("103", "Story 199\n199")
+
+
 def test_layout_words_do_not_drop_a_page():
     # Invented pages.
     text = "The whole story of the day. " * 9
