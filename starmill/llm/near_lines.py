@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line with at most two edits.
+"""Remove lines that repeat an earlier line with at most two edits, or exactly if they are short.
 
 If two lines differ by at most two edits, one of three segments of the
 shorter line occurs unchanged in the longer one, near its own place.  Lines
@@ -25,8 +25,10 @@ from starmill.llm.texts import HASH_BYTES, buffer_of, configure, hash_between, h
 from starmill.session import materialize
 
 EDITS = 2
-# Shorter lines are headings, list items and the like, and stay.
+# In shorter lines two edits can change what is said, so only exact repeats count.
 LEAST_BYTES = 32
+# Short lines of fewer words are headings, list items and the like, and stay.
+LEAST_WORDS = 3
 
 
 def lines_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -39,6 +41,16 @@ def lines_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return data, text, start, end
 
 
+def comparable(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Numbers of the lines that are long or have several words, which white space separates."""
+    solid = (data != 32) & ((data < 9) | (data > 13))
+    begins = np.flatnonzero(solid[1:] & ~solid[:-1]) + 1
+    words = np.searchsorted(begins, end) - np.searchsorted(begins, start, "right")
+    filled = np.flatnonzero(end > start)
+    words[filled] += solid[start[filled]]
+    return np.flatnonzero((end - start >= LEAST_BYTES) | ((end > start) & (words >= LEAST_WORDS)))
+
+
 def _spans(size: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Shortfall, segment number, and start and length of each substring that can match that segment.
 
@@ -184,7 +196,7 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
     def places(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, text, start, end = lines_of(batch["text"])
         number = np.arange(len(text)) - np.searchsorted(text, text)
-        use = np.flatnonzero(end - start >= LEAST_BYTES)
+        use = comparable(data, start, end)
         rows = pa.array(text[use])
         return pa.record_batch(
             [batch["doc_id"].take(rows), batch["tie"].take(rows), pa.array(number[use]), pa.array(line_hashes(data, start, end)[use].view(np.int64))],
@@ -208,7 +220,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     The first line of its kind stays, in the order of ``id_column`` and, for
     equal ids, of a hash of the text; rows with equal id and text are one
-    document.  Lines of under 32 bytes stay.  A null text stays null.
+    document.  Of lines of under 32 bytes, only exact repeats of three or more
+    words are removed.  A null text stays null.
     """
     configure(docs.sparkSession)
     names = docs.columns

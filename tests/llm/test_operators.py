@@ -191,15 +191,19 @@ def test_near_lines_against_all_pairs(spark):
         line = list(rng.choice(lines))
         for _ in range(rng.randrange(4)):
             line[rng.randrange(len(line))] = rng.choice(["", "x", "yz"])
-        rows.append((number, "".join(line) + "\nshort\n" + rng.choice(lines)))
-    seen, expected = [], {}
+        rows.append((number, "".join(line) + "\nshort\n" + rng.choice(["a short line\n", " two  words \n", "", "\n"]) + rng.choice(lines)))
+    seen, short, expected = [], set(), {}
     for number, text in rows:
         kept = []
         for line in text.split("\n"):
-            if len(line) < near_lines.LEAST_BYTES or all(distance(line, other) > near_lines.EDITS for other in seen):
+            if len(line) < near_lines.LEAST_BYTES:
+                if len(line.split()) < 3 or line not in short:
+                    kept.append(line)
+                short.add(line)
+                continue
+            if all(distance(line, other) > near_lines.EDITS for other in seen):
                 kept.append(line)
-            if len(line) >= near_lines.LEAST_BYTES:
-                seen.append(line)
+            seen.append(line)
         expected[number] = "\n".join(kept)
     docs = spark.createDataFrame([*rows, (99, None), (98, "")], "doc_id long, text string")
     found = {r.doc_id: r.text for r in near_lines.drop_repeated_lines(docs).collect()}
