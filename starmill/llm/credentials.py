@@ -103,12 +103,12 @@ def format_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def guessed_spans(text: str, words: dict[str, float], known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Hard-to-guess values in credential context that no known span touches."""
+    """Hard-to-guess values in credential context that no known span covers as a whole."""
     spans = []
     for found in CONTEXT.finditer(text):
         start, end = found.span(1)
         end -= len(found[1]) - len(found[1].rstrip(".!?)]}"))
-        if end - start >= 6 and not any(a < end and start < b for a, _, b in known) and guess_bits(text[start:end], words) >= GUESS_BITS:
+        if end - start >= 6 and not any(a <= start and end <= b for a, _, b in known) and guess_bits(text[start:end], words) >= GUESS_BITS:
             spans.append((start, len(FORMATS), end))
     return spans
 

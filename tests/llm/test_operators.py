@@ -74,6 +74,13 @@ def test_guess_cost_tells_secrets_from_words(spark):
     assert (found[1].n_assign, found[1].spans) == (0, "")
 
 
+def test_secret_with_a_plain_start_is_found_as_a_whole(spark):
+    # An invented value.
+    rows = [(1, "password: Summer!x9$Kq2vLm7#Tz and more")]
+    found = credentials.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), RANKS).first()
+    assert (found.format_spans, found.spans) == ("assign:0:16", "assign:0:16,guess:10:30")
+
+
 def test_contained_items(spark, docs, texts):
     rng = random.Random(9)
     item = sentence(rng, 30) + ". " + sentence(rng, 12) + "."
