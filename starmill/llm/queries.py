@@ -12,11 +12,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import bpe, credentials, decontamination, jaccard_join, near_lines, quality, repeats, site_style, token_files, url_filter
+from starmill.llm import (
+    alignment,
+    bpe,
+    credentials,
+    decontamination,
+    jaccard_join,
+    near_lines,
+    pieces,
+    quality,
+    repeats,
+    site_style,
+    token_files,
+    url_filter,
+)
 from starmill.llm.texts import configure
-from starmill.session import scratch_root
+from starmill.session import materialize, scratch_root
 
-RANKS, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+RANKS, TOKENIZER, PIECES = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 URL_RULES = [
@@ -104,3 +117,24 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual each meeting is."""
+    aligned = alignment.align(read(spark, folder, "documents"), tokenizer_file(TOKENIZER), tokenizer_file(PIECES))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    stored = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", "link_a", "link_b", digest))
+    return alignment.score_links(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def encode_and_decode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to."""
+    model = tokenizer_file(PIECES)
+    return pieces.decode(pieces.encode(read(spark, folder, "documents"), model), model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
