@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ from starmill.llm import pieces, token_files
 from starmill.llm.texts import id_and_text, map_batches
 
 COMMA, BAR, SEMICOLON, LAST = range(4)
+# Texts are aligned together up to about this many characters, and this many
+# chunks of text are remembered on each side: a task works with both tokenizers.
+SLICE_CHARS, KNOWN_CHUNKS = 1 << 20, 200_000
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, link_a array<int>, link_b array<int>"
 
 
@@ -155,8 +159,17 @@ def align(docs: DataFrame, file_a: str, file_b: str, id_column: str = "doc_id",
     tokens.  Rows repeat as they do in ``docs``; other columns are ignored.
     """
 
-    def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": batch["doc_id"], **align_batch(batch["text"].to_pylist(), file_a, file_b)})
+    def convert(batch: pa.RecordBatch) -> pa.Table:
+        sizes = np.cumsum(pc.utf8_length(batch["text"]).to_numpy())
+        cuts = np.flatnonzero(np.diff(sizes // SLICE_CHARS)) + 1
+        parts = []
+        for low, high in zip([0, *cuts], [*cuts, len(sizes)]):
+            for side in (token_files.encoder(file_a), pieces.encoder(file_b)):
+                if len(side.known) > KNOWN_CHUNKS:
+                    side.known.clear()
+            part = batch.slice(low, high - low)
+            parts.append(pa.table({"doc_id": part["doc_id"], **align_batch(part["text"].to_pylist(), file_a, file_b)}))
+        return pa.concat_tables(parts)
 
     return map_batches(id_and_text(docs, id_column, text_column), convert, SCHEMA)
 

@@ -80,7 +80,7 @@ class PieceEncoder:
                 if any(len(part) > 1 and self.rank[part] > self.rank[piece] for part in last):
                     raise ValueError(f"piece {piece!r} is merged before its parts")
                 self.halves[piece] = last
-            self.automaton.add_word(piece, (i, len(piece)))
+            self.automaton.add_word(piece, (i, len(piece), i * self.size))
         self.automaton.make_automaton()
         self.pieces = [model.id_to_piece(i) for i in range(self.size)]
         self.known: dict[str, bytes] = {}
@@ -119,13 +119,13 @@ class PieceEncoder:
 
     def encode_chunk(self, text: str) -> bytes:
         """Packed ids of a text in which spaces are already replaced."""
-        last: list[tuple[int, int] | None] = [None] * len(text)
-        fits, size = self.fits, self.size
+        last: list[tuple[int, int, int] | None] = [None] * len(text)
+        fits = self.fits
         for end, token in self.automaton.iter(text):
             if last[end] is None:
                 start = end - token[1]
                 # A character without a piece is never merged with others.
-                if start < 0 or last[start] is None or fits[last[start][0] * size + token[0]]:
+                if start < 0 or (before := last[start]) is None or fits[before[2] + token[0]]:
                     last[end] = token
         ids, end = array("i"), len(text) - 1
         while end >= 0:
