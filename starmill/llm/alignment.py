@@ -27,7 +27,7 @@ COMMA, BAR, SEMICOLON, LAST = range(4)
 # Texts are aligned together up to about this many characters, and this many
 # chunks of text are remembered on each side: a task works with both tokenizers.
 SLICE_CHARS, KNOWN_CHUNKS = 1 << 20, 200_000
-SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, link_a array<int>, link_b array<int>"
+SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
 def byte_letters() -> dict[str, int]:
@@ -139,14 +139,14 @@ def align_batch(texts: list[str], file_a: str, file_b: str) -> dict[str, pa.Arra
     picks[place_a], picks[place_b] = a.id + mark_a * size, b.id + mark_b * size
     data, offsets = joined(tables.numbers, picks)
     bounds = offsets[np.r_[0, np.cumsum(count(a.doc) + count(b.doc))]]
-    ends = pa.array(np.r_[0, np.cumsum(links)], pa.int32())
+    pairs = (a.id[left].astype("<i8") << 32 | b.id[right]).tobytes()
+    ends = np.r_[0, 8 * np.cumsum(links)].tolist()
     return {
         "n_a": pa.array(count(a.doc)),
         "n_b": pa.array(count(b.doc)),
         "n_groups": pa.array(links),
         "groups": pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)).cast(pa.string()),
-        "link_a": pa.ListArray.from_arrays(ends, pa.array(a.id[left], pa.int32())),
-        "link_b": pa.ListArray.from_arrays(ends, pa.array(b.id[right], pa.int32())),
+        "links": pa.array([pairs[low:high] for low, high in zip(ends, ends[1:])], pa.binary()),
     }
 
 
@@ -154,9 +154,9 @@ def align(docs: DataFrame, file_a: str, file_b: str, id_column: str = "doc_id",
     """Groups and links of every row of ``docs``.
 
     ``groups`` reads ``a1,a2|b1;a3|b2,b3``: ids of A, ids of B, next group.
-    ``link_a`` and ``link_b`` hold the ids that end each group.  A text that is
-    null or empty, or that one side doesn't give back byte for byte, has no
-    tokens.  Rows repeat as they do in ``docs``; other columns are ignored.
+    ``links`` holds the two ids that end each group, packed as little-endian
+    64-bit integers with A's id in the upper half.  A text that is null or
+    empty, or that one side doesn't give back byte for byte, has no tokens.  Rows repeat as they do in ``docs``; other columns are ignored.
     """
 
     def convert(batch: pa.RecordBatch) -> pa.Table:
@@ -176,43 +176,40 @@ def align(docs: DataFrame, file_a: str, file_b: str, id_column: str = "doc_id",
 
 def pair_keys(batch: pa.RecordBatch) -> np.ndarray:
     """Both ids of each link of a batch as one number."""
-    return batch["link_a"].flatten().to_numpy().astype(np.int64) << 32 | batch["link_b"].flatten().to_numpy()
+    return np.frombuffer(b"".join(batch["links"].to_pylist()), "<i8")
 
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
-    """``a, b, n``: how many links of the corpus hold each pair of ids."""
+    """``pair, n``: how many links of the corpus hold each pair of ids."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         pairs, n = np.unique(pair_keys(batch), return_counts=True)
-        return pa.record_batch({"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n})
+        return pa.record_batch({"pair": pairs, "n": n})
 
-    counted = map_batches(aligned.select("link_a", "link_b"), count, "a long, b long, n long")
-    return counted.groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return map_batches(aligned.select("links"), count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def score_links(aligned: DataFrame) -> DataFrame:
-    """Add ``n_best`` and ``count_sum`` to what ``align`` returns, which should be stored as it is read twice.
+def score_links(aligned: DataFrame, *keep: str) -> DataFrame:
+    """``n_best`` and ``count_sum`` of every row that ``align`` returned, and its columns in ``keep``.
 
     ``count_sum`` adds up the corpus-wide counts of a row's links; ``n_best``
-    counts those whose pair no other pair with the same id of B exceeds.  The
-    counts go to every task: tokens that end together end in the same bytes,
-    so each token pairs with at most as many shorter ones as it has bytes, and
-    the vocabularies alone bound the number of pairs.
+    counts those whose pair no other pair with the same id of B exceeds.
+    ``aligned`` is read twice and so should be stored.  The counts go to every
+    task: tokens that end together end in the same bytes, so each token pairs
+    with at most as many shorter ones as it has bytes, and the vocabularies
+    alone bound the number of pairs.
     """
-    spark = aligned.sparkSession
-    pairs = count_pairs(aligned).toPandas().sort_values(["a", "b"])
-    best = (pairs["n"] == pairs.groupby("b")["n"].transform("max")).to_numpy(bool)
-    known = spark.sparkContext.broadcast(((pairs["a"].to_numpy(np.int64) << 32) | pairs["b"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64), best))
+    pairs = count_pairs(aligned).toPandas().sort_values("pair")
+    best = (pairs["n"] == pairs.groupby(pairs["pair"] & 0xFFFFFFFF)["n"].transform("max")).to_numpy(bool)
+    known = aligned.sparkSession.sparkContext.broadcast((pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64), best))
 
-    def score(batch: pa.RecordBatch) -> pa.Table:
+    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, counts, is_best = known.value
         found = np.searchsorted(keys, pair_keys(batch))
         bounds = np.r_[0, np.cumsum(batch["n_groups"].to_numpy())]
         within = lambda values: np.diff(np.r_[0, np.cumsum(values)][bounds])
-        table = pa.Table.from_batches([batch])
-        return table.append_column("n_best", pa.array(within(is_best[found]), pa.int64())).append_column(
-            "count_sum", pa.array(within(counts[found]), pa.int64())
-        )
+        kept = {name: batch[name] for name in keep}
+        return pa.record_batch({**kept, "n_best": pa.array(within(is_best[found]), pa.int64()), "count_sum": pa.array(within(counts[found]), pa.int64())})
 
-    schema = aligned.schema.simpleString()[7:-1] + ",n_best:bigint,count_sum:bigint"
-    return map_batches(aligned, score, schema)
+    columns = aligned.select(*keep).schema.add("n_best", "long").add("count_sum", "long")
+    return map_batches(aligned.select(*{*keep, "n_groups", "links"}), score, columns)

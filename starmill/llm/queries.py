@@ -123,10 +123,9 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers meet in every document, and how usual each meeting is."""
     aligned = alignment.align(read(spark, folder, "documents"), tokenizer_file(TOKENIZER), tokenizer_file(PIECES))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    stored = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", "link_a", "link_b", digest))
-    return alignment.score_links(stored).select(
-        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
-    )
+    stored = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", "links", digest))
+    scored = alignment.score_links(stored, "doc_id", "n_a", "n_b", "n_groups", "groups_sha256")
+    return scored.withColumn("n_links", F.col("n_groups"))
 
 
 def encode_and_decode_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ def test_pieces_are_those_of_the_library(docs, texts):
 def test_no_rows_give_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert pieces.decode(pieces.encode(none, MODEL), MODEL).count() == 0
-    assert alignment.score_links(alignment.align(none, TOKENIZER, MODEL)).count() == 0
+    assert alignment.score_links(alignment.align(none, TOKENIZER, MODEL), "doc_id").count() == 0
     assert prefix_nodes(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
 
 
@@ -76,7 +76,8 @@ def test_alignment_equals_a_plain_version(spark, docs, texts):
     tokenizer, model = Tokenizer.from_file(TOKENIZER), pieces.encoder(MODEL).model
     tokenizer.encode_special_tokens = True
     short = docs.where("text is null or length(text) < 10000")
-    found = {row.doc_id: row for row in alignment.score_links(alignment.align(short, TOKENIZER, MODEL)).collect()}
+    aligned = alignment.align(short, TOKENIZER, MODEL)
+    found = {row.doc_id: row for row in alignment.score_links(aligned, *aligned.columns).collect()}
     plain = {i or None: plain_alignment(text, tokenizer, model) for i, text in enumerate(texts) if len(text or "") < 10000}
     assert found.keys() == plain.keys()
     counts = defaultdict(int)
@@ -90,7 +91,7 @@ def test_alignment_equals_a_plain_version(spark, docs, texts):
         row, links = found[i], [(a[-1], b[-1]) for a, b in groups]
         assert (row.n_a, row.n_b, row.n_groups) == (len(a), len(b), len(groups))
         assert row.groups == ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-        assert list(zip(row.link_a, row.link_b)) == links
+        assert np.frombuffer(row.links, "<i8").tolist() == [a << 32 | b for a, b in links]
         assert row.count_sum == sum(counts[link] for link in links)
         assert row.n_best == sum(counts[link] == best[link[1]] for link in links)
 
