@@ -26,7 +26,7 @@ from starmill.llm.texts import id_and_text, map_batches
 COMMA, BAR, SEMICOLON, LAST = range(4)
 # Texts are aligned together up to about this many characters, and this many
 # chunks of text are remembered on each side: a task works with both tokenizers.
-SLICE_CHARS, KNOWN_CHUNKS = 1 << 20, 200_000
+SLICE_CHARS, KNOWN_CHUNKS = 1 << 20, 400_000
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 

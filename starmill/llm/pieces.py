@@ -54,6 +54,20 @@ class Pairs(dict):
         return found
 
 
+class Chunks(dict):
+    """Packed ids of chunks of text; short ones are remembered."""
+
+    def __init__(self, encoder: PieceEncoder) -> None:
+        self.encoder = encoder
+
+    def __missing__(self, text: str) -> bytes:
+        ended = self.encoder.ended.fullmatch(text)
+        found = self[ended[1]] + self[ended[2]] if ended else self.encoder.encode_chunk(text)
+        if len(text) <= LONG_CHUNK:
+            self[text] = found
+        return found
+
+
 class PieceEncoder:
     """Encodes texts as the model file's own library does, without begin or end ids.
 
@@ -83,7 +97,7 @@ class PieceEncoder:
             self.automaton.add_word(piece, (i, len(piece), i * self.size))
         self.automaton.make_automaton()
         self.pieces = [model.id_to_piece(i) for i in range(self.size)]
-        self.known: dict[str, bytes] = {}
+        self.known = Chunks(self)
         self.fits = Pairs(self)
         # Texts are cut where no piece reaches across, so that words are encoded once.
         neighbours = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
@@ -141,23 +155,10 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, packed as 32-bit integers."""
-        known = self.known
-        if len(known) > KNOWN_CHUNKS:
-            known.clear()
-        chunks = [self.chunk.findall(text) for text in self.model.normalize(texts)]
-        missing = set().union(*chunks).difference(known)
-        for part in missing:
-            if ended := self.ended.fullmatch(part):
-                for half in ended.groups():
-                    if half not in known:
-                        known[half] = self.encode_chunk(half)
-                known[part] = known[ended[1]] + known[ended[2]]
-            else:
-                known[part] = self.encode_chunk(part)
-        packed = [b"".join([known[part] for part in parts]) for parts in chunks]
-        for part in [part for part in missing if len(part) > LONG_CHUNK]:
-            del known[part]
-        return packed
+        if len(self.known) > KNOWN_CHUNKS:
+            self.known.clear()
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, self.chunk.findall(text))) for text in self.model.normalize(texts)]
 
 
 @lru_cache(maxsize=2)
