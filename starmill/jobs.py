@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import traceback
 import uuid
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import as_utc, utc_instant
 from starmill.operators import quality
-from starmill.operators.standardize import stamp_batch, standardize
+from starmill.operators.standardize import LANDING_COLUMNS, stamp_batch, standardize, undeclared_columns
+from starmill.sources.files import read_declared, with_source_file
 from starmill.specs import DatasetSpec
 from starmill.warehouse import Warehouse
 
@@ -82,6 +84,25 @@ def log_failure(
         pass
 
 
+def write_log(wh: Warehouse, rows: DataFrame, table: str) -> None:
+    """Append to an audit log; if that fails, the load it tells of stands and the error is reported."""
+    try:
+        wh.append(rows, "audit", table)
+    except Exception as error:
+        warnings.warn(f"{table} was not written: {error}", RuntimeWarning, stacklevel=2)
+
+
+def load_files(wh: Warehouse, folder: str, spec: DatasetSpec, now: dt.datetime) -> JobResult:
+    """Load the files of ``folder`` that a dataset declares, each as its own batch.
+
+    Files are chosen by the declared name pattern and read with the declared
+    options and columns; nothing is inferred.  A file loaded before is replaced.
+    """
+    wh.add_dataset(spec)
+    rows = read_declared(wh.spark, folder, spec.file_format, spec.source_schema, spec.reader_options, spec.file_glob)
+    return standardize_batches(wh, with_source_file(rows), spec, now)
+
+
 def standardize_batches(
     wh: Warehouse,
     landed: DataFrame,
@@ -99,6 +120,9 @@ def standardize_batches(
     batches are replaced, and cleared where a batch is now clean); DQ
     results and one run row per batch go to the audit logs.
 
+    Source columns that the dataset doesn't declare pass through as they are,
+    and the first load that brings a column adds it to the tables.
+
     ``mode="copy"`` keeps rejected rows in Silver too; ``mode="divert"``
     keeps only clean rows there, and the Silver row count is then checked as
     kept plus rejected rows.
@@ -114,7 +138,7 @@ def standardize_batches(
         if not batches:
             return JobResult(run_id, wh.spark.createDataFrame([], "batch_id string, status string"), wh.spark.createDataFrame([], "batch_id string"))
         rules = spec.rules or quality.default_rules(spec)
-        silver = standardize(landed, spec, F.col(batch_column), now)
+        silver = standardize(landed, spec, F.col(batch_column), now, keep=undeclared_columns(landed, spec, batch_column))
         rejected = None
         if mode == "divert":
             bad = quality.any_error(rules)
@@ -123,9 +147,8 @@ def standardize_batches(
         wh.replace_partitions(silver, "silver", spec.silver_table, evolve=True)
 
         latest = batches[-1]
-        bronze = stamp_batch(
-            landed.where(F.col(batch_column) == latest).select(*spec.source_schema.fieldNames()), latest, now
-        )
+        bronze = stamp_batch(landed.where(F.col(batch_column) == latest).drop(batch_column, *LANDING_COLUMNS), latest, now)
+        wh.evolve(bronze, "bronze", spec.bronze_table)
         wh.overwrite(bronze, "bronze", spec.bronze_table)
 
         written = wh.read("silver", spec.silver_table).where(F.col("batch_id").isin(batches))
@@ -170,7 +193,7 @@ def standardize_batches(
             F.lit(None).cast("string").alias("message"),
             F.lit(now.date()).alias("check_date"),
         )
-        wh.append(dq_rows, "audit", "dq_check_log")
+        write_log(wh, dq_rows, "dq_check_log")
 
         # Per-batch run counts come from the report (a few rows per batch):
         # rejected rows are one per broken error-severity row rule.
@@ -192,10 +215,8 @@ def standardize_batches(
             .cache()
         )
         completed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        wh.append(
-            _run_rows(wh, per_batch, run_id, pipeline, "silver", "landing", spec.silver_table, started, completed),
-            "audit", "pipeline_run_log",
-        )
+        runs = _run_rows(wh, per_batch, run_id, pipeline, "silver", "landing", spec.silver_table, started, completed)
+        write_log(wh, runs, "pipeline_run_log")
         for frame in (per_batch, report, counts):
             frame.unpersist()
         return JobResult(run_id, per_batch, report)

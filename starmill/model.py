@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
+from starmill.sources.landing import LANDING_CSV
 from starmill.specs import (
     SEVERITY_ERROR,
     SEVERITY_WARNING,
@@ -150,6 +151,42 @@ PRODUCT_DATASET = DatasetSpec(
     file_glob="product_master_*.json",
 )
 
+# Sales files of partners, who name and write things their own way.
+PARTNER_SALES_DATASET = DatasetSpec(
+    name="partner_sales",
+    file_format="csv",
+    source_schema=T.StructType([T.StructField(c, T.StringType()) for c in ("txn_no", "sold_on", "cust", "item", "qty", "amount")]),
+    columns=(
+        ColumnRule("txn_no", ("trim",), "sales_id"),
+        ColumnRule("sold_on", (("cast", "date", "dd.MM.yyyy"),), "order_date"),
+        ColumnRule("cust", ("trim",), "customer_id"),
+        ColumnRule("item", ("trim",), "product_id"),
+        ColumnRule("qty", (("cast", "int"),), "quantity"),
+        ColumnRule("amount", (("cast", "decimal(18,2)"),), "net_amount"),
+        ColumnRule("source_system", constant="PARTNER"),
+    ),
+    bronze_table="partner_sales",
+    silver_table="partner_sales",
+    reader_options={**LANDING_CSV, "sep": ";"},
+    file_glob="partner_*.csv",
+)
+
+# Customer extracts whose columns grow over time: only the first ones are
+# declared from the start, and columns without a rule are kept as they come.
+GROWING_CUSTOMER_DATASET = DatasetSpec(
+    name="customer_history",
+    file_format="csv",
+    source_schema=T.StructType([T.StructField(c, T.StringType()) for c in ("customer_id", "customer_name", "region")]),
+    columns=(
+        ColumnRule("customer_id", ("trim",)),
+        ColumnRule("customer_name", ("trim",)),
+        ColumnRule("region", ("trim",)),
+        ColumnRule("channel", ("trim",), optional=True),
+    ),
+    bronze_table="customer_history",
+    silver_table="customer_history",
+)
+
 CUSTOMER_DIMENSION = Scd2Spec(
     name="customer",
     target_table="dim_customer",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import fnmatch
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,40 @@ def _quoted(value):
     return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
+def csv_lines(rows: DataFrame, columns: Sequence[str], file_column: str, sep: str = ",") -> DataFrame:
+    """``line`` and ``file_column``: the lines of one quoted CSV per file, each file in one task, header first."""
+    fields = [F.coalesce(_quoted(F.col(c).cast("string")), F.lit("")) for c in columns]
+    lines = rows.select(F.concat_ws(sep, *fields).alias("line"), file_column, F.lit(1).alias("_place"))
+    names = F.concat_ws(sep, *[_quoted(F.lit(c)) for c in columns]).alias("line")
+    header = rows.select(file_column).distinct().select(names, file_column, F.lit(0).alias("_place"))
+    ordered = lines.unionByName(header).repartition(file_column).sortWithinPartitions(file_column, "_place")
+    return ordered.select("line", file_column)
+
+
+def land_named_files(df: DataFrame, columns: Sequence[str], file_column: str, destination: str, sep: str = ",") -> list[str]:
+    """Write one quoted CSV per value of ``file_column``, a file of exactly that name in ``destination``.
+
+    The files are written aside and then moved to their names, so a reader
+    never sees half a file, and a file landed again is replaced.  Rows without
+    a file name are left out.  Returns the names.
+    """
+    spark = df.sparkSession
+    aside = f"{destination.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+    csv_lines(df.where(F.col(file_column).isNotNull()), columns, file_column, sep).write.partitionBy(file_column).text(aside)
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    folder = hadoop.Path(aside)
+    system = folder.getFileSystem(conf)
+    context = hadoop.FileContext.getFileContext(system.getUri(), conf)
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    names = []
+    for written in system.globStatus(hadoop.Path(folder, "*/part-*")) or []:
+        names.append(unquote(written.getPath().getParent().getName().partition("=")[2]))
+        context.rename(written.getPath(), hadoop.Path(folder.getParent(), names[-1]), replace)
+    system.delete(folder, True)
+    return sorted(names)
+
+
 def land_files(
     df: DataFrame,
     columns: Sequence[str],
@@ -54,19 +90,8 @@ def land_files(
     if pattern is not None:
         rows = rows.where(F.col(file_column).rlike("^" + fnmatch.translate(pattern)))
     counts = rows.groupBy(file_column).agg(F.count(F.lit(1)).alias("rows_copied"))
-    fields = [F.coalesce(_quoted(F.col(c).cast("string")), F.lit("")) for c in columns]
-    lines = rows.select(F.concat_ws(",", *fields).alias("line"), file_column, F.lit(1).alias("_place"))
-    header = counts.select(F.concat_ws(",", *[_quoted(F.lit(c)) for c in columns]).alias("line"), file_column, F.lit(0).alias("_place"))
-    (
-        lines.unionByName(header)
-        .repartition(file_column)
-        .sortWithinPartitions(file_column, "_place")
-        .select("line", file_column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(file_column)
-        .text(destination)
-    )
+    writer = csv_lines(rows, columns, file_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(file_column).text(destination)
     return counts
 
 

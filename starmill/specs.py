@@ -17,11 +17,19 @@ SEVERITY_WARNING = "warning"
 
 @dataclass(frozen=True)
 class ColumnRule:
-    """One target column of a dataset: transforms applied in order, optional rename."""
+    """One target column of a dataset: transforms applied in order, optional rename.
+
+    A transform is a name, or a name with arguments such as
+    ``("cast", "date", "dd.MM.yyyy")``.  A rule with a ``constant`` adds a
+    column that the source doesn't have.  An ``optional`` column may be missing
+    from some files, whose rows then read NULL there.
+    """
 
     name: str
-    transforms: tuple[str, ...] = ()
+    transforms: tuple[str | tuple[str, ...], ...] = ()
     standard_name: str | None = None
+    constant: str | None = None
+    optional: bool = False
 
     @property
     def output_name(self) -> str:

@@ -10,8 +10,9 @@ by day.  Creating the layout is idempotent, so every job may call
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 
 from starmill import model, session
 from starmill.operators.scd2 import dimension_schema
+from starmill.operators.standardize import standardize
+from starmill.specs import DatasetSpec
 
 LAYERS = ("bronze", "silver", "gold", "audit")
 
@@ -43,7 +46,7 @@ _ERROR = [T.StructField("error_reason", T.StringType()), T.StructField("error_ti
 
 def _dataset_tables(spec, source: T.StructType, silver_types: dict[str, T.DataType]) -> list[TableDef]:
     bronze = _with(source, _PROCESSED, _BATCH)
-    silver_fields = [T.StructField(c, silver_types[c]) for c in spec.output_columns]
+    silver_fields = [T.StructField(c, silver_types[c]) for c in spec.output_columns if c in silver_types]
     silver = T.StructType([*silver_fields, _PROCESSED, _BATCH])
     errors = T.StructType([*silver_fields, _PROCESSED, *_ERROR, _BATCH])
     return [
@@ -220,20 +223,32 @@ class Warehouse:
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
         for t in TABLES:
-            partition_fields = [f for f in t.schema.fields if f.name in t.partition_by]
-            data_fields = [f for f in t.schema.fields if f.name not in t.partition_by]
-            ordered = T.StructType([*data_fields, *partition_fields])
-            parts = f" PARTITIONED BY ({', '.join(t.partition_by)})" if t.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(t.layer, t.name)} ({_ddl(ordered)}) "
-                f"USING parquet{parts} LOCATION '{self.path(t.layer, t.name)}'"
-            )
-            self._adopt_schema(t.layer, t.name)
-            if t.partition_by:
-                self._recover(t)
+            self._create(t)
             rows.append((t.layer, t.name, ",".join(t.partition_by), self.path(t.layer, t.name)))
         return self.spark.createDataFrame(rows, "layer string, table_name string, partitioned_by string, location string")
 
+    def _create(self, t: TableDef) -> None:
+        partition_fields = [f for f in t.schema.fields if f.name in t.partition_by]
+        data_fields = [f for f in t.schema.fields if f.name not in t.partition_by]
+        ordered = T.StructType([*data_fields, *partition_fields])
+        parts = f" PARTITIONED BY ({', '.join(t.partition_by)})" if t.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(t.layer, t.name)} ({_ddl(ordered)}) "
+            f"USING parquet{parts} LOCATION '{self.path(t.layer, t.name)}'"
+        )
+        self._adopt_schema(t.layer, t.name)
+        if t.partition_by:
+            self._recover(t)
+
+    def add_dataset(self, spec: DatasetSpec) -> None:
+        """Create the Bronze, Silver and error tables of a declared dataset, if absent."""
+        source = self.spark.createDataFrame([], spec.source_schema)
+        types = _types(standardize(source, spec, "", dt.datetime(1970, 1, 1)).schema)
+        for t in _dataset_tables(spec, spec.source_schema, types):
+            if (t.layer, t.name) not in self.tables:
+                self.tables[t.layer, t.name] = t
+                self._create(t)
+
     def _recover(self, t: TableDef) -> None:
         """Register partitions already on storage (a table reopened by a new session)."""
         try:
