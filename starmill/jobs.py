@@ -8,6 +8,7 @@ as DataFrames; only batch lists and scalars reach the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import traceback
 import uuid
 import warnings
@@ -66,6 +67,19 @@ def _run_rows(
     )
 
 
+def log_run(
+    wh: Warehouse, run_id: str, pipeline: str, batch_id: str, target: str, status: str, started: dt.datetime,
+    counts: tuple[int | None, int | None, int | None], metadata: dict | None = None,
+) -> None:
+    """Log one finished Gold run with its rows read, written and rejected."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    row = (
+        run_id, pipeline, batch_id, "gold", target, target, status, *counts, as_utc(started), as_utc(now),
+        (now - started).total_seconds(), None, None, wh.prefix, "prod", json.dumps(metadata or {"run_id": run_id}), started.date(),
+    )
+    write_log(wh, wh.spark.createDataFrame([row], wh.tables[("audit", "pipeline_run_log")].schema), "pipeline_run_log")
+
+
 def log_failure(
     wh: Warehouse, run_id: str, pipeline: str, layer: str, source: str, target: str,
     started: dt.datetime, exc: BaseException, batch_id: str | list[str] | None = None,

@@ -383,3 +383,44 @@ def resolve(
         "status", F.when(F.col("remaining") > 0, "PARTIAL_RESOLUTION").otherwise("OK")
     )
     return Resolution(new_fact, new_bridge, per_dim, summary)
+
+
+def outdated_keys(fact: DataFrame, dimensions: dict[str, DataFrame], spec: FactSpec, amount: str) -> DataFrame:
+    """Facts whose stored key points to a version that no longer covers their date.
+
+    One row per fact and dimension, with the key that covers the date now.
+    Facts with an unknown key aren't outdated.
+    """
+    found = None
+    for lookup in spec.dimensions:
+        key = F.col(lookup.surrogate_key)
+        versions = dimensions[lookup.name].where(key != lookup.unknown_key)
+        period = [F.col(lookup.effective_from).alias("_from"), F.col(lookup.effective_to).alias("_to")]
+        named = versions.select(F.col(lookup.natural_key_dimension).alias("_member"), key.alias("_key"), *period)
+        covers = F.col("_date").between(F.col("_from"), F.col("_to"))
+        facts = fact.where(key != lookup.unknown_key).select(
+            "transaction_hash",
+            F.lit(lookup.name).alias("dimension_name"),
+            key.alias("stored_key"),
+            F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("_date"),
+            amount,
+        )
+        moved = facts.join(named, F.col("stored_key") == F.col("_key")).where(~covers).drop("_key", "_from", "_to")
+        valid = moved.join(named, "_member").where(covers)
+        rows = valid.select("transaction_hash", "dimension_name", "stored_key", F.col("_key").alias("valid_key"), amount)
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def with_current_attributes(dimension: DataFrame, lookup: DimensionLookup, attributes: dict[str, str]) -> DataFrame:
+    """One row per version: its key, member and attributes, and those of the member's current version.
+
+    ``attributes`` maps columns to the names of their current values, or to an
+    empty name where none is wanted.  The unknown key reads UNKNOWN throughout.
+    """
+    key, member = lookup.surrogate_key, lookup.natural_key_dimension
+    versions = dimension.where(F.col(key) != lookup.unknown_key)
+    current = versions.where("is_current").select(member, *[F.col(c).alias(name) for c, name in attributes.items() if name])
+    known = versions.select(key, member, *attributes).join(current, member, "left")
+    unknown = [F.lit(lookup.unknown_key).cast("bigint").alias(key), *[F.lit("UNKNOWN").alias(c) for c in known.columns if c != key]]
+    return known.unionByName(dimension.sparkSession.range(1).select(*unknown))

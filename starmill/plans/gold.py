@@ -25,11 +25,16 @@ from starmill.operators.scd2 import (
     duplicate_versions,
     version_history,
 )
-from starmill.plans.replay import WarehouseReplay
 from starmill.functions.dates import file_date
+from starmill.load_history import store_loads, undo_load
+from starmill.plans.loading import fresh_warehouse
+from starmill.plans.replay import WarehouseReplay
 from starmill.sources.files import read_landed
+from starmill.warehouse import TableDef, Warehouse
 
 FACT_OUT = fx.fact_columns(SALES_FACT)
+# The batch that is taken out of the fact.
+UNDONE_BATCH = "sales_transactions_20250831.csv"
 
 
 def build_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +139,50 @@ def nightly_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return fx.project_fact(repaired, SALES_FACT, r.now)
 
 
+def outdated_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts whose customer or product key was overtaken by master data that came after loading."""
+    r = WarehouseReplay(spark, folder)
+    dimensions = {"customer": r.customer.dimension, "product": r.product.dimension}
+    return fx.outdated_keys(r.fact, dimensions, SALES_FACT, "net_amount")
+
+
+MART_COLUMNS = [
+    "transaction_hash", "sales_id", "order_date", "customer_id", "region", "channel", "current_region", "current_channel",
+    "product_id", "brand", "category", "status", "current_status", "quantity", "net_amount", "currency", "needs_resolution",
+]
+
+
+def sales_mart(fact: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every fact with its members' attributes at the time of sale and now; no customer names."""
+    customer, product = SALES_FACT.dimensions
+    buyers = fx.with_current_attributes(customers, customer, {"region": "current_region", "channel": "current_channel"})
+    goods = fx.with_current_attributes(products, product, {"brand": "", "category": "", "status": "current_status"})
+    days = calendar.select("date_key", F.col("calendar_date").alias("order_date"))
+    flat = fact.join(buyers, "customer_key", "left").join(goods, "product_key", "left").join(days, "date_key", "left")
+    return flat.select(*MART_COLUMNS)
+
+
+def publish_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat sales table for dashboards, written as a table that each publication replaces."""
+    r, wh = WarehouseReplay(spark, folder), fresh_warehouse(spark)
+    publish(wh, sales_mart(r.fact, r.customer.dimension, r.product.dimension, r.calendar))
+    return wh.read("gold", "sales_mart")
+
+
+def publish(wh: Warehouse, mart: DataFrame) -> None:
+    """Replace the published sales table."""
+    wh.add_table(TableDef("gold", "sales_mart", mart.schema))
+    wh.overwrite(mart, "gold", "sales_mart")
+
+
+def undo_sales_batch_in_gold(spark: SparkSession, folder: str, batch_id: str = UNDONE_BATCH) -> DataFrame:
+    """The loaded fact after one bad sales batch was taken out again."""
+    r, wh = WarehouseReplay(spark, folder), fresh_warehouse(spark)
+    store_loads(wh, r.keyed_loads, SALES_FACT, r.now)
+    undo_load(wh, SALES_FACT, batch_id, r.now)
+    return wh.read("gold", SALES_FACT.target_table).select(*FACT_OUT)
+
+
 def gold_fact_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Declared table rules on the loaded fact, one result per rule."""
     r = WarehouseReplay(spark, folder)

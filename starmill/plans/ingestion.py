@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import session
-from starmill.functions.dates import utc_date
+from starmill.functions.dates import file_date, utc_date
 from starmill.model import CUSTOMER_DATASET, PRODUCT_DATASET, PRODUCT_DIMENSION, SALES_DATASET, SALES_FACT
 from starmill.operators import facts as fx
 from starmill.operators.scd2 import apply_batches, dimension_columns, stage_versions
@@ -19,7 +19,7 @@ from starmill.plans.loading import SALES_SILVER, fresh_warehouse
 from starmill.plans.replay import WarehouseReplay, run_clock
 from starmill.sources import incremental, paged_api
 from starmill.sources.files import read_landed, read_table
-from starmill.sources.landing import land_files
+from starmill.sources.landing import land_files, land_named_files
 from starmill.streaming.arrival import ingest_on_arrival
 from starmill.warehouse import Warehouse
 
@@ -63,6 +63,33 @@ def extract_customers_incremental(
     return spark.read.schema(source.schema).parquet(target)
 
 
+def nightly_customer_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """What each night's extract of changed customers copied and left behind.
+
+    Every night's rows land as one file.  The watermark is stored once they are
+    all written, so a run that fails is repeated from where it started.
+    """
+    wh = fresh_warehouse(spark)
+    source = read_landed(spark, folder, "customer_master_raw").select(*CUSTOMER_COLUMNS)
+    return extract_nights(wh, source.withColumn("run_date", file_date("source_file")), f"{wh.root}/landing/customer_changes")
+
+
+def extract_nights(wh: Warehouse, source: DataFrame, destination: str) -> DataFrame:
+    """Extract all nights in ``source`` from the stored watermark on, and advance it."""
+    name = "customer_master_raw"
+    state = wh.read("audit", "extract_watermark")
+    rows = incremental.assign_to_nights(source, "last_modified", "run_date", incremental.stored_watermark(state, name))
+    rows = session.materialize(rows)
+    file = F.concat(F.lit("customer_changes_"), F.date_format("run_date", "yyyyMMdd"), F.lit(".csv"))
+    land_named_files(rows.where("extracted").withColumn("file", file), CUSTOMER_COLUMNS, "file", destination)
+    last = incremental.upper_bound(rows, "watermark_after")
+    if last is not None:
+        wh.overwrite(session.materialize(incremental.advance_watermark(state, name, last)), "audit", "extract_watermark")
+    return rows.groupBy("run_date", "watermark_before", "watermark_after").agg(
+        F.count_if("extracted").alias("rows_extracted"), F.count_if(~F.col("extracted")).alias("rows_left_behind")
+    )
+
+
 def fetch_product_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every paged product fetch, typed; each page read once."""
     responses = read_table(spark, folder, "product_api_pages")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import as_utc, utc_instant
@@ -51,3 +51,27 @@ def advance_watermark(state: DataFrame, source_table: str, value) -> DataFrame:
     value = as_utc(value) if isinstance(value, dt.datetime) else value
     new = spark.createDataFrame([(source_table, value)], state.schema)
     return state.unionByName(new).groupBy("source_table").agg(F.max("watermark_value").alias("watermark_value"))
+
+
+def nightly_ranges(source: DataFrame, column: str, run_date: str, start) -> DataFrame:
+    """The range each night's extract takes from a source that grows, one row per ``run_date``.
+
+    ``source`` carries the night each row appeared.  A night starts at the
+    watermark the night before stored (the first one at ``start``) and ends at
+    the largest value the source then holds, so a running maximum over the
+    nights gives all ranges at once.
+    """
+    nights = source.where(F.col(run_date).isNotNull()).groupBy(run_date).agg(F.max(column).alias("_highest"))
+    earlier = Window.orderBy(run_date).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.max("_highest").over(earlier), utc_instant(start))
+    return nights.select(run_date, before.alias("watermark_before"), F.greatest(before, "_highest").alias("watermark_after"))
+
+
+def assign_to_nights(source: DataFrame, column: str, run_date: str, start) -> DataFrame:
+    """Every row with its night's range and ``extracted``: whether that night's extract copies it.
+
+    Earlier rows were copied by earlier nights or lie below the watermark, so
+    a night only ever copies rows that appeared with it.
+    """
+    rows = source.join(nightly_ranges(source, column, run_date, start), run_date)
+    return rows.withColumn("extracted", F.coalesce(F.col(column) > F.col("watermark_before"), F.lit(False)))

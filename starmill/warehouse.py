@@ -245,9 +245,13 @@ class Warehouse:
         source = self.spark.createDataFrame([], spec.source_schema)
         types = _types(standardize(source, spec, "", dt.datetime(1970, 1, 1)).schema)
         for t in _dataset_tables(spec, spec.source_schema, types):
-            if (t.layer, t.name) not in self.tables:
-                self.tables[t.layer, t.name] = t
-                self._create(t)
+            self.add_table(t)
+
+    def add_table(self, t: TableDef) -> None:
+        """Create a table beyond the standard ones, if absent."""
+        if (t.layer, t.name) not in self.tables:
+            self.tables[t.layer, t.name] = t
+            self._create(t)
 
     def _recover(self, t: TableDef) -> None:
         """Register partitions already on storage (a table reopened by a new session)."""
