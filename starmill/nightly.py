@@ -5,8 +5,10 @@ night's master files), the sales fact (that night's sales files), then
 late-key repair against the dimensions as they now stand.  Dimensions are
 written before facts, and in repair the fact before the bridge, so a run
 that stops part-way converges when repeated.  Each finished step writes a
-run-log row naming the night and step; a restarted night skips the steps
-already logged and resumes at the first unfinished one.
+run-log row naming the night and step, with its rows read, written and
+rejected and the outcome of its table checks; a restarted night skips the steps
+already logged and resumes at the first unfinished one.  Late-key repair can
+also run alone.
 
 Next states are computed from the stored tables, written under the
 checkpoint folder, and only then replace the tables they were computed from.
@@ -15,14 +17,14 @@ checkpoint folder, and only then replace the tables they were computed from.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill import jobs, session
-from starmill.functions.dates import as_utc, file_date, utc_instant
+from starmill.functions.dates import file_date, utc_instant
 from starmill.model import (
     CALENDAR_END,
     CALENDAR_START,
@@ -37,7 +39,7 @@ from starmill.operators import facts as fx
 from starmill.operators import quality
 from starmill.operators.calendar import date_dimension
 from starmill.operators.scd2 import apply_batches, stage_versions
-from starmill.specs import DatasetSpec, Scd2Spec
+from starmill.specs import SEVERITY_ERROR, DatasetSpec, Scd2Spec
 from starmill.warehouse import Warehouse
 
 PIPELINE = "nightly_gold_refresh"
@@ -45,6 +47,16 @@ STEPS = ("calendar", "customer_dimension", "product_dimension", "sales_fact", "r
 FINISHED = ("OK", "INITIAL_LOAD", "NO_CHANGES", "SKIPPED", "PARTIAL_RESOLUTION", "NOTHING_TO_DO")
 
 
+class StepRun(NamedTuple):
+    """Outcome of one step."""
+
+    status: str
+    rows_read: int = 0
+    rows_written: int = 0
+    rows_rejected: int = 0
+    dq_status: str = "OK"
+
+
 def landing_nights(*landed: DataFrame) -> list[dt.date]:
     """Every date carried by a landing file name, in order (a partition-sized list)."""
     nights = set()
@@ -53,6 +65,12 @@ def landing_nights(*landed: DataFrame) -> list[dt.date]:
     return sorted(nights)
 
 
+def dq_status(checks: DataFrame) -> str:
+    """DQ_FAILED if a rule of error severity is broken."""
+    broken = checks.where((F.col("severity") == SEVERITY_ERROR) & (F.col("check_status") == quality.FAILED))
+    return "DQ_FAILED" if broken.limit(1).count() else "OK"
+
+
 class NightlyRefresh:
     """Runs nights of the warehouse; ``landed`` maps dataset name to landed rows."""
 
@@ -69,15 +87,24 @@ class NightlyRefresh:
         rows = log.select(meta.alias("m")).where(F.col("m.night") == night.isoformat()).select("m.step").distinct()
         return {r[0] for r in rows.collect()}
 
-    def _log_step(self, night: dt.date, step: str, status: str, started: dt.datetime, rows_written=None) -> None:
-        completed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(
-            self.run_id, PIPELINE, night.isoformat(), "gold", step, step, status, None, rows_written, None,
-            as_utc(started), as_utc(completed), (completed - started).total_seconds(), None, None, self.wh.prefix, "prod",
-            json.dumps({"night": night.isoformat(), "step": step}), night,
-        )]
-        schema = self.wh.tables[("audit", "pipeline_run_log")].schema
-        self.wh.append(self.wh.spark.createDataFrame(row, schema), "audit", "pipeline_run_log")
+    def _log_step(self, night: dt.date, step: str, done: StepRun, started: dt.datetime) -> None:
+        metadata = {"night": night.isoformat(), "step": step, "dq_status": done.dq_status}
+        jobs.log_run(self.wh, self.run_id, PIPELINE, night.isoformat(), step, done.status, started, done[1:4], metadata)
+
+    def repair_late_keys(self, night: dt.date, now: dt.datetime | None = None) -> StepRun:
+        """Repair late keys alone, whatever else ran that night, with a run-log row of its own."""
+        return self._step("resolution", night, now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None))
+
+    def _step(self, step: str, night: dt.date, now: dt.datetime) -> StepRun:
+        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.run_id = str(uuid.uuid4())
+        try:
+            done = getattr(self, f"_{step}")(night, now)
+        except Exception as exc:
+            jobs.log_failure(self.wh, self.run_id, PIPELINE, "gold", step, step, started, exc, night.isoformat())
+            raise
+        self._log_step(night, step, done, started)
+        return done
 
     def run(self, night: dt.date, now: dt.datetime | None = None, stop_after: str | None = None) -> list[str]:
         """Run the unfinished steps of ``night``; returns the steps run.
@@ -91,14 +118,7 @@ class NightlyRefresh:
         for step in STEPS:
             if step in done:
                 continue
-            started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            self.run_id = str(uuid.uuid4())
-            try:
-                status = getattr(self, f"_{step}")(night, now)
-            except Exception as exc:
-                jobs.log_failure(self.wh, self.run_id, PIPELINE, "gold", step, step, started, exc, night.isoformat())
-                raise
-            self._log_step(night, step, status, started)
+            self._step(step, night, now)
             ran.append(step)
             if step == stop_after:
                 break
@@ -109,17 +129,17 @@ class NightlyRefresh:
         rows = self.landed[dataset]
         return rows.where(file_date("source_file") == F.lit(night))
 
-    def _calendar(self, night: dt.date, now: dt.datetime) -> str:
+    def _calendar(self, night: dt.date, now: dt.datetime) -> StepRun:
         del night, now
         if self.wh.read("gold", "dim_date").limit(1).count() == 0:
             calendar = date_dimension(self.wh.spark, CALENDAR_START, CALENDAR_END)
             self.wh.overwrite(calendar, "gold", "dim_date")
-        return "OK"
+        return StepRun("OK")
 
-    def _dimension(self, dataset: str, spec: DatasetSpec, dim: Scd2Spec, night, now) -> str:
+    def _dimension(self, dataset: str, spec: DatasetSpec, dim: Scd2Spec, night, now) -> StepRun:
         rows = self._tonight(dataset, night)
         if rows.limit(1).count() == 0:
-            return "SKIPPED"
+            return StepRun("SKIPPED", dq_status=self._quality(dim.target_table, dim.rules))
         jobs.standardize_batches(self.wh, rows, spec, now)
         batches = [r[0] for r in rows.select("source_file").distinct().collect()]
         silver = self.wh.read("silver", spec.silver_table).where(F.col("batch_id").isin(batches))
@@ -128,45 +148,49 @@ class NightlyRefresh:
         result = apply_batches(
             staged, dim, F.col("batch_id"), file_date("batch_id"), stored=stored, tie_break=dim.tie_break_columns
         )
-        statuses = {r.status for r in result.batch_status.collect()}
+        loads = result.batch_status.collect()
+        rejected = result.rejected.count()
         next_state = session.materialize(result.dimension)
         self.wh.overwrite(next_state, "gold", dim.target_table)
-        self._log_checks(quality.table_checks(next_state, dim.rules), night, now, dim.target_table)
-        for status in ("INITIAL_LOAD", "OK", "NO_CHANGES"):
-            if status in statuses:
-                return status
-        return "SKIPPED"
+        checked = self._log_checks(quality.table_checks(next_state, dim.rules), night, now, dim.target_table)
+        status = min((load.status for load in loads), key=("INITIAL_LOAD", "OK", "NO_CHANGES", "SKIPPED").index)
+        return StepRun(status, sum(load.rows for load in loads), sum(load.new_versions for load in loads), rejected, checked)
+
+    def _quality(self, table: str, rules, references: dict[str, DataFrame] | None = None) -> str:
+        """Quality status of a stored Gold table; a table without rows breaks no rule."""
+        return dq_status(quality.table_checks(self.wh.read("gold", table), rules, references))
 
-    def _customer_dimension(self, night, now) -> str:
+    def _customer_dimension(self, night, now) -> StepRun:
         return self._dimension("customer", CUSTOMER_DATASET, CUSTOMER_DIMENSION, night, now)
 
-    def _product_dimension(self, night, now) -> str:
+    def _product_dimension(self, night, now) -> StepRun:
         return self._dimension("product", PRODUCT_DATASET, PRODUCT_DIMENSION, night, now)
 
     def _chains(self) -> dict[str, DataFrame]:
         stored = {"customer": self.wh.read("gold", "dim_customer"), "product": self.wh.read("gold", "dim_product")}
         return {d.name: fx.version_chain(stored[d.name], d) for d in SALES_FACT.dimensions}
 
-    def _sales_fact(self, night, now) -> str:
+    def _sales_fact(self, night, now) -> StepRun:
         rows = self._tonight("sales", night)
-        if rows.limit(1).count() == 0:
-            return "SKIPPED"
+        refs = {"dim_customer": self.wh.read("gold", "dim_customer"), "dim_product": self.wh.read("gold", "dim_product")}
+        batches = {r.source_file: r["count"] for r in rows.groupBy("source_file").count().collect()}
+        if not batches:
+            return StepRun("SKIPPED", dq_status=self._quality("fact_sales", SALES_FACT.rules, refs))
         jobs.standardize_batches(self.wh, rows, SALES_DATASET, now)
-        for batch in sorted(r[0] for r in rows.select("source_file").distinct().collect()):
-            self._load_batch(batch, now)
+        written = sum(self._load_batch(batch, now) for batch in sorted(batches))
         fact = self.wh.read("gold", "fact_sales")
-        refs = {"dim_customer": self.wh.read("gold", "dim_customer"), "dim_product": self.wh.read("gold", "dim_product")}
         checks = quality.table_checks(fact, SALES_FACT.rules, refs)
-        self._log_checks(checks, night, now, SALES_FACT.target_table)
-        return "OK"
+        return StepRun("OK", sum(batches.values()), written, 0, self._log_checks(checks, night, now, SALES_FACT.target_table))
 
-    def _load_batch(self, batch: str, now: dt.datetime) -> None:
+    def _load_batch(self, batch: str, now: dt.datetime) -> int:
+        """Load one batch and return its number of transactions."""
         silver = self.wh.read("silver", SALES_DATASET.silver_table).where(F.col("batch_id") == batch)
         loads = fx.batch_loads(silver, SALES_FACT, F.col("batch_id"), file_date("batch_id"))
         keyed = session.materialize(fx.key_batch_loads(loads, self._chains(), SALES_FACT, as_of=None))
         new_rows = fx.project_fact(keyed, SALES_FACT, now)
         self._upsert_fact(new_rows)
         self._queue_misses(keyed, now)
+        return keyed.count()
 
     def _upsert_fact(self, new_rows: DataFrame) -> None:
         """Replace stored rows with the same hash; rewrite only the partitions involved."""
@@ -199,13 +223,13 @@ class NightlyRefresh:
         next_bridge = session.materialize(remaining.unionByName(fresh.select(*stored.columns)))
         self.wh.overwrite(next_bridge, "gold", "late_arriving_dimension_bridge")
 
-    def _resolution(self, night, now) -> str:
+    def _resolution(self, night, now) -> StepRun:
         fact = self.wh.read("gold", "fact_sales")
         bridge = self.wh.read("gold", "late_arriving_dimension_bridge")
         outcome = fx.resolve(fact, bridge, self._chains(), SALES_FACT, now)
         summary = outcome.summary.first()
         if not summary or not summary.pending:
-            return "NOTHING_TO_DO"
+            return StepRun("OK")
         patched = fx.match_pending(bridge, self._chains(), SALES_FACT).select("transaction_hash").distinct()
         affected = sorted(
             r[0] for r in fact.join(patched, "transaction_hash", "left_semi").select("fact_batch_id").distinct().collect()
@@ -214,9 +238,11 @@ class NightlyRefresh:
             rows = outcome.fact.where(F.col("fact_batch_id").isin(affected))
             self.wh.replace_partitions(session.materialize(rows), "gold", "fact_sales")
         self.wh.overwrite(session.materialize(outcome.bridge), "gold", "late_arriving_dimension_bridge")
-        return summary.status
+        return StepRun(summary.status, summary.pending, summary.resolved, summary.remaining)
 
-    def _log_checks(self, checks: DataFrame, night: dt.date, now: dt.datetime, table: str) -> None:
+    def _log_checks(self, checks: DataFrame, night: dt.date, now: dt.datetime, table: str) -> str:
+        """Log the table checks of this run and return the table's quality status."""
+        checks = checks.cache()
         rows = checks.select(
             F.expr("uuid()").alias("check_id"),
             F.lit(self.run_id).alias("run_id"),
@@ -235,4 +261,7 @@ class NightlyRefresh:
             "message",
             F.lit(now.date()).alias("check_date"),
         )
-        self.wh.append(rows, "audit", "dq_check_log")
+        jobs.write_log(self.wh, rows, "dq_check_log")
+        status = dq_status(checks)
+        checks.unpersist()
+        return status

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_bag
 from starmill.functions.dates import file_date
-from starmill.nightly import NightlyRefresh, landing_nights
+from starmill.nightly import PIPELINE, NightlyRefresh, landing_nights
 from starmill.plans import gold
+from starmill.plans.nightly_log import COUNTS, LOG_COLUMNS, nightly_run_log
 from starmill.sources.files import read_landed
 from starmill.warehouse import Warehouse
 
@@ -35,6 +36,17 @@ def first_nights(spark, small):
     return root
 
 
+JOBS = {"customer_dimension": "dim_customer", "product_dimension": "dim_product", "sales_fact": "fact_sales", "resolution": "late_keys"}
+
+
+def logged_runs(wh):
+    """Run-log rows of the nightly jobs as (night, job, counts, status, quality status)."""
+    log = wh.read("audit", "pipeline_run_log").where(F.col("pipeline_name") == PIPELINE)
+    meta = F.from_json("run_metadata", "night date, step string, dq_status string")
+    rows = log.select(meta.alias("m"), *COUNTS, "status").select("m.*", *COUNTS, "status").where("step <> 'calendar'")
+    return rows.replace(JOBS, subset=["step"]).withColumnRenamed("step", "job").select(*LOG_COLUMNS)
+
+
 def run_all_nights(spark, folder, stop_on_night=None):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="nightly-wh-"))
     wh.bootstrap()
@@ -61,3 +73,4 @@ def test_nightly_job_matches_closed_form(spark, first_nights):
     replayed = gold.load_customer_dimension(spark, first_nights).collect()
     cols = ["customer_key", "customer_id", "attribute_hash", "effective_from", "effective_to", "is_current", "batch_id"]
     assert_same_bag(dim, replayed, cols, "customer dimension")
+    assert_same_bag(logged_runs(wh).collect(), nightly_run_log(spark, first_nights).collect(), LOG_COLUMNS, "run log")
