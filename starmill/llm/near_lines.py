@@ -7,6 +7,10 @@ substrings that can match a segment of a line of their length or up to two
 bytes less.  Pairs are then verified with a bit-parallel edit distance that
 only looks at the band of cells that two edits can reach.
 
+A line is removed as soon as one earlier line is near.  Where many lines share
+a segment, each is first compared with the earliest of them alone; only lines
+that this doesn't settle are compared with all others.
+
 Lengths and edits are counted in UTF-8 bytes.
 """
 
@@ -29,6 +33,8 @@ EDITS = 2
 LEAST_BYTES = 32
 # Short lines of fewer words are headings, list items and the like, and stay.
 LEAST_WORDS = 3
+# If more lines share a segment, they are first compared with the earliest alone.
+CROWD = 16
 
 
 def lines_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,10 +76,10 @@ def _spans(size: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
 
 
 def segment_keys(batch: pa.RecordBatch) -> pa.Table:
-    """For each distinct long line: keys of its segments (``own``) and of its matching substrings."""
-    data, _, start, end = lines_of(batch["text"])
+    """For each distinct long line: keys of its segments (``own``) and of its matching substrings, and a document that has it."""
+    data, text, start, end = lines_of(batch["text"])
     use = end - start >= LEAST_BYTES
-    start, end = start[use], end[use]
+    start, end, doc = start[use], end[use], batch["doc_id"].fill_null(0).to_numpy()[text[use]]
     tables, first = [], 0
     while first < len(start):
         last = max(first + 1, int(np.searchsorted(end, start[first] + HASH_BYTES, "right")))
@@ -82,7 +88,7 @@ def segment_keys(batch: pa.RecordBatch) -> pa.Table:
         begin, stop = start[first:last] - low, end[first:last] - low
         terms = running_hash(part)
         line, once = np.unique(hash_between(terms, begin, stop), return_index=True)
-        begin, size = begin[once], (stop - begin)[once]
+        begin, size, docs = begin[once], (stop - begin)[once], doc[first:last][once]
         marks = np.zeros(len(line), np.uint64)
         flags = np.left_shift(np.uint64(1), part.astype(np.uint64) & np.uint64(63))
         edges = np.c_[begin, begin + size].ravel()
@@ -93,25 +99,65 @@ def segment_keys(batch: pa.RecordBatch) -> pa.Table:
             own = less == 0 and number not in seen
             seen.add(number)
             tables.append(
-                pa.table({"key": key.view(np.int64), "line": line.view(np.int64), "marks": marks.view(np.int64), "own": np.full(len(key), own), "less": np.full(len(key), less, np.int8)})
+                pa.table({"key": key.view(np.int64), "line": line.view(np.int64), "marks": marks.view(np.int64), "own": np.full(len(key), own), "doc": docs})
             )
         first = last
-    return pa.concat_tables(tables) if tables else pa.table({n: pa.array([], t) for n, t in (("key", pa.int64()), ("line", pa.int64()), ("marks", pa.int64()), ("own", pa.bool_()), ("less", pa.int8()))})
+    return pa.concat_tables(tables) if tables else pa.table({n: pa.array([], t) for n, t in (("key", pa.int64()), ("line", pa.int64()), ("marks", pa.int64()), ("own", pa.bool_()), ("doc", pa.int64()))})
+
+
+def _could_be_near(rows: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Pairs whose shared key is a segment of one of them, and whose byte parities two edits can explain."""
+    own, marks, line = rows["own"], rows["marks"], rows["line"]
+    close = (own[left] | own[right]) & (np.bitwise_count(marks[left] ^ marks[right]) <= 2 * EDITS)
+    return np.unique(np.c_[line[left[close]], line[right[close]]], axis=0)
+
+
+def _sorted_groups(rows: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Rows of keys that different lines share, in order of key and line, with each row's group and that group's lines."""
+    order = np.lexsort((rows["own"], rows["line"], rows["key"]))
+    rows = {name: values[order] for name, values in rows.items()}
+    new_key = np.r_[True, rows["key"][1:] != rows["key"][:-1]][: len(order)]
+    new_line = new_key | np.r_[True, rows["line"][1:] != rows["line"][:-1]][: len(order)]
+    once = new_line | np.r_[True, rows["own"][1:] != rows["own"][:-1]][: len(order)]
+    group = np.cumsum(new_key) - 1
+    lines = np.bincount(group, new_line).astype(np.int64)
+    keep = once & (lines[group] > 1)
+    return {name: values[keep] for name, values in rows.items()}, group[keep], lines[group[keep]]
 
 
 def _candidates(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different lines that share a key and whose byte parities two edits can explain."""
-    order = np.lexsort((rows["line"], rows["key"]))
-    key, line, marks, own = (rows[name][order] for name in ("key", "line", "marks", "own"))
-    shared = np.r_[False, (key[1:] == key[:-1]) & (line[1:] != line[:-1])]
-    starts = np.r_[True, key[1:] != key[:-1]] if len(key) else shared
-    mixed = np.repeat(np.logical_or.reduceat(shared, np.flatnonzero(starts)), np.diff(np.r_[np.flatnonzero(starts), len(key)])) if len(key) else shared
-    keep = mixed & np.r_[True, (key[1:] != key[:-1]) | (line[1:] != line[:-1]) | (own[1:] != own[:-1])][: len(key)]
-    key, line, marks, own = key[keep], line[keep], marks[keep], own[keep]
-    for left, right in pairs_within(key, line):
-        close = (own[left] | own[right]) & (np.bitwise_count(marks[left] ^ marks[right]) <= 2 * EDITS)
-        if close.any():
-            pairs = np.unique(np.c_[line[left[close]], line[right[close]]], axis=0)
+    """Pairs of lines that may be near, and the rows of crowded keys, which have no ``b``.
+
+    Of a crowded key, only pairs with the earliest line are returned.
+    """
+    rows, group, lines = _sorted_groups(rows)
+    crowded = lines > CROWD
+    few = {name: values[~crowded] for name, values in rows.items()}
+    found = [_could_be_near(few, left, right) for left, right in pairs_within(few["key"], few["line"])]
+    many = {name: values[crowded] for name, values in rows.items()}
+    if crowded.any():
+        by_doc = np.lexsort((many["own"] == 0, many["line"], many["doc"], group[crowded]))
+        starts = np.flatnonzero(np.diff(group[crowded], prepend=-1))
+        earliest = np.repeat(by_doc[starts], np.diff(np.r_[starts, len(by_doc)]))
+        others = np.flatnonzero(many["line"] != many["line"][earliest])
+        found.append(_could_be_near(many, earliest[others], others))
+    for pairs in found:
+        if len(pairs):
+            none = pa.nulls(len(pairs), pa.int64())
+            yield pa.record_batch({"a": pairs[:, 0], "b": pairs[:, 1], "key": none, "marks": none, "own": none.cast(pa.bool_())})
+    if crowded.any():
+        yield pa.record_batch(
+            {"a": many["line"], "b": pa.nulls(len(many["line"]), pa.int64()), "key": many["key"], "marks": many["marks"], "own": many["own"].astype(bool)}
+        )
+
+
+def _open_pairs(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Pairs of crowded keys that may be near and of which at least one line isn't settled."""
+    rows, _, _ = _sorted_groups(rows)
+    for left, right in pairs_within(rows["key"], rows["line"]):
+        use = rows["open"][left].astype(bool) | rows["open"][right].astype(bool)
+        pairs = _could_be_near(rows, left[use], right[use])
+        if len(pairs):
             yield pa.record_batch({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
@@ -150,11 +196,11 @@ def within_edits(a: bytes, b: bytes, limit: int = EDITS) -> bool:
     return True
 
 
-def near_lines(texts: DataFrame) -> DataFrame:
-    """``a, b``: hashes of all pairs of different long lines that differ by at most two edits."""
-    keys = map_batches(texts.select("text"), segment_keys, "key long, line long, marks long, own boolean, less byte").drop("less")
-    pairs = materialize(over_runs(keys, "key", _candidates, "a long, b long").distinct())
-    lines = pairs.select(F.explode(F.array("a", "b")).alias("line"))
+def later_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``line``: hashes of the long lines that are near an earlier one, by the ``first`` place of each."""
+    keys = map_batches(texts.select("doc_id", "text"), segment_keys, "key long, line long, marks long, own boolean, doc long")
+    found = materialize(over_runs(keys, "key", _candidates, "a long, b long, key long, marks long, own boolean"))
+    lines = found.select(F.explode(F.array("a", "b")).alias("line")).where("line is not null")
     wanted = texts.sparkSession.sparkContext.broadcast(sketch(lines, "line"))
 
     def contents(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -164,15 +210,23 @@ def near_lines(texts: DataFrame) -> DataFrame:
         use = use[np.unique(hashes[use], return_index=True)[1]]
         return pa.record_batch({"line": hashes[use].view(np.int64), "content": pa.array([data[start[i] : end[i]].tobytes() for i in use], pa.binary())})
 
-    found = map_batches(texts.select("text"), contents, "line long, content binary").join(lines.distinct(), "line", "left_semi")
-    found = materialize(found.groupBy("line").agg(F.first("content").alias("content")))
+    known = map_batches(texts.select("text"), contents, "line long, content binary").join(lines.distinct(), "line", "left_semi")
+    known = known.groupBy("line").agg(F.first("content").alias("content"))
+    known = materialize(known.join(firsts.select("line", "first"), "line"))
 
     def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
         close = [within_edits(a, b) for a, b in zip(batch["content_a"].to_pylist(), batch["content_b"].to_pylist())]
-        return batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+        return batch.select(["line"]).filter(pa.array(close, pa.bool_()))
+
+    def later(pairs: DataFrame) -> DataFrame:
+        both = pairs.select("a", "b").distinct().join(known.toDF("a", "content_a", "first_a"), "a").join(known.toDF("b", "content_b", "first_b"), "b")
+        line = F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line")
+        return map_batches(both.select(line, "content_a", "content_b"), verify, "line long").distinct()
 
-    both = pairs.join(found.toDF("a", "content_a"), "a").join(found.toDF("b", "content_b"), "b")
-    return map_batches(both, verify, "a long, b long")
+    settled = materialize(later(found.where("b is not null")))
+    crowd = found.where("b is null").select("key", F.col("a").alias("line"), "marks", "own")
+    crowd = crowd.join(settled.withColumn("settled", F.lit(True)), "line", "left").withColumn("open", F.col("settled").isNull()).drop("settled")
+    return settled.union(later(over_runs(crowd, "key", _open_pairs, "a long, b long"))).distinct()
 
 
 def line_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -206,11 +260,7 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
     lines = materialize(map_batches(texts, places, "doc_id long, tie long, number long, line long"))
     place = F.struct("doc_id", "tie", "number")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    near = materialize(near_lines(texts))
-    ends = near.join(firsts.select(F.col("line").alias("a"), F.col("first").alias("first_a")), "a")
-    ends = ends.join(firsts.select(F.col("line").alias("b"), F.col("first").alias("first_b")), "b")
-    later = ends.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line")).distinct()
-    known = firsts.join(later.withColumn("near", F.lit(True)), "line", "left").where("count > 1 or near")
+    known = firsts.join(later_lines(texts, firsts).withColumn("near", F.lit(True)), "line", "left").where("count > 1 or near")
     repeated = lines.join(known, "line").where(F.col("near") | (place != F.col("first")))
     return repeated.groupBy("doc_id", "tie").agg(F.collect_set("number").alias("numbers"))
 
