@@ -80,6 +80,25 @@ def log_run(
     write_log(wh, wh.spark.createDataFrame([row], wh.tables[("audit", "pipeline_run_log")].schema), "pipeline_run_log")
 
 
+def log_table_checks(wh: Warehouse, checks: DataFrame, pipeline: str, now: dt.datetime) -> None:
+    """Append results of table rules (see ``quality.table_checks``) with their ``table_name`` to the log of checks."""
+    rows = checks.select(
+        F.expr("uuid()").alias("check_id"),
+        F.lit(str(uuid.uuid4())).alias("run_id"),
+        "check_name",
+        F.col("table_name").alias("target_table"),
+        "check_status",
+        F.col("rows_failed").alias("row_count"),
+        utc_instant(now).alias("checked_at"),
+        F.lit(pipeline).alias("pipeline_name"),
+        "severity",
+        "rows_checked",
+        "message",
+        F.lit(now.date()).alias("check_date"),
+    )
+    write_log(wh, rows, "dq_check_log")
+
+
 def log_failure(
     wh: Warehouse, run_id: str, pipeline: str, layer: str, source: str, target: str,
     started: dt.datetime, exc: BaseException, batch_id: str | list[str] | None = None,

@@ -253,3 +253,7 @@ SALES_FACT = FactSpec(
 # Calendar span of the date dimension.
 CALENDAR_START = dt.date(2024, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
+CALENDAR_RULES = (
+    TableRule("row_count_min", severity=SEVERITY_ERROR, minimum=(CALENDAR_END - CALENDAR_START).days + 1),
+    TableRule("not_null", "date_key", SEVERITY_ERROR),
+)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmill import jobs, session
 from starmill.functions.text import strip_spaces
 from starmill.model import (
     CALENDAR_END,
+    CALENDAR_RULES,
     CALENDAR_START,
     CUSTOMER_DIMENSION,
     PRODUCT_DIMENSION,
@@ -30,6 +32,7 @@ from starmill.load_history import store_loads, undo_load
 from starmill.plans.loading import fresh_warehouse
 from starmill.plans.replay import WarehouseReplay
 from starmill.sources.files import read_landed
+from starmill.specs import SEVERITY_ERROR
 from starmill.warehouse import TableDef, Warehouse
 
 FACT_OUT = fx.fact_columns(SALES_FACT)
@@ -183,6 +186,35 @@ def undo_sales_batch_in_gold(spark: SparkSession, folder: str, batch_id: str = U
     return wh.read("gold", SALES_FACT.target_table).select(*FACT_OUT)
 
 
+def gold_dimension_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared table rules on the calendar and both dimensions, and each table's quality status.
+
+    The results are also appended to the log of quality checks.
+    """
+    r, wh = WarehouseReplay(spark, folder), fresh_warehouse(spark)
+    tables = {
+        "dim_date": (r.calendar, CALENDAR_RULES),
+        CUSTOMER_DIMENSION.target_table: (r.customer.dimension, CUSTOMER_DIMENSION.rules),
+        PRODUCT_DIMENSION.target_table: (r.product.dimension, PRODUCT_DIMENSION.rules),
+    }
+    checks = None
+    for name, (table, rules) in tables.items():
+        found = quality.table_checks(table, rules).withColumn("table_name", F.lit(name))
+        checks = found if checks is None else checks.unionByName(found)
+    broken = F.col("check_status") == quality.FAILED
+    failed = F.max(broken & (F.col("severity") == SEVERITY_ERROR)).over(Window.partitionBy("table_name"))
+    message = F.when(broken, F.concat_ws(" ", F.col("rows_failed"), F.lit("of"), F.col("rows_checked"), F.lit("rows or keys break the rule")))
+    # A rule on several columns lists them with commas.
+    listed = {rule.name: f"{rule.check}.{','.join(rule.columns)}" for _, rules in tables.values() for rule in rules if rule.columns}
+    checks = checks.replace(listed, subset=["check_name"]).withColumns(
+        {"dq_status": F.when(failed, "DQ_FAILED").otherwise("OK"), "message": F.coalesce("message", message)}
+    )
+    columns = ["table_name", "check_name", "severity", "rows_checked", "rows_failed", "check_status", "dq_status", "message"]
+    checks = session.materialize(checks.select(*columns))
+    jobs.log_table_checks(wh, checks, "gold_dimension_checks", r.now)
+    return checks
+
+
 def gold_fact_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Declared table rules on the loaded fact, one result per rule."""
     r = WarehouseReplay(spark, folder)

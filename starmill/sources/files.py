@@ -55,7 +55,9 @@ def read_parquet(spark, path, schema, file_glob=None) -> DataFrame:
 
 def with_source_file(df: DataFrame) -> DataFrame:
     """Adds ``source_file``: the name of the file each row was read from."""
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    # Spark gives the name as part of a URL, in which only a plus sign stands for itself.
+    name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return df.withColumn("source_file", F.url_decode(name))
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
