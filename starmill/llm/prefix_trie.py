@@ -59,7 +59,7 @@ def path_nodes(turns: DataFrame) -> DataFrame:
         "conv_id", "depth", "size", "turn_a", "turn_b", "node_a", "node_b",
         F.col("node_a").bitwiseXOR(F.col("step_a")).alias("parent_a"),
         F.col("node_b").bitwiseXOR(F.col("step_b")).alias("parent_b"),
-    )
+    )
 
 
 class DoubleArray:
@@ -234,7 +234,7 @@ def prefix_nodes(turns: DataFrame, conversations: DataFrame | None = None, shard
     members = path.groupBy(key).agg(
         F.count("*").alias("n_convs"), F.min("conv_id").alias("conv_id"),
         *[F.first(name).alias(name) for name in ("depth", "size", "parent_a", "parent_b")],
-    )
+    )
     nodes = {(row.node_a, row.node_b): row.asDict() for row in members.where(F.col("n_convs") > most).collect()}
     nodes[0, 0] = {"n_convs": root.n_convs, "conv_id": root.conv_id, "depth": 0, "size": 0, "parent_a": None, "parent_b": None}
     shared = F.broadcast(spark.createDataFrame([(*k, node["conv_id"]) for k, node in nodes.items()], "node_a long, node_b long, shared_conv long"))

@@ -142,7 +142,7 @@ def plain_nodes(conversations):
             sum(not children[other] for other in below),
             sum((len(members[other]) - 1) * len(other[-1][1]) for other in below if other),
             hashlib.sha256(ends.encode()).hexdigest(),
-        ))
+        ))
     return rows
 
 
