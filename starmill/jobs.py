@@ -76,7 +76,7 @@ def log_run(
     row = (
         run_id, pipeline, batch_id, "gold", target, target, status, *counts, as_utc(started), as_utc(now),
         (now - started).total_seconds(), None, None, wh.prefix, "prod", json.dumps(metadata or {"run_id": run_id}), started.date(),
-    )
+    )
     write_log(wh, wh.spark.createDataFrame([row], wh.tables[("audit", "pipeline_run_log")].schema), "pipeline_run_log")
 
 

@@ -152,7 +152,7 @@ def outdated_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
 MART_COLUMNS = [
     "transaction_hash", "sales_id", "order_date", "customer_id", "region", "channel", "current_region", "current_channel",
     "product_id", "brand", "category", "status", "current_status", "quantity", "net_amount", "currency", "needs_resolution",
-]
+]
 
 
 def sales_mart(fact: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
