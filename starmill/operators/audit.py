@@ -44,10 +44,33 @@ def recent_failures(dq_log: DataFrame, as_of: dt.date, days: int = 7) -> DataFra
     ).orderBy(F.desc("checked_at"), "check_id")
 
 
+def with_baseline(run_log: DataFrame, window: int = 7) -> DataFrame:
+    """Adds ``baseline``: the mean of the rows written by the target's ``window`` previous runs.
+
+    A target's runs are averaged day by day, and each day starts with the last
+    runs before it, so that the log of one target is shared out over many tasks.
+    """
+    order = ["started_at", "run_id"]
+    runs = run_log.withColumns(
+        {"_day": F.coalesce(F.floor(F.unix_seconds("started_at") / 86400), F.lit(-(1 << 40))), "_carried": F.lit(False)}
+    )
+    backwards = Window.partitionBy("target_object", "_day").orderBy(F.desc("started_at"), F.desc("run_id"))
+    last = runs.withColumn("_back", F.row_number().over(backwards)).where(F.col("_back") <= window)
+    ends = last.groupBy("target_object", "_day").agg(F.collect_list(F.struct(*order, "rows_written")).alias("_runs"))
+    # Each of these days has a run, so the last ``window`` runs lie within as many days.
+    days_before = Window.partitionBy("target_object").orderBy("_day").rowsBetween(-window, -1)
+    before = F.reverse(F.array_sort(F.flatten(F.collect_list("_runs").over(days_before))))
+    starts = ends.select("target_object", "_day", F.slice(before, 1, window).alias("_runs"))
+    carried = starts.select("target_object", "_day", F.inline("_runs"), F.lit(True).alias("_carried"))
+    by_day = Window.partitionBy("target_object", "_day").orderBy(F.desc("_carried"), *order).rowsBetween(-window, -1)
+    both = runs.unionByName(carried, allowMissingColumns=True)
+    averaged = both.withColumn("baseline", F.avg(F.col("rows_written").cast("double")).over(by_day))
+    return averaged.where(~F.col("_carried")).select(*run_log.columns, "baseline")
+
+
 def row_count_anomalies(run_log: DataFrame, window: int = 7, threshold: float = 0.5) -> DataFrame:
     """Runs whose rows written deviate from the mean of the target's previous runs."""
-    w = Window.partitionBy("target_object").orderBy("started_at", "run_id").rowsBetween(-window, -1)
-    base = run_log.withColumn("baseline", F.avg(F.col("rows_written").cast("double")).over(w))
+    base = with_baseline(run_log.select("run_id", "target_object", "started_at", "rows_written"), window)
     dev = F.abs(F.col("rows_written") - F.col("baseline"))
     return base.where(
         F.col("rows_written").isNotNull() & (F.col("baseline") > 0) & (dev > F.lit(threshold) * F.col("baseline"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 
@@ -9,6 +10,7 @@ import pytest
 
 import batchwise
 from conftest import data_dir
+from starmill.operators import audit
 from starmill.plans import gold, ingestion
 
 
@@ -55,6 +57,22 @@ def test_resolution_summary(spark, model):
     assert got == {d: (p, r, status(p, r)) for d, (p, r) in summary.items()}
 
 
+def test_baseline_is_that_of_the_previous_runs(spark):
+    """Runs of two targets, with days of one run and of many, ties, NULL counts and NULL start times."""
+    start, runs = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), []
+    for number in range(300):
+        hours = number * 9 if number < 100 else 900 + number // 4
+        when = None if number % 97 == 5 else start + dt.timedelta(hours=hours)
+        runs.append((f"r{number:03}", None if number % 3 else "t", when, None if number % 11 == 0 else number * number % 101))
+    log = spark.createDataFrame(runs, "run_id string, target_object string, started_at timestamp, rows_written long")
+    expected, seen = {}, {}
+    for run, target, _, rows in sorted(runs, key=lambda r: (r[2] is not None, r[2] or start, r[0])):
+        before = [n for n in seen.setdefault(target, [])[-7:] if n is not None]
+        expected[run] = sum(before) / len(before) if before else None
+        seen[target].append(rows)
+    assert {r.run_id: r.baseline for r in audit.with_baseline(log).collect()} == expected
+
+
 def test_failed_pages(spark, model):
     folder = model[0]
     read, ends, last, responses = set(), {}, Counter(), Counter()
