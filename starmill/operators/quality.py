@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -201,8 +202,8 @@ def table_checks(
 ) -> DataFrame:
     """One result per table rule: rows checked and failed, status, and the message of an error.
 
-    Row-level rules share one aggregation; a duplicate-key or referential
-    rule adds one grouped or joined pass each.  An unknown rule is SKIPPED.
+    Row-level rules share one aggregation and referential rules another; a
+    duplicate-key rule adds a grouped pass each.  An unknown rule is SKIPPED.
     A rule is ERROR, without stopping the others, if its column or reference
     is missing or if it needs numbers and a text column holds something else.
     """
@@ -211,6 +212,8 @@ def table_checks(
     scan: list[tuple[int, TableRule]] = []
     frames: list[DataFrame] = []
     static: list[Column] = []
+    keys: dict[int, Column] = {}
+    known: list[DataFrame] = []
     for i, r in enumerate(rules):
         try:
             needed = [c for c in ((r.column,) if r.column else ()) + tuple(r.columns)]
@@ -231,18 +234,16 @@ def table_checks(
             elif r.check == "referential_integrity":
                 if r.ref_table not in references:
                     raise KeyError(f"reference table {r.ref_table!r} was not given")
-                # Only keys that can be orphans join: NULL and the unknown key,
-                # which many rows may share, never reach the shuffle.
-                keys = df.select(F.col(r.column).alias("_k"))
-                candidates = keys.where(F.col("_k").isNotNull() & (F.col("_k") != F.lit(r.unknown_key)))
-                ref = references[r.ref_table].select(F.col(r.ref_column).alias("_k"))
-                orphans = candidates.join(ref, "_k", "left_anti").agg(F.count(F.lit(1)).alias("_f"))
-                total = keys.agg(F.count(F.lit(1)).alias("_n"))
-                frames.append(_ref_frame(i, total, orphans))
+                ref_type = dict(references[r.ref_table].dtypes)[r.ref_column]
+                known.append(references[r.ref_table].select(F.lit(i).alias("_i"), F.col(r.ref_column).cast("string").alias("_k")))
+                key = F.coalesce(F.col(r.column).try_cast(ref_type).cast("string"), F.col(r.column).cast("string"))
+                keys[i] = F.when(key != str(r.unknown_key), key)
             else:
                 static.append(_result_struct(i, None, 0, SKIPPED))
         except Exception as error:
             static.append(_result_struct(i, None, None, ERROR, str(error)))
+    if keys:
+        frames.append(_orphans(df, keys, reduce(DataFrame.unionByName, known)))
     parts = []
     if scan:
         aggs = [F.count(F.lit(1)).alias("_n")]
@@ -293,12 +294,22 @@ def table_checks(
     )
 
 
-def _ref_frame(i: int, total: DataFrame, orphans: DataFrame) -> DataFrame:
-    """One row (rule index, rows checked, orphan rows) from two one-row aggregates."""
-    both = total.select(F.col("_n").cast("bigint").alias("_n"), F.lit(None).cast("bigint").alias("_f")).unionByName(
-        orphans.select(F.lit(None).cast("bigint").alias("_n"), F.col("_f").cast("bigint").alias("_f"))
-    )
-    return both.agg(F.lit(i).alias("_i"), F.max("_n").alias("_n"), F.max("_f").alias("_f"))
+def _orphans(df: DataFrame, keys: dict[int, Column], known: DataFrame) -> DataFrame:
+    """Per rule, the rows of ``df`` and those whose key isn't ``known``; a NULL key is no orphan.
+
+    Keys are counted before they are looked up, so one that many rows share travels once per task.
+    """
+    named = [F.struct(F.lit(i).alias("_i"), key.alias("_k")) for i, key in keys.items()]
+    counts = df.select(F.inline(F.array(*named))).groupBy("_i", "_k").count()
+    found = counts.join(known.distinct().withColumn("_known", F.lit(True)), ["_i", "_k"], "left")
+    is_orphan = F.col("_k").isNotNull() & F.col("_known").isNull()
+
+    def total(i: int, counted: Column) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("_i") == i) & counted, F.col("count"))), F.lit(0))
+
+    # One row even for an empty table.
+    results = [F.struct(F.lit(i).alias("_i"), total(i, F.lit(True)).alias("_n"), total(i, is_orphan).alias("_f")) for i in keys]
+    return found.agg(F.array(*results).alias("_results")).select(F.inline("_results"))
 
 
 def _result_struct(i: int, checked, failed, status: str, message: str | None = None) -> Column:

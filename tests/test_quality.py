@@ -78,6 +78,9 @@ def test_table_checks_keep_going(spark):
     assert got["row_count_min"] == (4, 0, "FAILED")
     assert got["not_null.missing"][2] == "ERROR"
     assert got["no_such_check.k"][2] == "SKIPPED"
+    empty = {r.check_name: (r.rows_checked, r.rows_failed, r.check_status)
+             for r in table_checks(fact.limit(0), rules, {"dim": dim}).collect()}
+    assert empty["referential_integrity.ref"] == (0, 0, "PASSED")
     orphans = orphan_rows(fact, "ref", dim, "ref").collect()
     assert [r.ref for r in orphans] == [99]
 
