@@ -220,6 +220,12 @@ def _dimension_misses(keyed: DataFrame, spec: FactSpec) -> DataFrame:
     )
 
 
+def loads_with_open_keys(keyed: DataFrame) -> DataFrame:
+    """All loads of the transactions whose latest load missed a key; only they have entries."""
+    last = keyed.groupBy("transaction_hash").agg(F.max(F.struct("_bo", "needs_resolution")).alias("_last"))
+    return keyed.join(last.where("_last.needs_resolution"), "transaction_hash", "left_semi")
+
+
 def bridge_history(keyed: DataFrame, spec: FactSpec, now: dt.datetime) -> DataFrame:
     """Bridge after loading every batch in order, before any resolution.
 
@@ -227,7 +233,7 @@ def bridge_history(keyed: DataFrame, spec: FactSpec, now: dt.datetime) -> DataFr
     load produces; an entry keeps the values of the first load in the
     unbroken run of loads, ending with the last one, that produced it.
     """
-    misses = _dimension_misses(keyed, spec)
+    misses = _dimension_misses(loads_with_open_keys(keyed), spec)
     by_txn = Window.partitionBy("transaction_hash", "dimension_name").orderBy("_bo")
     prev = F.lag("resolution_hash").over(by_txn)
     starts = F.when(
