@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill import jobs, session
+from starmill import fact_places, jobs, session
 from starmill.operators import facts as fx
 from starmill.specs import FactSpec
 from starmill.warehouse import TableDef, Warehouse
@@ -28,6 +28,7 @@ def store_loads(wh: Warehouse, keyed: DataFrame, spec: FactSpec, now: dt.datetim
     """Write fact, bridge and history of batches whose rows are keyed (see ``key_batch_loads``)."""
     wh.add_table(TableDef("gold", history_table(spec), keyed.schema, ("batch_id",)))
     wh.replace_partitions(keyed, "gold", history_table(spec))
+    fact_places.record(wh, spec, keyed.withColumn("fact_batch_id", F.col("batch_id")))
     wh.replace_partitions(fx.project_fact(fx.latest_loads(keyed), spec, now), "gold", spec.target_table)
     wh.overwrite(fx.bridge_history(keyed, spec, now), "gold", spec.bridge_table)
 
@@ -55,6 +56,7 @@ def undo_load(wh: Warehouse, spec: FactSpec, batch_id: str, now: dt.datetime) ->
             batches = [row[0] for row in back.select("fact_batch_id").distinct().collect()]
             kept = fact.where(F.col("fact_batch_id").isin(batches)).join(back, "transaction_hash", "left_anti")
             if batches:
+                fact_places.record(wh, spec, back)
                 wh.replace_partitions(session.materialize(kept.unionByName(back)), "gold", target)
             wh.clear_partition("gold", target, batch_id)
             entries = fx.bridge_history(others, spec, now).select(*bridge.columns)

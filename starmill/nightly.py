@@ -23,8 +23,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill import jobs, session
-from starmill.functions.dates import file_date, utc_instant
+from starmill import fact_places, jobs, session
+from starmill.functions.dates import date_key, file_date, utc_instant
 from starmill.model import (
     CALENDAR_END,
     CALENDAR_START,
@@ -193,13 +193,12 @@ class NightlyRefresh:
         return keyed.count()
 
     def _upsert_fact(self, new_rows: DataFrame) -> None:
-        """Replace stored rows with the same hash; rewrite only the partitions involved."""
+        """Replace stored rows with the same hash; read and rewrite only the partitions involved."""
+        written = {r[0] for r in new_rows.select("fact_batch_id").distinct().collect()}
+        affected = sorted(fact_places.batches_holding(self.wh, SALES_FACT, new_rows) | written)
+        fact_places.record(self.wh, SALES_FACT, new_rows)
         stored = self.wh.read("gold", "fact_sales")
         hashes = new_rows.select("transaction_hash")
-        moved_from = stored.join(hashes, "transaction_hash", "left_semi").select("fact_batch_id").distinct()
-        affected = sorted(
-            {r[0] for r in moved_from.collect()} | {r[0] for r in new_rows.select("fact_batch_id").distinct().collect()}
-        )
         kept = stored.where(F.col("fact_batch_id").isin(affected)).join(hashes, "transaction_hash", "left_anti")
         next_rows = session.materialize(kept.unionByName(new_rows.select(*stored.columns)))
         self.wh.replace_partitions(next_rows, "gold", "fact_sales")
@@ -230,12 +229,12 @@ class NightlyRefresh:
         summary = outcome.summary.first()
         if not summary or not summary.pending:
             return StepRun("OK")
-        patched = fx.match_pending(bridge, self._chains(), SALES_FACT).select("transaction_hash").distinct()
-        affected = sorted(
-            r[0] for r in fact.join(patched, "transaction_hash", "left_semi").select("fact_batch_id").distinct().collect()
-        )
+        matches = fx.match_pending(bridge, self._chains(), SALES_FACT).select("resolution_hash")
+        entries = bridge.join(matches, "resolution_hash", "left_semi")
+        patched = session.materialize(entries.select("transaction_hash", date_key("transaction_date").alias("date_key")))
+        affected = fact_places.batches_holding(self.wh, SALES_FACT, patched)
         if affected:
-            rows = outcome.fact.where(F.col("fact_batch_id").isin(affected))
+            rows = outcome.fact.where(F.col("fact_batch_id").isin(sorted(affected)))
             self.wh.replace_partitions(session.materialize(rows), "gold", "fact_sales")
         self.wh.overwrite(session.materialize(outcome.bridge), "gold", "late_arriving_dimension_bridge")
         return StepRun(summary.status, summary.pending, summary.resolved, summary.remaining)

@@ -64,6 +64,37 @@ def run_all_nights(spark, folder, stop_on_night=None):
     return wh
 
 
+def test_a_load_reads_only_the_partitions_it_changes(spark):
+    """Two batches, then a resend of one row, while the file of the batch it doesn't touch is unreadable."""
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="nightly-wh-"))
+    wh.bootstrap()
+    job = NightlyRefresh(wh, None, None, None)
+
+    def load(batch, *hashes):
+        rows = [(h, 20250101, 1, batch) for h in hashes]
+        job._upsert_fact(spark.createDataFrame(rows, "transaction_hash string, date_key int, quantity int, fact_batch_id string")
+                         .select(*[F.col(f.name) if f.name in ("transaction_hash", "date_key", "quantity", "fact_batch_id")
+                                   else F.lit(None).cast(f.dataType).alias(f.name) for f in wh.tables["gold", "fact_sales"].schema]))
+
+    load("a", "1", "2")
+    load("b", "3")
+    folder = os.path.join(wh.path("gold", "fact_sales").removeprefix("file:"), "fact_batch_id=b")
+    (name,) = [n for n in os.listdir(folder) if n.endswith(".parquet")]
+    with open(os.path.join(folder, name), "rb") as file:
+        content = file.read()
+    crc = os.path.join(folder, f".{name}.crc")
+    for damaged in (b"not parquet", content):
+        if os.path.exists(crc):
+            os.remove(crc)
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(damaged)
+        if damaged != content:
+            load("c", "2", "4")
+    spark.catalog.clearCache()
+    stored = wh.read("gold", "fact_sales").select("transaction_hash", "fact_batch_id").collect()
+    assert {tuple(r) for r in stored} == {("1", "a"), ("2", "c"), ("3", "b"), ("4", "c")} and len(stored) == 4
+
+
 def test_nightly_job_matches_closed_form(spark, first_nights):
     wh = run_all_nights(spark, first_nights, stop_on_night=2)
     stored = wh.read("gold", "fact_sales").collect()
