@@ -14,7 +14,9 @@ from __future__ import annotations
 import heapq
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -46,6 +48,12 @@ HINTS = set(
     "replies disqus share sharing social related recommended newsletter subscribe subscription signup login search widget toolbar "
     "pagination pager skip complementary contentinfo".split()
 )
+# Words that say nothing of what an element holds, as in "comment-list".
+PARTS = set(
+    "area article bar block body bottom box button buttons card container content entry floating form group holder icon icons inline inner "
+    "item items label left link links list main media message outer page panel post posts primary reader right secondary section site slot "
+    "sticky text thread title to top unit user users wrap wrapper".split()
+)
 MAIN = {"article", "main"}
 # Words like "has-sidebar" on these describe the layout of the page.
 FRAMES = MAIN | {"html", "body"}
@@ -58,7 +66,6 @@ LEAST_PAGES = 5
 LOW_IMPORTANCE = 0.3
 # A text of the site is on this share of the pages with its branch, which also bounds the number of such texts.
 LEAST_SHARE = 0.01
-IN_MAIN = re.compile(r"/(?:article|main)\b")
 CHILDREN, TEXTS, BLOCK = range(3)
 # Hosts with more than one in HOT of all pages, of which there are fewer than
 # HOT, are dealt over SALTS tasks each.
@@ -66,16 +73,28 @@ HOT, SALTS = 1000, 256
 
 
 class Block(NamedTuple):
-    """Text of one block: the branch it hangs on, whether in the main element, its text."""
+    """Text of one block: the branch it hangs on, whether in the main element, its text, whether that can be the site's."""
 
-    branch: str
+    branch: int
     main: bool
     text: str
+    removable: bool
 
 
 class Page(NamedTuple):
     blocks: list[Block]
-    children: dict[str, list[str]]
+    children: dict[int, list[str]]
+
+
+class Open(NamedTuple):
+    """An open element: its branch, whether in the main element, dropped, its hinted element or -1, whether a text can be removed."""
+
+    tag: str
+    branch: int
+    main: bool
+    dropped: bool
+    hinted: int
+    removable: bool
 
 
 @dataclass(slots=True)
@@ -91,6 +110,40 @@ def _names(attributes: str) -> str:
     return " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)).lower() if "=" in attributes else ""
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
+
+
+def _mark(branch: int, text: str) -> int:
+    return _hash(f"{branch}\n{text}")
+
+
+# A branch is a hash of the one above it and its own name, so that deep pages take no more memory than flat ones.
+TOP = 0
+PAGE = _mark(TOP, "html")
+BODY = _mark(PAGE, "body")
+
+
+@lru_cache(65536)
+def _inner(branch: int, name: str) -> int:
+    """The branch of a named element on another branch."""
+    return _mark(branch, name)
+
+
+@lru_cache(65536)
+def is_hinted(names: str, main: bool) -> bool:
+    """Whether classes, id or role announce something other than the main text.
+
+    Inside the main element a name must consist of such words: "related-posts"
+    does, while "related-work" can head a section of the article.
+    """
+    for name in names.split() if main else (names,):
+        words = set(re.findall(r"[a-z0-9]+", name))
+        if words & HINTS and (not main or all(word in HINTS or word in PARTS or word.isdigit() for word in words)):
+            return True
+    return False
+
+
 def layout_elements(hinted: list[Hinted], plain: int) -> set[int]:
     """Numbers of the hinted elements that hold the page itself, if ``plain`` characters are outside all of them."""
     size, has_main = [element.size for element in hinted], [element.has_main for element in hinted]
@@ -127,24 +180,25 @@ def parse(source: str) -> Page:
 def _parse(source: str, layout: set[int]) -> tuple[Page, list[Hinted]]:
     """The page and its hinted elements, of which those in ``layout`` are not dropped."""
     blocks: list[Block] = []
-    children: dict[str, list[str]] = {"": []}
-    stack = [("", "", False, False, -1)]  # tag, branch, in main element, dropped, hinted element
+    children: dict[int, list[str]] = {TOP: []}
+    stack = [Open("", TOP, False, False, -1, False)]
+    open_tags: Counter[str] = Counter()
     hinted: list[Hinted] = []
     text: list[str] = []
     place, size = 0, len(source)
 
     def flush() -> None:
         if text:
-            _, branch, main, *_ = stack[-1]
+            inside = stack[-1]
             if words := " ".join(html.unescape("".join(text)).split()):
-                blocks.append(Block(branch, main, words))
+                blocks.append(Block(inside.branch, inside.main, words, inside.removable))
             text.clear()
 
     while place < size:
         found = TAG.search(source, place)
-        if not stack[-1][3]:
+        if not stack[-1].dropped:
             part = source[place : found.start() if found else size]
-            if (number := stack[-1][4]) < 0 or number in layout:
+            if (number := stack[-1].hinted) < 0 or number in layout:
                 text.append(part)
             else:
                 hinted[number].size += len(part.strip())
@@ -154,62 +208,52 @@ def _parse(source: str, layout: set[int]) -> tuple[Page, list[Hinted]]:
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
         if not tag:
             continue
-        if tag in INLINE and not (attributes and HINTS & set(re.findall(r"[a-z0-9]+", _names(attributes)))):
+        if tag in INLINE and not (attributes and is_hinted(_names(attributes), stack[-1].main)):
             if tag == "br":
                 text.append(" ")
-            if not (closing and any(entry[0] == tag for entry in stack)):
+            if not (closing and open_tags[tag]):
                 continue
         flush()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
+            while open_tags[tag]:
+                ended = stack.pop().tag
+                open_tags[ended] -= 1
+                if ended == tag:
                     break
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(source, place)
             place = end.end() if end else size
             continue
-        while stack[-1][0] in ENDS and (ENDS[stack[-1][0]] is None or tag in ENDS[stack[-1][0]]):
-            stack.pop()
+        while stack[-1].tag in ENDS and (ENDS[stack[-1].tag] is None or tag in ENDS[stack[-1].tag]):
+            open_tags[stack.pop().tag] -= 1
         if tag in VOID:
             continue
         names = _names(attributes)
-        _, branch, main, dropped, number = stack[-1]
+        _, branch, main, dropped, number, _ = stack[-1]
         own = f"{tag}.{re.sub(r'[0-9]+', '0', names)}" if names else tag
         if not dropped and (number < 0 or number in layout):
             children.setdefault(branch, []).append(own)
         dropped = dropped or tag in DROPPED
-        if not dropped and names and tag not in FRAMES and HINTS & set(re.findall(r"[a-z0-9]+", names)):
+        if not dropped and names and tag not in FRAMES and is_hinted(names, main):
             hinted.append(Hinted(number))
             number = len(hinted) - 1
         elif not dropped and tag == "main" and number >= 0:
             hinted[number].has_main = True
-        stack.append((tag, f"{branch}/{own}", main or tag in MAIN, dropped, number))
+        branch, main = _inner(branch, own), main or tag in MAIN
+        # Inside an article, only elements with a class of their own can hold text of the site.
+        removable = "." in own if main else branch not in (PAGE, BODY)
+        stack.append(Open(tag, branch, main, dropped, number, removable))
+        open_tags[tag] += 1
     flush()
     return Page(blocks, children), hinted
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
-
-
-def _mark(branch: str, text: str) -> int:
-    return _hash(f"{branch}\n{text}")
-
-
 def main_blocks(page: Page) -> list[Block]:
     """Blocks of the main element, or else of the whole page."""
     return [block for block in page.blocks if block.main] or page.blocks
 
 
-def can_be_removed(branch: str) -> bool:
-    """Whether text of a branch can be that of the site: inside an article only if the branch has a class of its own."""
-    if IN_MAIN.search(branch):
-        return "." in branch.rpartition("/")[2]
-    return branch not in ("", "/html", "/html/body")
-
-
 def shown_on_pages(pages: DataFrame) -> DataFrame:
     """``host, branch, kind, shown, pages``: on how many different pages of a host a branch shows the same.
 
@@ -223,20 +267,20 @@ def shown_on_pages(pages: DataFrame) -> DataFrame:
         for host, source in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             page = parse(source)
             content = _hash("\n".join(block.text for block in main_blocks(page)))
-            texts: dict[str, list[str]] = {}
+            texts: dict[int, list[str]] = {}
             for block in page.blocks:
-                texts.setdefault(block.branch, []).append(block.text)
+                if block.removable:
+                    texts.setdefault(block.branch, []).append(block.text)
             for branch, parts in texts.items():
-                if can_be_removed(branch):
-                    seen.add((host, content, branch, TEXTS, _mark(branch, "\n".join(parts))))
-                    seen.add((host, content, branch, CHILDREN, _hash("\n".join(page.children.get(branch, ())))))
-                    if len(parts) > 1:
-                        seen.update((host, content, branch, BLOCK, _mark(branch, part)) for part in parts)
+                seen.add((host, content, branch, TEXTS, _mark(branch, "\n".join(parts))))
+                seen.add((host, content, branch, CHILDREN, _hash("\n".join(page.children.get(branch, ())))))
+                if len(parts) > 1:
+                    seen.update((host, content, branch, BLOCK, _mark(branch, part)) for part in parts)
         columns = list(zip(*seen)) if seen else ((),) * 5
-        types = (pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64())
+        types = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["host", "content", "branch", "kind", "shown"])
 
-    shown = map_batches(pages.select("host", "html"), convert, "host string, content long, branch string, kind int, shown long")
+    shown = map_batches(pages.select("host", "html"), convert, "host string, content long, branch long, kind int, shown long")
     return shown.distinct().groupBy("host", "branch", "kind", "shown").agg(F.count("*").alias("pages"))
 
 

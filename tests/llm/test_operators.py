@@ -7,6 +7,7 @@ import io
 import os
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import pyarrow as pa
@@ -162,6 +163,24 @@ def test_layout_words_do_not_drop_a_page():
         assert site_style.main_text(page, set()) == text.strip()
 
 
+def test_sections_of_an_article_stay_unless_their_name_says_otherwise():
+    # Invented page.
+    kept = "".join(f"<section class='{name}'><p>About {name}</p></section>" for name in ("related-work", "social-history", "search-results"))
+    gone = "".join(f"<div class='{name}'>Not part of it</div>" for name in ("related-posts", "ad", "share-buttons", "comment-list x", "ad-2"))
+    page = f"<body><div class='social-history'>Outside</div><article>{gone}{kept}</article>"
+    assert site_style.main_text(page, set()) == "About related-work\nAbout social-history\nAbout search-results"
+
+
+def test_deeply_nested_pages_take_little_memory():
+    page = "<div class='a'>" * 20_000 + "Deep" + "</p></span>" * 20_000 + "</div>" * 20_000 + "Top"
+    tracemalloc.start()
+    try:
+        assert site_style.main_text(page, set()) == "Deep\nTop"
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
