@@ -39,12 +39,23 @@ DATE_BITS = math.log2(366 * 120 * 4)
 # Bits for the choice of a kind of segment, so that many short ones don't win.
 SEGMENT_BITS = 2.0
 LONGEST_WORD = 16
+# Words that stand where a credential belongs; they are guessed first.
+PLACEHOLDERS = (
+    "admin api change default demo dummy enter example here insert key me my password please put replace sample secret test the token "
+    "user username value your"
+).split()
+# Blocks of up to this many characters are found when they repeat.
+LONGEST_BLOCK = 16
+# Between words these are easier to guess than other characters.
+SEPARATORS = "_-. "
+# Scheme and host of a web address without a user name are no secret.
+ADDRESS = re.compile(r"https?://[^/?#@]*(?=[/?#]|\Z)", re.I)
 
 
 @lru_cache(maxsize=2)
 def word_costs(rank_file: str) -> dict[str, float]:
-    """Bits per word: the logarithm of its rank among the words of a BPE rank file, most frequent first."""
-    costs: dict[str, float] = {}
+    """Bits per word: the logarithm of its rank, with ``PLACEHOLDERS`` before the words of a BPE rank file, most frequent first."""
+    costs = dict.fromkeys(PLACEHOLDERS, math.log2(len(PLACEHOLDERS)))
     for token in bpe.load(rank_file)._mergeable_ranks:
         word = token.strip().lower()
         if 3 <= len(word) <= LONGEST_WORD and word.isalpha() and word.isascii():
@@ -62,6 +73,8 @@ def _brute_bits(value: str) -> float:
 
 def guess_bits(value: str, words: dict[str, float]) -> float:
     """Bits of the cheapest segmentation of ``value``; time grows with its length."""
+    if address := ADDRESS.match(value):
+        value = value[address.end() :]
     lower, size = value.lower(), len(value)
     dates: dict[int, list[int]] = {}
     for start in range(size):
@@ -70,24 +83,29 @@ def guess_bits(value: str, words: dict[str, float]) -> float:
     brute = _brute_bits(value)
     # plain[i]: best cost of the first i characters; spelled[i]: with a brute-force span at the end.
     plain, spelled = [0.0] + [math.inf] * size, [math.inf] * (size + 1)
-    repeat_start = walk_start = 0
+    walk_start = 0
+    # same[n]: how many of the last characters equal the one n places before them.
+    same = [0] * (LONGEST_BLOCK + 1)
     for end in range(1, size + 1):
         spelled[end] = min(spelled[end - 1], plain[end - 1] + SEGMENT_BITS) + brute
         best = spelled[end]
-        for start in range(max(0, end - LONGEST_WORD), end - 2):
+        for start in range(max(0, end - LONGEST_WORD), end - 1):
             if (cost := words.get(lower[start:end])) is not None:
                 shape = value[start:end]
                 best = min(best, plain[start] + cost + SEGMENT_BITS + (0 if shape.islower() else 1 if shape.istitle() or shape.isupper() else 4))
         for start in dates.get(end, ()):
             best = min(best, plain[start] + DATE_BITS + SEGMENT_BITS)
-        if end > 1:
-            if lower[end - 1] != lower[end - 2]:
-                repeat_start = end - 1
-            if lower[end - 2 : end] not in WALKS:
-                walk_start = end - 1
-        for start in (repeat_start, walk_start):
-            if end - start >= 3:
-                best = min(best, plain[start] + brute + math.log2(end - start) + SEGMENT_BITS)
+        if value[end - 1] in SEPARATORS:
+            best = min(best, plain[end - 1] + math.log2(len(SEPARATORS)) + SEGMENT_BITS)
+        for length in range(1, min(LONGEST_BLOCK, end - 1) + 1):
+            same[length] = same[length] + 1 if lower[end - 1] == lower[end - 1 - length] else 0
+            if same[length] > 1 and (copies := same[length] // length):
+                # The first of the equal blocks is paid for already.
+                best = min(best, plain[end - copies * length] + math.log2(length * (copies + 1)) + SEGMENT_BITS)
+        if end > 1 and lower[end - 2 : end] not in WALKS:
+            walk_start = end - 1
+        if end - walk_start >= 3:
+            best = min(best, plain[walk_start] + brute + math.log2(end - walk_start) + SEGMENT_BITS)
         plain[end] = best
     return plain[size]
 

@@ -75,6 +75,16 @@ def test_guess_cost_tells_secrets_from_words(spark):
     assert (found[1].n_assign, found[1].spans) == (0, "")
 
 
+def test_placeholders_are_no_secrets():
+    # Invented values.
+    words = credentials.word_costs(RANKS)
+    placeholders = ["your_password_here", "changemechangeme", "https://example.com/reset", "x9$" * 6, "your-api-key-here", "replace_me_please",
+                    "<insert-token-here>", "abc123abc123abc123", "****************", "", "_", "https://example.com"]
+    secrets = ["hT7$wq9LmZ", "correct-horse-battery-staple", "https://user:x9$Kq2!vLm7@example.com/", "https://example.com/T0G7XQ2K9fK2mQ7s", "my-K9v$2xQz8w"]
+    assert [value for value in placeholders if credentials.guess_bits(value, words) >= credentials.GUESS_BITS] == []
+    assert [value for value in secrets if credentials.guess_bits(value, words) < credentials.GUESS_BITS] == []
+
+
 def test_secret_with_a_plain_start_is_found_as_a_whole(spark):
     # An invented value.
     rows = [(1, "password: Summer!x9$Kq2vLm7#Tz and more")]
