@@ -5,12 +5,14 @@ A rule is a host and the start of a path, written together as in
 built against every key that any URL of the corpus can ask for: the first
 encodes the listed keys, each further one the keys on which the one before
 errs.  The last has no error, so membership is exact for the corpus, and
-pages are judged without a join.
+pages are judged without a join.  Where one cascade would be too large to
+broadcast, keys are split by hash and each part has a cascade of its own.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -22,8 +24,9 @@ from pyspark.sql import functions as F
 from starmill.llm.texts import map_batches
 from starmill.session import materialize
 
-# 32 MB, room for some 20 million rules; a cascade is broadcast to all executors.
+# 32 MB: about the most bits in the first filter of a cascade, which is broadcast to all executors.
 MOST_BITS = 1 << 28
+COLUMNS = "page_id long, host string, path string, rule string, verdict string"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -37,15 +40,23 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def bits_for(count: int, error: float) -> int:
+    """Bits of a filter with ``count`` strings that accepts this share of the others."""
+    return 64 * math.ceil(max(1, count) * -math.log2(error) / math.log(2) / 64 + 1)
+
+
+def first_error(count: int, others: int) -> float:
+    """Share of errors of the first filter with which a cascade is smallest."""
+    return min(0.5, max(count, 1) / max(others, 1) / math.sqrt(2))
+
+
 class BloomFilter:
     """A set of strings in a fixed number of bits; it may also accept others."""
 
     def __init__(self, count: int, error: float, seed: int) -> None:
         self.seed = seed
         self.probes = max(1, round(-math.log2(error)))
-        self.size = 64 * math.ceil(max(1, count) * -math.log2(error) / math.log(2) / 64 + 1)
-        if self.size > MOST_BITS:
-            raise ValueError(f"{count} keys need {self.size} bits; at most {MOST_BITS} are broadcast")
+        self.size = bits_for(count, error)
         self.words = np.zeros(self.size // 64, np.int64)
 
     def places(self, key: str) -> list[int]:
@@ -98,7 +109,7 @@ def build_cascade(listed: DataFrame, others: DataFrame) -> Cascade:
     levels: list[BloomFilter] = []
     count, rest = listed.count(), others.count()
     while count:
-        error = 0.5 if levels else min(0.5, max(count, 1) / max(rest, 1) / math.sqrt(2))
+        error = 0.5 if levels else first_error(count, rest)
         levels.append(fill(BloomFilter(count, error, seed=len(levels)), listed))
         listed, others = materialize(accepted(others, levels[-1])), listed
         count, rest = listed.count(), count
@@ -139,24 +150,42 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     universe = materialize(
         urls.select(F.explode("keys").alias("key")).distinct().join(rules.withColumnRenamed("rule", "key"), "key", "left")
     )
-    cascades = {
-        verdict: build_cascade(universe.where(F.col("verdict") == verdict), universe.where(~F.col("verdict").eqNullSafe(verdict)))
-        for verdict in ("block", "allow")
-    }
-    return map_batches(urls, _judge(pages, cascades, default), "page_id long, host string, path string, rule string, verdict string")
-
-
-def _judge(pages: DataFrame, cascades: dict[str, Cascade], default: str) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    counts = dict(universe.groupBy("verdict").count().collect())
+    total = sum(counts.values())
+    sizes = [bits_for(n, first_error(n, total - n)) for verdict, n in counts.items() if verdict]
+    parts = math.ceil(max(sizes, default=1) / MOST_BITS)
+    judged = urls.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+    for part in range(parts):
+        own = universe.where(F.crc32("key") % parts == part) if parts > 1 else universe
+        cascades = {
+            verdict: build_cascade(own.where(F.col("verdict") == verdict), own.where(~F.col("verdict").eqNullSafe(verdict)))
+            for verdict in ("block", "allow")
+        }
+        if part + 1 < parts:
+            # Executors hold the filters of one part at a time.
+            judged = materialize(map_batches(judged, _judge(pages, cascades, part, parts), f"{COLUMNS}, keys array<string>"))
+    return map_batches(judged, _judge(pages, cascades, parts - 1, parts), COLUMNS)
+
+
+def _judge(pages: DataFrame, cascades: dict[str, Cascade], part: int, parts: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Finds the longest rule among the keys of one part, unless a longer one is known."""
     shared = pages.sparkSession.sparkContext.broadcast(cascades)
 
+    def longest(keys: list[str], rule: str | None, verdict: str) -> tuple[str | None, str]:
+        for key in keys:
+            if key == rule:
+                break
+            if parts == 1 or zlib.crc32(key.encode()) % parts == part:
+                for found, cascade in shared.value.items():
+                    if key in cascade:
+                        return key, found
+        return rule, verdict
+
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [
-            next(((key, verdict) for key in keys for verdict, cascade in shared.value.items() if key in cascade), (None, default))
-            for keys in batch["keys"].to_pylist()
-        ]
-        return pa.record_batch(
-            [batch["page_id"], batch["host"], batch["path"], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.string())],
-            ["page_id", "host", "path", "rule", "verdict"],
-        )
+        known = (batch[name].to_pylist() for name in ("keys", "rule", "verdict"))
+        found = [longest(*row) for row in zip(*known)]
+        columns = [pa.array([row[i] for row in found], pa.string()) for i in (0, 1)]
+        values = {"page_id": batch["page_id"], "host": batch["host"], "path": batch["path"], "rule": columns[0], "verdict": columns[1]}
+        return pa.record_batch(values if part + 1 == parts else values | {"keys": batch["keys"]})
 
     return convert

@@ -104,7 +104,9 @@ def test_contained_items(spark, docs, texts):
     assert decontamination.find_contained(more, items.limit(0)).count() == 0
 
 
-def test_url_rules_against_a_plain_lookup(spark):
+@pytest.mark.parametrize("most_bits", [url_filter.MOST_BITS, 40])
+def test_url_rules_against_a_plain_lookup(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(url_filter, "MOST_BITS", most_bits)
     rules = {"com/": "allow", "a.com/en/": "block", "www.a.com/en/": "allow", "net/x/": "block"}
     urls = [f"http{s}://{host}{path}" for s in ("", "s") for host in ("a.com", "WWW.A.com", "b.a.com", "xa.com", "q.net", "com") for path in ("", "/", "/en/1", "/en", "/x/?q", "#/en/", "?/x/")]
     urls += [None, "", "no scheme", "x://", "http://b.com/://a.com/en/"]
