@@ -8,6 +8,7 @@ import os
 import random
 import re
 import tracemalloc
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -271,6 +272,32 @@ def test_repeated_bytes_against_all_strings(docs, texts):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_a_passage_quoted_by_very_many_texts_is_not_indexed_as_one_group(spark, monkeypatch):
+    rng = random.Random(5)
+    letters = lambda size: "".join(rng.choices("abcdefgh", k=size))
+    quote, largest = letters(150), []
+    texts = [letters(300) + quote + letters(300) for _ in range(1500)]
+    # Made-up texts: the last ones repeat 400 to 560 bytes around the quote, and one is a copy.
+    for number, size in enumerate((249, 250, 251, 330, 410)):
+        before = rng.randrange(size // 2, min(size, 300))
+        shared = texts[number][300 - before : 450 + size - before]
+        texts.append(letters(310 - before) + shared + letters(290 - size + before + 200))
+    texts.append(texts[9])
+
+    def spy(df, key, *rest, run=repeats.over_runs):
+        largest.append(df.groupBy(key).count().agg(F.max("count")).first()[0])
+        return run(df, key, *rest)
+
+    monkeypatch.setattr(repeats, "over_runs", spy)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.kept.decode() for row in repeats.drop_repeated_bytes(docs).collect()}
+    count = Counter(text[start : start + 400] for text in texts for start in range(len(text) - 399))
+    for number, text in enumerate(texts):
+        gone = {p for s in range(len(text) - 399) if count[text[s : s + 400]] > 1 for p in range(s, s + 400)}
+        assert found[number] == "".join(c for p, c in enumerate(text) if p not in gone)
+    assert sum(found[number] != text for number, text in enumerate(texts)) == 10 and max(largest) < 1000
+
+
 def test_quality_measures_and_verdict(spark, docs, texts):
     for row, (_, text) in zip(quality.features(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)).collect(), texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
