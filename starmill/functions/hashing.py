@@ -32,9 +32,12 @@ def sha256_hex(col: Column | str) -> Column:
     return F.sha2(_as_col(col), 256)
 
 
+def _joined_text(columns: Sequence[Column | str], separator: str) -> Column:
+    return F.concat_ws(separator, *[F.coalesce(_as_text(c), F.lit("")) for c in columns])
+
+
 def _joined_hash(columns: Sequence[Column | str], separator: str) -> Column:
-    parts = [F.coalesce(_as_text(c), F.lit("")) for c in columns]
-    return F.sha2(F.concat_ws(separator, *parts), 256)
+    return F.sha2(_joined_text(columns, separator), 256)
 
 
 def attribute_hash(columns: Sequence[Column | str]) -> Column:
@@ -42,6 +45,11 @@ def attribute_hash(columns: Sequence[Column | str]) -> Column:
     return _joined_hash(columns, ATTRIBUTE_SEPARATOR)
 
 
+def transaction_text(columns: Sequence[Column | str]) -> Column:
+    """What ``transaction_hash`` digests: equal for the same rows, and shorter to move."""
+    return _joined_text(columns, TRANSACTION_SEPARATOR)
+
+
 def transaction_hash(columns: Sequence[Column | str]) -> Column:
     """Idempotency key of a fact row, joined by '|'."""
     return _joined_hash(columns, TRANSACTION_SEPARATOR)

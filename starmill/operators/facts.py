@@ -17,13 +17,14 @@ date" is an equi-join on the natural key with a range predicate.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_key, utc_instant
-from starmill.functions.hashing import resolution_hash, transaction_hash
+from starmill.functions.hashing import resolution_hash, transaction_hash, transaction_text
 from starmill.operators.joins import lookup_join
 from starmill.operators.keys import pick_greatest
 from starmill.specs import DimensionLookup, FactSpec
@@ -69,9 +70,26 @@ def batch_loads(silver: DataFrame, spec: FactSpec, batch_order: Column, loaded_o
     ``batch_order`` and ``loaded_on`` are expressions of ``batch_id``; they
     are added after the reduction, once per group instead of once per row.
     """
-    hashed = with_transaction_hash(silver, spec).drop("processed_date")
-    picked = pick_greatest(hashed, ["batch_id", "transaction_hash"], list(spec.dedupe_order))
-    return picked.withColumns({"_bo": batch_order, "_loaded_on": loaded_on})
+    named = silver.drop("processed_date").withColumn("_transaction", transaction_text(spec.hash_columns))
+    picked = pick_greatest(named, ["batch_id", "_transaction"], list(spec.dedupe_order)).drop("_transaction")
+    return with_transaction_hash(picked, spec).withColumns({"_bo": batch_order, "_loaded_on": loaded_on})
+
+
+def latest_batch_rows(silver: DataFrame, spec: FactSpec, loaded_on: Column) -> DataFrame:
+    """The row that stays of each transaction once all batches have loaded in name order.
+
+    These are the rows that ``latest_loads`` picks of ``batch_loads``, found in
+    one reduction and before any key is looked up.
+    """
+    named = silver.drop("processed_date").withColumn("_transaction", transaction_text(spec.hash_columns))
+    picked = pick_greatest(named, ["_transaction"], ["batch_id", *spec.dedupe_order])
+    return picked.drop("_transaction").withColumns({"_bo": F.col("batch_id"), "_loaded_on": loaded_on})
+
+
+def loads_of(silver: DataFrame, rows: DataFrame, spec: FactSpec) -> DataFrame:
+    """The Silver rows of the transactions in ``rows``, from all batches."""
+    wanted = rows.select(transaction_text(spec.hash_columns).alias("_wanted"))
+    return silver.join(wanted, transaction_text(spec.hash_columns) == F.col("_wanted"), "left_semi")
 
 
 def version_chain(dimension_versions: DataFrame, lookup: DimensionLookup) -> DataFrame:
@@ -93,15 +111,31 @@ def version_chain(dimension_versions: DataFrame, lookup: DimensionLookup) -> Dat
     return dimension_versions.where(F.col(lookup.surrogate_key) != lookup.unknown_key).select(*cols)
 
 
-def _valid_on(date_col: Column, as_of: Column | None) -> Column:
+def _valid_on(date_col: Column, as_of: Column | None, version: Callable[[str], Column] = F.col) -> Column:
     """Version covers ``date_col`` as the dimension stood on ``as_of``."""
-    covers = (F.col("_v_from") <= date_col) & (date_col <= F.col("_v_to"))
+    covers = (version("_v_from") <= date_col) & (date_col <= version("_v_to"))
     if as_of is None:
         return covers
-    known = F.col("_v_loaded_on").isNull() | (F.col("_v_loaded_on") <= as_of)
-    successor_unknown = F.col("_v_next_loaded_on").isNull() | (F.col("_v_next_loaded_on") > as_of)
-    still_open = F.col("_v_next_from").isNull() | successor_unknown | (date_col < F.col("_v_next_from"))
-    return known & (F.col("_v_from") <= date_col) & still_open
+    known = version("_v_loaded_on").isNull() | (version("_v_loaded_on") <= as_of)
+    successor_unknown = version("_v_next_loaded_on").isNull() | (version("_v_next_loaded_on") > as_of)
+    still_open = version("_v_next_from").isNull() | successor_unknown | (date_col < version("_v_next_from"))
+    return known & (version("_v_from") <= date_col) & still_open
+
+
+# The date as of which a dimension is taken, from the columns of a member's version.
+KnownOn = Callable[[Callable[[str], Column]], Column]
+
+
+def as_loaded(version: Callable[[str], Column]) -> Column:
+    """Each row sees the dimensions as they stood when its batch loaded."""
+    return F.col("_loaded_on")
+
+
+def _flagged(keyed: DataFrame, spec: FactSpec) -> DataFrame:
+    flag = F.lit(False)
+    for lookup in spec.dimensions:
+        flag = flag | (F.col(lookup.surrogate_key) == lookup.unknown_key)
+    return keyed.withColumns({"needs_resolution": flag, "date_key": date_key(spec.transaction_date_column)})
 
 
 def lookup_key(
@@ -132,52 +166,49 @@ def key_batch_loads(
     spec: FactSpec,
     as_of: Column | str | None = "_loaded_on",
 ) -> DataFrame:
-    """Key every load against each dimension as it stood on the load date."""
+    """Key every load against each dimension as it stood on the load date.
+
+    The hash is made anew after the joins, so that they don't move it.
+    """
     if isinstance(as_of, str):
         as_of = F.col(as_of)
-    keyed = loads
+    keyed = loads.drop("transaction_hash")
     for lookup in spec.dimensions:
         keyed = lookup_key(
             keyed, chains[lookup.name], lookup, spec.transaction_date_column, as_of,
-            salt_by=F.xxhash64("transaction_hash", "batch_id"),
+            salt_by=F.xxhash64(*spec.hash_columns, "batch_id"),
         )
-    flag = F.lit(False)
-    for lookup in spec.dimensions:
-        flag = flag | (F.col(lookup.surrogate_key) == lookup.unknown_key)
-    return keyed.withColumns(
-        {"needs_resolution": flag, "date_key": date_key(spec.transaction_date_column)}
-    )
+    return with_transaction_hash(_flagged(keyed, spec), spec)
 
 
-def repair_keys(
-    rows: DataFrame,
-    chains: dict[str, DataFrame],
-    spec: FactSpec,
-    as_of: Column | None = None,
-) -> DataFrame:
-    """Look unknown keys up again and recompute ``needs_resolution``.
+def member_versions(chain: DataFrame) -> DataFrame:
+    """A version chain with one row per member, which holds all its versions."""
+    versions = F.struct(*[c for c in chain.columns if c != "_v_nk"])
+    return chain.groupBy("_v_nk").agg(F.array_sort(F.collect_list(versions)).alias("_versions"))
+
 
-    For rows of the latest load this equals patching through the bridge: the
-    row's pending entries carry exactly its natural keys and date, and only
-    unknown keys are touched.  Each dimension is one join whose condition
-    only lets rows with an unknown key match, so no branch of the plan is
-    evaluated twice.
+def key_rows(rows: DataFrame, members: dict[str, DataFrame], spec: FactSpec, *known: KnownOn | None) -> DataFrame:
+    """Add every dimension's key, its hash and flag to each row, with one join per dimension.
+
+    ``members`` come from ``member_versions``.  Each of ``known`` gives the
+    date as of which a dimension is taken, or is None for the dimension as
+    stored; a later one only counts where the earlier ones find no version.
+    The hash is added last, so that it isn't moved by the joins.
     """
-    repaired = rows
+    date = F.col(spec.transaction_date_column)
+    keyed = rows
     for lookup in spec.dimensions:
-        key = F.col(lookup.surrogate_key)
-        residual = (key == F.lit(lookup.unknown_key)) & _valid_on(F.col(spec.transaction_date_column), as_of)
         joined = lookup_join(
-            repaired, chains[lookup.name], lookup.natural_key_source, "_v_nk", residual, "left",
-            salt_by=F.xxhash64("transaction_hash"),
+            keyed, members[lookup.name], lookup.natural_key_source, "_v_nk", None, "left",
+            salt_by=F.xxhash64(*spec.hash_columns),
         )
-        repaired = joined.withColumn(
-            lookup.surrogate_key, F.coalesce(F.col("_v_key"), key).cast("bigint")
-        ).select(*rows.columns)
-    flag = F.lit(False)
-    for lookup in spec.dimensions:
-        flag = flag | (F.col(lookup.surrogate_key) == lookup.unknown_key)
-    return repaired.withColumn("needs_resolution", flag)
+        found = [
+            F.get(F.filter("_versions", lambda v: _valid_on(date, as_of and as_of(v.getField), v.getField)), F.lit(0))["_v_key"]
+            for as_of in known
+        ]
+        key = F.coalesce(*found, F.lit(lookup.unknown_key)).cast("bigint")
+        keyed = joined.select(*keyed.columns, key.alias(lookup.surrogate_key))
+    return with_transaction_hash(_flagged(keyed, spec), spec)
 
 
 def latest_loads(keyed: DataFrame) -> DataFrame:

@@ -137,9 +137,8 @@ def nightly_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     dimension stood on that date.
     """
     r = WarehouseReplay(spark, folder)
-    as_of = F.greatest(F.col("_loaded_on"), F.col("_v_first_loaded_on"))
-    repaired = fx.repair_keys(r.latest_rows, r.load_chains, SALES_FACT, as_of)
-    return fx.project_fact(repaired, SALES_FACT, r.now)
+    first_night = lambda version: F.greatest(F.col("_loaded_on"), version("_v_first_loaded_on"))
+    return fx.project_fact(r.latest_rows(fx.as_loaded, first_night), SALES_FACT, r.now)
 
 
 def outdated_fact_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,19 +125,32 @@ class WarehouseReplay:
         return session.materialize(fx.key_batch_loads(loads, self.load_chains, SALES_FACT))
 
     @cached_property
-    def latest_rows(self) -> DataFrame:
-        """Per transaction, the load of the latest batch."""
-        return fx.latest_loads(self.keyed_loads)
+    def members(self) -> dict[str, DataFrame]:
+        """Every member's versions in one row; stored, so that joins know their size."""
+        return {name: session.materialize(fx.member_versions(chain)) for name, chain in self.load_chains.items()}
+
+    def latest_rows(self, *known: fx.KnownOn | None) -> DataFrame:
+        """Per transaction, the row of the latest batch, keyed as of the dates ``known`` (see ``key_rows``)."""
+        latest = fx.latest_batch_rows(self.silver_sales, SALES_FACT, file_date("batch_id"))
+        return fx.key_rows(latest, self.members, SALES_FACT, *known)
+
+    @cached_property
+    def late_loads(self) -> DataFrame:
+        """All loads of the transactions whose latest load missed a key; only they are in the bridge."""
+        late = session.materialize(self.latest_rows(fx.as_loaded).where("needs_resolution").select(*SALES_FACT.hash_columns))
+        silver = fx.loads_of(self.silver_sales, late, SALES_FACT)
+        loads = fx.batch_loads(silver, SALES_FACT, F.col("batch_id"), file_date("batch_id"))
+        return session.materialize(fx.key_batch_loads(loads, self.load_chains, SALES_FACT))
 
     @cached_property
     def fact_loaded(self) -> DataFrame:
         """The fact after every sales batch loaded, before late-key repair."""
-        return fx.project_fact(self.latest_rows, SALES_FACT, self.now)
+        return fx.project_fact(self.latest_rows(fx.as_loaded), SALES_FACT, self.now)
 
     @cached_property
     def bridge_loaded(self) -> DataFrame:
         """The bridge after every sales batch loaded, before late-key repair."""
-        return fx.bridge_history(self.keyed_loads, SALES_FACT, self.now)
+        return fx.bridge_history(self.late_loads, SALES_FACT, self.now)
 
     @cached_property
     def stored_bridge(self) -> DataFrame:
@@ -156,8 +169,7 @@ class WarehouseReplay:
         :meth:`resolution`), but computed straight from the latest loads, so
         reports on the fact do not need the bridge.
         """
-        repaired = fx.repair_keys(self.latest_rows, self.final_chains, SALES_FACT)
-        return fx.project_fact(repaired, SALES_FACT, self.now)
+        return fx.project_fact(self.latest_rows(fx.as_loaded, None), SALES_FACT, self.now)
 
     @cached_property
     def bridge(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from starmill import session
 from starmill.plans import gold, operations, reports
 from starmill.plans.replay import WarehouseReplay
 
@@ -43,3 +44,10 @@ def test_log_filters_reach_the_scan(spark, small):
 def test_lookup_plan_broadcasts_small_dimensions(spark, small):
     text = plan_text(gold.lookup_customer_key_as_of(spark, small))
     assert "BroadcastHashJoin" in text
+
+
+def test_the_fact_is_built_without_storing_every_load(spark, small, monkeypatch):
+    stored, materialize = [], session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    assert "transaction_hash" in WarehouseReplay(spark, small).fact.columns
+    assert stored and not [columns for columns in stored if "sales_id" in columns]
