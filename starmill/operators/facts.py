@@ -27,6 +27,7 @@ from starmill.functions.dates import date_key, utc_instant
 from starmill.functions.hashing import resolution_hash, transaction_hash, transaction_text
 from starmill.operators.joins import lookup_join
 from starmill.operators.keys import pick_greatest
+from starmill.session import materialize
 from starmill.specs import DimensionLookup, FactSpec
 
 PENDING, RESOLVED = "PENDING", "RESOLVED"
@@ -428,23 +429,31 @@ def outdated_keys(fact: DataFrame, dimensions: dict[str, DataFrame], spec: FactS
     One row per fact and dimension, with the key that covers the date now.
     Facts with an unknown key aren't outdated.
     """
-    found = None
+    covers = F.col("_date").between(F.col("_from"), F.col("_to"))
+    date = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("_date")
+    facts = fact.select("transaction_hash", date, *[lookup.surrogate_key for lookup in spec.dimensions], amount)
+    versions, members = {}, []
     for lookup in spec.dimensions:
-        key = F.col(lookup.surrogate_key)
-        versions = dimensions[lookup.name].where(key != lookup.unknown_key)
+        key, member = F.col(lookup.surrogate_key), f"_{lookup.name}"
         period = [F.col(lookup.effective_from).alias("_from"), F.col(lookup.effective_to).alias("_to")]
-        named = versions.select(F.col(lookup.natural_key_dimension).alias("_member"), key.alias("_key"), *period)
-        covers = F.col("_date").between(F.col("_from"), F.col("_to"))
-        facts = fact.where(key != lookup.unknown_key).select(
+        known = dimensions[lookup.name].where(key != lookup.unknown_key)
+        versions[lookup.name] = known.select(F.col(lookup.natural_key_dimension).alias(member), key.alias("_version"), *period)
+        stored = facts.withColumn("_stored", F.when(key != lookup.unknown_key, key))
+        facts = lookup_join(
+            stored, versions[lookup.name], "_stored", "_version", ~covers, "left", salt_by=F.xxhash64("transaction_hash")
+        ).select(*facts.columns, member)
+        members.append(member)
+    # Few facts are left, and both dimensions look for the version that is valid now.
+    moved = materialize(facts.where(F.coalesce(*members).isNotNull()))
+    found = None
+    for lookup in spec.dimensions:
+        rows = moved.join(versions[lookup.name], f"_{lookup.name}").where(covers).select(
             "transaction_hash",
             F.lit(lookup.name).alias("dimension_name"),
-            key.alias("stored_key"),
-            F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("_date"),
+            F.col(lookup.surrogate_key).alias("stored_key"),
+            F.col("_version").alias("valid_key"),
             amount,
         )
-        moved = facts.join(named, F.col("stored_key") == F.col("_key")).where(~covers).drop("_key", "_from", "_to")
-        valid = moved.join(named, "_member").where(covers)
-        rows = valid.select("transaction_hash", "dimension_name", "stored_key", F.col("_key").alias("valid_key"), amount)
         found = rows if found is None else found.unionByName(rows)
     return found
 

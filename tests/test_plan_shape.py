@@ -51,3 +51,7 @@ def test_the_fact_is_built_without_storing_every_load(spark, small, monkeypatch)
     monkeypatch.setattr(session, "materialize", lambda df: stored.append(df.columns) or materialize(df))
     assert "transaction_hash" in WarehouseReplay(spark, small).fact.columns
     assert stored and not [columns for columns in stored if "sales_id" in columns]
+
+
+def test_outdated_keys_evaluate_the_fact_once(spark, small):
+    assert "date_key" not in plan_text(gold.outdated_fact_keys(spark, small))
