@@ -105,11 +105,11 @@ def rebuilt_dimension(staged: DataFrame, spec: Scd2Spec) -> DataFrame:
     return numbered.select(*dimension_columns(spec)).unionByName(unknown_member(staged.sparkSession, spec))
 
 
-def rebuild_gold(wh: Warehouse, customers: DataFrame, products: DataFrame, loads: DataFrame, now: dt.datetime) -> None:
+def rebuild_gold(wh: Warehouse, customers: DataFrame, products: DataFrame, sales: DataFrame, now: dt.datetime) -> None:
     """Write both dimensions, the sales fact and its bridge anew, each replaced as a whole.
 
-    ``customers`` and ``products`` are staged Silver rows, ``loads`` the
-    transactions of every sales batch.  Rebuilding again changes nothing.
+    ``customers`` and ``products`` are staged Silver rows, ``sales`` the latest
+    row of every transaction.  Rebuilding again changes nothing.
     """
     run_id, started = str(uuid.uuid4()), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     target, pipeline = SALES_FACT.target_table, "rebuild_gold"
@@ -118,8 +118,8 @@ def rebuild_gold(wh: Warehouse, customers: DataFrame, products: DataFrame, loads
         for name, spec, staged in (("customer", CUSTOMER_DIMENSION, customers), ("product", PRODUCT_DIMENSION, products)):
             wh.overwrite(rebuilt_dimension(staged, spec), "gold", spec.target_table)
             dimensions[name] = wh.read("gold", spec.target_table)
-        chains = {lookup.name: fx.version_chain(dimensions[lookup.name], lookup) for lookup in SALES_FACT.dimensions}
-        keyed = session.materialize(fx.key_batch_loads(fx.latest_loads(loads), chains, SALES_FACT, as_of=None))
+        members = {lookup.name: fx.member_versions(fx.version_chain(dimensions[lookup.name], lookup)) for lookup in SALES_FACT.dimensions}
+        keyed = session.materialize(fx.key_rows(sales, members, SALES_FACT, None))
         wh.overwrite(fx.project_fact(keyed, SALES_FACT, now).hint("rebalance", "fact_batch_id"), "gold", target)
         wh.overwrite(fx.bridge_entries(keyed, SALES_FACT, now), "gold", SALES_FACT.bridge_table)
         references = {"dim_customer": dimensions["customer"], "dim_product": dimensions["product"]}
@@ -138,6 +138,6 @@ def rebuild_gold(wh: Warehouse, customers: DataFrame, products: DataFrame, loads
 def rebuild_gold_from_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact after rebuilding Gold from the whole Silver history at once."""
     r, wh = WarehouseReplay(spark, folder), fresh_warehouse(spark)
-    loads = fx.batch_loads(r.silver_sales, SALES_FACT, F.col("batch_id"), file_date("batch_id"))
-    rebuild_gold(wh, r.staged_customers, r.staged_products, loads, r.now)
+    latest = fx.latest_batch_rows(r.silver_sales, SALES_FACT, file_date("batch_id"))
+    rebuild_gold(wh, r.staged_customers, r.staged_products, latest, r.now)
     return wh.read("gold", SALES_FACT.target_table).select(*fx.fact_columns(SALES_FACT))
