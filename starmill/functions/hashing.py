@@ -32,6 +32,19 @@ def sha256_hex(col: Column | str) -> Column:
     return F.sha2(_as_col(col), 256)
 
 
+def packed_digest(col: Column | str) -> Column:
+    """A hexadecimal digest as bytes, half as long to move; any other text stays as it is."""
+    text = _as_col(col)
+    same = F.lower(F.hex(F.unhex(text))).eqNullSafe(text)
+    return F.struct(F.when(same, F.unhex(text)).alias("digest"), F.when(~same, text).alias("text"))
+
+
+def unpacked_digest(col: Column | str) -> Column:
+    """The text that ``packed_digest`` was given."""
+    packed = _as_col(col)
+    return F.coalesce(F.lower(F.hex(packed["digest"])), packed["text"])
+
+
 def _joined_text(columns: Sequence[Column | str], separator: str) -> Column:
     return F.concat_ws(separator, *[F.coalesce(_as_text(c), F.lit("")) for c in columns])
 

@@ -21,7 +21,7 @@ from starmill.sources import incremental, paged_api
 from starmill.sources.files import read_landed, read_table
 from starmill.sources.landing import land_files, land_named_files
 from starmill.streaming.arrival import ingest_on_arrival
-from starmill.warehouse import Warehouse
+from starmill.warehouse import Warehouse, clustered
 
 SALES_TEXT_COLUMNS = [f.name for f in SALES_DATASET.source_schema.fields]
 
@@ -156,10 +156,12 @@ def compact_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """The loaded fact, written with many small files, then compacted and read back."""
     r = WarehouseReplay(spark, folder)
     wh = fresh_warehouse(spark)
-    fact = session.materialize(r.fact_loaded)
     # Up to three files per batch partition, as many small loads would leave.
-    scattered = fact.repartition(24, "fact_batch_id", F.pmod(F.xxhash64("transaction_hash"), F.lit(3)))
-    wh.append(scattered, "gold", "fact_sales")
+    parts = max(24, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = r.latest_rows(fx.as_loaded).drop("transaction_hash")
+    scattered = rows.repartition(parts, "batch_id", F.pmod(F.xxhash64(*SALES_FACT.hash_columns), F.lit(3)))
+    # The hash is made where the rows are written, so that it isn't moved.
+    wh.append(fx.project_fact(fx.with_transaction_hash(scattered, SALES_FACT), SALES_FACT, r.now), "gold", "fact_sales")
     compact(wh, "gold", "fact_sales")
     return wh.read("gold", "fact_sales").select(*fx.fact_columns(SALES_FACT))
 
@@ -186,7 +188,7 @@ def compact(
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     target = f"{wh.path(layer, name)}__compacted_{version}"
     (
-        current.hint("rebalance", *table.partition_by)
+        clustered(current, table.partition_by)
         .sortWithinPartitions(*table.partition_by)
         .write.option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(*table.partition_by)

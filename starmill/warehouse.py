@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmill import model, session
+from starmill.functions.hashing import packed_digest, unpacked_digest
 from starmill.operators.scd2 import dimension_schema
 from starmill.operators.standardize import standardize
 from starmill.specs import DatasetSpec
@@ -175,6 +176,17 @@ TABLES: list[TableDef] = [
 ]
 
 
+def clustered(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``df`` with rows that are equal in ``columns`` together, in few, even pieces.
+
+    Adaptive execution splits a piece where one value is hot and merges small
+    ones.  Hashes are moved as bytes.
+    """
+    hashes = [f.name for f in df.schema.fields if f.name.endswith("_hash") and f.name not in columns and f.dataType == T.StringType()]
+    moved = df.withColumns({c: packed_digest(c) for c in hashes}).hint("rebalance", *columns)
+    return moved.withColumns({c: unpacked_digest(c) for c in hashes})
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 

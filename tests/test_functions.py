@@ -22,6 +22,7 @@ from starmill.functions import (
     zone_wall_clock,
 )
 from starmill.functions.dates import iso_week_start
+from starmill.functions.hashing import packed_digest, unpacked_digest
 
 
 def sha(text: str) -> str:
@@ -46,6 +47,14 @@ def test_resolution_hash_skips_null_key(spark):
     assert rows == [sha("h|customer"), sha("h|customer|")]
 
 
+def test_packed_digests_keep_every_text(spark):
+    texts = [sha("a"), sha("a").upper(), "abc", "h1", "", "UNKNOWN", None]
+    df = spark.createDataFrame([(text,) for text in texts], "v string").select("v", packed_digest("v").alias("p"))
+    rows = df.select("p.digest", unpacked_digest("p").alias("v")).collect()
+    assert [row.v for row in rows] == texts
+    assert bytes(rows[0].digest) == hashlib.sha256(b"a").digest() and rows[1].digest is None
+
+
 def test_masks(spark):
     names = ["A", "AB", "Abcd", "ßimama", "", None]
     df = spark.createDataFrame([(n,) for n in names], "v string")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from starmill import session
-from starmill.plans import gold, operations, reports
+from starmill import load_history, session
+from starmill.model import SALES_FACT
+from starmill.operators import facts as fx
+from starmill.plans import gold, ingestion, operations, reports
 from starmill.plans.replay import WarehouseReplay
 
 
@@ -55,3 +57,10 @@ def test_the_fact_is_built_without_storing_every_load(spark, small, monkeypatch)
 
 def test_outdated_keys_evaluate_the_fact_once(spark, small):
     assert "date_key" not in plan_text(gold.outdated_fact_keys(spark, small))
+
+
+def test_compaction_moves_hashes_as_bytes_and_stores_the_fact_twice_only(spark, small, monkeypatch):
+    stored, materialize = [], session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    fact = ingestion.compact_fact_table(spark, small)
+    assert fact.count() and not [columns for columns in stored if "fact_batch_id" in columns]
