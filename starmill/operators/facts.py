@@ -27,6 +27,7 @@ from starmill.functions.dates import date_key, utc_instant
 from starmill.functions.hashing import resolution_hash, transaction_hash, transaction_text
 from starmill.operators.joins import lookup_join
 from starmill.operators.keys import pick_greatest
+from starmill.operators.scd2 import UNKNOWN_TEXT
 from starmill.session import materialize
 from starmill.specs import DimensionLookup, FactSpec
 
@@ -182,6 +183,12 @@ def key_batch_loads(
     return with_transaction_hash(_flagged(keyed, spec), spec)
 
 
+def describe_versions(chain: DataFrame, attributes: DataFrame, lookup: DimensionLookup) -> DataFrame:
+    """Add the columns of ``attributes``, which has one row per version, to a version chain."""
+    described = attributes.drop(lookup.natural_key_dimension)
+    return chain.join(described, chain["_v_key"] == described[lookup.surrogate_key]).drop(lookup.surrogate_key)
+
+
 def member_versions(chain: DataFrame) -> DataFrame:
     """A version chain with one row per member, which holds all its versions."""
     versions = F.struct(*[c for c in chain.columns if c != "_v_nk"])
@@ -194,6 +201,7 @@ def key_rows(rows: DataFrame, members: dict[str, DataFrame], spec: FactSpec, *kn
     ``members`` come from ``member_versions``.  Each of ``known`` gives the
     date as of which a dimension is taken, or is None for the dimension as
     stored; a later one only counts where the earlier ones find no version.
+    Attributes from ``describe_versions`` are added too, UNKNOWN where the key is.
     The hash is added last, so that it isn't moved by the joins.
     """
     date = F.col(spec.transaction_date_column)
@@ -204,11 +212,17 @@ def key_rows(rows: DataFrame, members: dict[str, DataFrame], spec: FactSpec, *kn
             salt_by=F.xxhash64(*spec.hash_columns),
         )
         found = [
-            F.get(F.filter("_versions", lambda v: _valid_on(date, as_of and as_of(v.getField), v.getField)), F.lit(0))["_v_key"]
+            F.get(F.filter("_versions", lambda v: _valid_on(date, as_of and as_of(v.getField), v.getField)), F.lit(0))
             for as_of in known
         ]
-        key = F.coalesce(*found, F.lit(lookup.unknown_key)).cast("bigint")
-        keyed = joined.select(*keyed.columns, key.alias(lookup.surrogate_key))
+        version = F.col("_version")
+        key = F.coalesce(version["_v_key"], F.lit(lookup.unknown_key)).cast("bigint")
+        attributes = [c for c in members[lookup.name].schema["_versions"].dataType.elementType.names if not c.startswith("_v_")]
+        keyed = joined.select(*keyed.columns, F.coalesce(*found).alias("_version")).select(
+            *keyed.columns,
+            key.alias(lookup.surrogate_key),
+            *[F.when(version.isNull(), UNKNOWN_TEXT).otherwise(version[c]).alias(c) for c in attributes],
+        )
     return with_transaction_hash(_flagged(keyed, spec), spec)
 
 

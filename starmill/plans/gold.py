@@ -154,20 +154,33 @@ MART_COLUMNS = [
 ]
 
 
-def sales_mart(fact: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every fact with its members' attributes at the time of sale and now; no customer names."""
+def mart_attributes(customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """Per dimension, what the sales table tells of each version; no customer names."""
     customer, product = SALES_FACT.dimensions
-    buyers = fx.with_current_attributes(customers, customer, {"region": "current_region", "channel": "current_channel"})
-    goods = fx.with_current_attributes(products, product, {"brand": "", "category": "", "status": "current_status"})
+    return {
+        "customer": fx.with_current_attributes(customers, customer, {"region": "current_region", "channel": "current_channel"}),
+        "product": fx.with_current_attributes(products, product, {"brand": "", "category": "", "status": "current_status"}),
+    }
+
+
+def sales_mart(sold: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every fact with its members' attributes at the time of sale and now.
+
+    ``sold`` are keyed rows with the attributes of their versions, which the
+    key lookup finds along with the key: sales meet each dimension once.
+    """
+    members = {d.natural_key_source: F.when(F.col(d.surrogate_key) == d.unknown_key, "UNKNOWN").otherwise(F.col(d.natural_key_source))
+               for d in SALES_FACT.dimensions}
     days = calendar.select("date_key", F.col("calendar_date").alias("order_date"))
-    flat = fact.join(buyers, "customer_key", "left").join(goods, "product_key", "left").join(days, "date_key", "left")
+    flat = sold.withColumns(members).drop("order_date").join(F.broadcast(days), "date_key", "left")
     return flat.select(*MART_COLUMNS)
 
 
 def publish_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The flat sales table for dashboards, written as a table that each publication replaces."""
     r, wh = WarehouseReplay(spark, folder), fresh_warehouse(spark)
-    publish(wh, sales_mart(r.fact, r.customer.dimension, r.product.dimension, r.calendar))
+    members = r.described_members(mart_attributes(r.customer.dimension, r.product.dimension))
+    publish(wh, sales_mart(r.latest_rows(fx.as_loaded, None, members=members), r.calendar))
     return wh.read("gold", "sales_mart")
 
 

@@ -129,7 +129,12 @@ class WarehouseReplay:
         """Every member's versions in one row; stored, so that joins know their size."""
         return {name: session.materialize(fx.member_versions(chain)) for name, chain in self.load_chains.items()}
 
-    def latest_rows(self, *known: fx.KnownOn | None) -> DataFrame:
+    def described_members(self, attributes: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """``members`` with attributes of every version (see ``describe_versions``)."""
+        chains = {d.name: fx.describe_versions(self.load_chains[d.name], attributes[d.name], d) for d in SALES_FACT.dimensions}
+        return {name: session.materialize(fx.member_versions(chain)) for name, chain in chains.items()}
+
+    def latest_rows(self, *known: fx.KnownOn | None, members: dict[str, DataFrame] | None = None) -> DataFrame:
         """Per transaction, the row of the latest batch, keyed as of the dates ``known`` (see ``key_rows``)."""
         latest = fx.latest_batch_rows(self.silver_sales, SALES_FACT, file_date("batch_id"))
         return fx.key_rows(latest, self.members, SALES_FACT, *known)

@@ -59,6 +59,14 @@ def test_outdated_keys_evaluate_the_fact_once(spark, small):
     assert "date_key" not in plan_text(gold.outdated_fact_keys(spark, small))
 
 
+def test_sales_meet_each_dimension_once_on_their_way_to_the_mart(spark, small, monkeypatch):
+    published, publish = [], gold.publish
+    monkeypatch.setattr(gold, "publish", lambda wh, mart: published.append(mart) or publish(wh, mart))
+    gold.publish_sales_mart(spark, small)
+    # Customers, products and days.
+    assert plan_text(published[0]).count("Join ") == 3
+
+
 def test_compaction_moves_hashes_as_bytes_and_stores_the_fact_twice_only(spark, small, monkeypatch):
     stored, materialize = [], session.materialize
     monkeypatch.setattr(session, "materialize", lambda df: stored.append(df.columns) or materialize(df))
