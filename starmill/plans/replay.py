@@ -137,13 +137,24 @@ class WarehouseReplay:
     def latest_rows(self, *known: fx.KnownOn | None, members: dict[str, DataFrame] | None = None) -> DataFrame:
         """Per transaction, the row of the latest batch, keyed as of the dates ``known`` (see ``key_rows``)."""
         latest = fx.latest_batch_rows(self.silver_sales, SALES_FACT, file_date("batch_id"))
-        return fx.key_rows(latest, self.members, SALES_FACT, *known)
+        return fx.key_rows(latest, members or self.members, SALES_FACT, *known)
+
+    @cached_property
+    def late_rows(self) -> DataFrame:
+        """The latest row of each transaction that missed a key when it was loaded."""
+        return session.materialize(self.latest_rows(fx.as_loaded).where("needs_resolution"))
+
+    @cached_property
+    def unresolved(self) -> DataFrame:
+        """The rows of ``fact`` that still miss a key; repair only changes rows that missed one before."""
+        rows = self.late_rows.drop("transaction_hash", "needs_resolution", "date_key", *[d.surrogate_key for d in SALES_FACT.dimensions])
+        keyed = fx.key_rows(rows, self.members, SALES_FACT, fx.as_loaded, None)
+        return fx.project_fact(keyed.where("needs_resolution"), SALES_FACT, self.now)
 
     @cached_property
     def late_loads(self) -> DataFrame:
         """All loads of the transactions whose latest load missed a key; only they are in the bridge."""
-        late = session.materialize(self.latest_rows(fx.as_loaded).where("needs_resolution").select(*SALES_FACT.hash_columns))
-        silver = fx.loads_of(self.silver_sales, late, SALES_FACT)
+        silver = fx.loads_of(self.silver_sales, self.late_rows, SALES_FACT)
         loads = fx.batch_loads(silver, SALES_FACT, F.col("batch_id"), file_date("batch_id"))
         return session.materialize(fx.key_batch_loads(loads, self.load_chains, SALES_FACT))
 

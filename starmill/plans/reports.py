@@ -67,7 +67,7 @@ def customer_sales_as_of(spark: SparkSession, folder: str, customer_id: str = "C
 def unresolved_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Facts still waiting for a member, with the pending natural keys."""
     r = WarehouseReplay(spark, folder)
-    return reports.unresolved_report(r.fact, r.bridge).select(
+    return reports.unresolved_report(r.unresolved, r.bridge).select(
         "transaction_hash", "sales_id", "customer_key", "product_key", "needs_resolution", "net_amount",
         "unresolved_customer_nk", "unresolved_product_nk",
     )

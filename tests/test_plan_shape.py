@@ -72,3 +72,15 @@ def test_compaction_moves_hashes_as_bytes_and_stores_the_fact_twice_only(spark,
     monkeypatch.setattr(session, "materialize", lambda df: stored.append(df.columns) or materialize(df))
     fact = ingestion.compact_fact_table(spark, small)
     assert fact.count() and not [columns for columns in stored if "fact_batch_id" in columns]
+
+
+def test_the_unresolved_report_works_the_fact_out_once(spark, small):
+    report = reports.unresolved_sales_report(spark, small)
+    assert report.count() and not [file for file in report.inputFiles() if "sales_txn_raw" in file]
+
+
+def test_unresolved_rows_are_those_of_the_repaired_fact(spark, odd):
+    r = WarehouseReplay(spark, odd)
+    columns = [c for c in gold.FACT_OUT if c != "fact_loaded_at"]
+    found, expected = (sorted(map(str, rows.select(*columns).collect())) for rows in (r.unresolved, r.fact.where("needs_resolution")))
+    assert found == expected and found
