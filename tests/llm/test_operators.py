@@ -11,6 +11,7 @@ import tracemalloc
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -298,6 +299,18 @@ def test_a_passage_quoted_by_very_many_texts_is_not_indexed_as_one_group(spark,
     assert sum(found[number] != text for number, text in enumerate(texts)) == 10 and max(largest) < 1000
 
 
+def test_only_surroundings_with_long_equal_bytes_are_indexed():
+    rng = random.Random(8)
+    noise = lambda size: bytes(rng.randrange(256) for _ in range(size))
+    sentence = noise(repeats.ANCHOR)  # an anchor that unrelated texts share
+    unrelated = [noise(360) + sentence + noise(360) for _ in range(20)]
+    assert not repeats.may_match(np.full(20, 360), unrelated).any()
+    for before in range(repeats.REACH + 1):  # bytes ahead of the anchor in a string of 400
+        string = noise(before) + sentence + noise(repeats.REACH - before)
+        parts = [string, noise(7) + string + noise(3), unrelated[0]]
+        assert repeats.may_match(np.array([before, before + 7, 360]), parts).tolist() == [True, True, False]
+
+
 def test_quality_measures_and_verdict(spark, docs, texts):
     for row, (_, text) in zip(quality.features(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)).collect(), texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
