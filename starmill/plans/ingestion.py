@@ -202,6 +202,7 @@ def compact(
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of every warehouse table after a full load, by layer."""
     r = WarehouseReplay(spark, folder)
+    r.store_loaded_rows()
 
     def last_batch(df: DataFrame) -> DataFrame:
         latest = df.agg(F.max("source_file").alias("_last"))
@@ -220,7 +221,7 @@ def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
         ("gold|dim_date", r.calendar),
         ("gold|dim_customer", r.customer.dimension),
         ("gold|dim_product", r.product.dimension),
-        ("gold|fact_sales", r.fact),
+        ("gold|fact_sales", r.fact_loaded.where("not needs_resolution").unionByName(r.repaired)),
         ("gold|late_arriving_dimension_bridge", r.bridge),
     ]
     counts = layer_counts(frames)

@@ -144,17 +144,34 @@ class WarehouseReplay:
         latest = fx.latest_batch_rows(self.silver_sales, SALES_FACT, file_date("batch_id"))
         return fx.key_rows(latest, members or self.members, SALES_FACT, *known)
 
+    @cached_property
+    def loaded_rows(self) -> DataFrame:
+        """The latest row of each transaction, keyed as of the day its batch was loaded."""
+        return self.latest_rows(fx.as_loaded)
+
+    def store_loaded_rows(self) -> None:
+        """Evaluate ``loaded_rows`` once, for jobs that need both the fact and the bridge.
+
+        The hash is left out and made anew: it takes more room than all else.
+        """
+        stored = session.materialize(self.loaded_rows.drop("transaction_hash"))
+        self.loaded_rows = fx.with_transaction_hash(stored, SALES_FACT)
+
     @cached_property
     def late_rows(self) -> DataFrame:
         """The latest row of each transaction that missed a key when it was loaded."""
-        return session.materialize(self.latest_rows(fx.as_loaded).where("needs_resolution"))
+        return session.materialize(self.loaded_rows.where("needs_resolution"))
 
     @cached_property
-    def unresolved(self) -> DataFrame:
-        """The rows of ``fact`` that still miss a key; repair only changes rows that missed one before."""
+    def repaired(self) -> DataFrame:
+        """The rows of ``fact`` that missed a key when they were loaded; repair changes no others."""
         rows = self.late_rows.drop("transaction_hash", "needs_resolution", "date_key", *[d.surrogate_key for d in SALES_FACT.dimensions])
-        keyed = fx.key_rows(rows, self.members, SALES_FACT, fx.as_loaded, None)
-        return fx.project_fact(keyed.where("needs_resolution"), SALES_FACT, self.now)
+        return fx.project_fact(fx.key_rows(rows, self.members, SALES_FACT, fx.as_loaded, None), SALES_FACT, self.now)
+
+    @cached_property
+    def unresolved(self) -> DataFrame:
+        """The rows of ``fact`` that still miss a key."""
+        return self.repaired.where("needs_resolution")
 
     @cached_property
     def late_loads(self) -> DataFrame:
@@ -166,7 +183,7 @@ class WarehouseReplay:
     @cached_property
     def fact_loaded(self) -> DataFrame:
         """The fact after every sales batch loaded, before late-key repair."""
-        return fx.project_fact(self.latest_rows(fx.as_loaded), SALES_FACT, self.now)
+        return fx.project_fact(self.loaded_rows, SALES_FACT, self.now)
 
     @cached_property
     def bridge_loaded(self) -> DataFrame:
