@@ -299,6 +299,15 @@ def test_a_passage_quoted_by_very_many_texts_is_not_indexed_as_one_group(spark,
     assert sum(found[number] != text for number, text in enumerate(texts)) == 10 and max(largest) < 1000
 
 
+def test_frequent_chunks_stay_known_when_memory_is_full():
+    encoder = token_files.ChunkEncoder(TOKENIZER, limit=2)
+    texts = ["often once", "often twice thrice", "often again"]
+    for text in texts:
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert b"".join(encoder.encode([text])) == np.array(ids, "<u4").tobytes()
+    assert set(encoder.known) == {"often", " again"}
+
+
 def test_only_surroundings_with_long_equal_bytes_are_indexed():
     rng = random.Random(8)
     noise = lambda size: bytes(rng.randrange(256) for _ in range(size))
