@@ -94,3 +94,11 @@ def test_fact_and_bridge_are_read_off_the_stored_history(spark, small, monkeypat
     history = wh.read("gold", load_history.history_table(SALES_FACT))
     assert set(seen[0].inputFiles()) == set(history.inputFiles())
     assert "transaction_hash" not in history.columns
+
+
+def test_the_inventory_keys_the_sales_rows_once(spark, small, monkeypatch):
+    calls, latest_rows = [], WarehouseReplay.latest_rows
+    monkeypatch.setattr(WarehouseReplay, "latest_rows", lambda self, *a, **k: calls.append(a) or latest_rows(self, *a, **k))
+    counts = {row.table_name: row.row_count for row in ingestion.table_inventory(spark, small).collect()}
+    assert len(calls) == 1
+    assert counts["fact_sales"] == WarehouseReplay(spark, small).fact.count()
