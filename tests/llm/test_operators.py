@@ -308,6 +308,22 @@ def test_frequent_chunks_stay_known_when_memory_is_full():
     assert set(encoder.known) == {"often", " again"}
 
 
+def test_words_are_encoded_once_whatever_follows():
+    encoder = token_files.ChunkEncoder(TOKENIZER)
+    list(encoder.encode(["one two, one two. canción; one", " two! canción"]))
+    assert set(encoder.known) == {"one", " one", " two", " canción", *",.;!"}
+
+
+def test_chunks_do_not_change_ids():
+    rng = random.Random(9)
+    # Made-up texts of white space, letters and signs that the split pattern treats differently.
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000azZéßɏɐªº²×µ'’”—.,!?|#$_09中\u0301😀", "'s", " the", "ción", "<|endoftext|>", " ", " "]
+    texts = ["", *("".join(rng.choices(parts, k=rng.randrange(15))) for _ in range(5000)), ""]
+    encoder = token_files.ChunkEncoder(TOKENIZER)
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert list(encoder.encode(texts)) == [np.array(found.ids, "<u4").tobytes() for found in whole]
+
+
 def test_only_surroundings_with_long_equal_bytes_are_indexed():
     rng = random.Random(8)
     noise = lambda size: bytes(rng.randrange(256) for _ in range(size))
